@@ -55,6 +55,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/wardflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def tables_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables that jobs over ``data_dir`` maintain (baselines, logs, facts)."""
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in data_dir.rstrip("/").split("/")[-1])
+    return f"{shared_root(spark)}/wardflow/tables/{name or 'default'}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
     if path.startswith("file:"):

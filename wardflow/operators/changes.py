@@ -122,13 +122,20 @@ def validate_change_logs(logs: Mapping[str, DataFrame], keys: Mapping[str, str])
             F.max(F.coalesce(good, F.lit(False)).cast("int")).alias("g"),
             F.max((F.col(OP) == F.lit("INSERT")).cast("int")).alias("i"),
         ).agg(F.count_if((F.col("g") == 1) & (F.coalesce(F.col("i"), F.lit(0)) == 0)).alias("keys_without_insert"))
-        if name == "raw_patients" or patient_ids is None:
-            orphans = df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("orphan_rows"))
-        else:
-            orphans = df.select("patient_id").join(patient_ids, "patient_id", "left_anti").agg(
-                F.count(F.lit(1)).alias("orphan_rows"))
-        part = stats.crossJoin(per_key).crossJoin(orphans).select(
-            F.lit(name).alias("table_name"),
+        parts = [stats, per_key]
+        if name != "raw_patients" and patient_ids is not None:
+            parts.append(df.select("patient_id").join(patient_ids, "patient_id", "left_anti").agg(
+                F.count(F.lit(1)).alias("orphan_rows")))
+        merged = parts[0].withColumn("table_name", F.lit(name))
+        for extra in parts[1:]:
+            merged = merged.unionByName(extra.withColumn("table_name", F.lit(name)), allowMissingColumns=True)
+        merged = merged.groupBy("table_name").agg(*[
+            F.max(c).alias(c) for c in ("rows_read", "distinct_changes", "bad_operation", "keys_without_insert", "orphan_rows")
+            if c in merged.columns])
+        if "orphan_rows" not in merged.columns:
+            merged = merged.withColumn("orphan_rows", F.lit(0))
+        part = merged.select(
+            "table_name",
             F.col("rows_read").cast("bigint"),
             F.col("distinct_changes").cast("bigint"),
             (F.col("rows_read") - F.col("distinct_changes")).cast("bigint").alias("duplicate_copies"),
