@@ -20,6 +20,21 @@ DEFAULT_USER = "PIPELINE_SERVICE"
 DEFAULT_ROLE = "CLINICAL_DATA_ENGINEER"
 
 
+#: Secret keying research pseudonyms when neither ``wardflow.pseudonymSecret`` nor
+#: the ``WARDFLOW_PSEUDONYM_SECRET`` environment variable is set.  Meant for
+#: development only: production runs must supply their own secret.
+DEVELOPMENT_SECRET = "wardflow-development-secret"
+
+
+def pseudonym_secret(spark: SparkSession, secret: str | None = None) -> str:
+    """Secret for keyed pseudonyms: argument, session setting, environment, development default."""
+    if secret:
+        return secret
+    return (spark.conf.get("wardflow.pseudonymSecret", None)
+            or os.environ.get("WARDFLOW_PSEUDONYM_SECRET")
+            or DEVELOPMENT_SECRET)
+
+
 def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
     """Return the reporting time: the argument, the session setting, or the default."""
     if as_of is not None:
