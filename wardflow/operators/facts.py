@@ -34,8 +34,12 @@ def age_group(age: Column) -> Column:
 
 
 def patients_fact(raw_patients: DataFrame, as_of: str) -> DataFrame:
+    """Fact rows from the change log: current state, then :func:`shape_patients_fact`."""
+    return shape_patients_fact(live(raw_patients, "raw_patients"), as_of)
+
+
+def shape_patients_fact(cur: DataFrame, as_of: str) -> DataFrame:
     """Live patients with normalised names, age and age group; no SSN or address."""
-    cur = live(raw_patients, "raw_patients")
     age = dates.age_at(F.col("date_of_birth"), as_of)
     return cur.select(
         "patient_id",
@@ -52,8 +56,12 @@ def patients_fact(raw_patients: DataFrame, as_of: str) -> DataFrame:
 
 
 def encounters_fact(raw_encounters: DataFrame, as_of: str) -> DataFrame:
+    """Fact rows from the change log: current state, then :func:`shape_encounters_fact`."""
+    return shape_encounters_fact(live(raw_encounters, "raw_encounters"), as_of)
+
+
+def shape_encounters_fact(cur: DataFrame, as_of: str) -> DataFrame:
     """Live encounters with calendar parts and length of stay."""
-    cur = live(raw_encounters, "raw_encounters")
     d = F.col("encounter_date")
     return cur.select(
         "encounter_id", "patient_id", "encounter_type", "encounter_date",
@@ -66,8 +74,12 @@ def encounters_fact(raw_encounters: DataFrame, as_of: str) -> DataFrame:
 
 
 def prescriptions_fact(raw_prescriptions: DataFrame, as_of: str) -> DataFrame:
+    """Fact rows from the change log: current state, then :func:`shape_prescriptions_fact`."""
+    return shape_prescriptions_fact(live(raw_prescriptions, "raw_prescriptions"), as_of)
+
+
+def shape_prescriptions_fact(cur: DataFrame, as_of: str) -> DataFrame:
     """Live prescriptions with normalised medication name and duration."""
-    cur = live(raw_prescriptions, "raw_prescriptions")
     return cur.select(
         "prescription_id", "patient_id", "encounter_id",
         norm_upper(F.col("medication_name")).alias("medication_name"),
@@ -78,8 +90,12 @@ def prescriptions_fact(raw_prescriptions: DataFrame, as_of: str) -> DataFrame:
 
 
 def lab_results_fact(raw_lab_results: DataFrame, as_of: str) -> DataFrame:
+    """Fact rows from the change log: current state, then :func:`shape_lab_results_fact`."""
+    return shape_lab_results_fact(live(raw_lab_results, "raw_lab_results"), as_of)
+
+
+def shape_lab_results_fact(cur: DataFrame, as_of: str) -> DataFrame:
     """Live results with normalised test name, abnormal mark, result year and quarter."""
-    cur = live(raw_lab_results, "raw_lab_results")
     return cur.select(
         "lab_result_id", "patient_id", "encounter_id",
         norm_upper(F.col("test_name")).alias("test_name"),
@@ -110,8 +126,12 @@ def bmi_category(bmi: Column, compat: bool = False) -> Column:
 
 
 def vital_signs_fact(raw_vital_signs: DataFrame, as_of: str, compat: bool = False) -> DataFrame:
+    """Fact rows from the change log: current state, then :func:`shape_vital_signs_fact`."""
+    return shape_vital_signs_fact(live(raw_vital_signs, "raw_vital_signs"), as_of, compat)
+
+
+def shape_vital_signs_fact(cur: DataFrame, as_of: str, compat: bool = False) -> DataFrame:
     """Live measurements with blood pressure, temperature and BMI classes."""
-    cur = live(raw_vital_signs, "raw_vital_signs")
     return cur.select(
         *VITAL_COLUMNS,
         bp_status(F.col("blood_pressure_systolic"), F.col("blood_pressure_diastolic")).alias("bp_status"),
@@ -120,6 +140,15 @@ def vital_signs_fact(raw_vital_signs: DataFrame, as_of: str, compat: bool = Fals
         dates.ts(as_of).alias("created_at"))
 
 
+#: Shaping of already-resolved current-state rows into each fact.
+FACT_SHAPERS = {
+    "patients_fact": ("raw_patients", shape_patients_fact),
+    "encounters_fact": ("raw_encounters", shape_encounters_fact),
+    "prescriptions_fact": ("raw_prescriptions", shape_prescriptions_fact),
+    "lab_results_fact": ("raw_lab_results", shape_lab_results_fact),
+    "vital_signs_fact": ("raw_vital_signs", shape_vital_signs_fact),
+}
+
 FACT_BUILDERS = {
     "patients_fact": ("raw_patients", patients_fact),
     "encounters_fact": ("raw_encounters", encounters_fact),

@@ -30,15 +30,21 @@ CSV_OPTIONS = {
 }
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] | None = None,
+                  files: int | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the new content.
 
     The rows are written in full to a new sibling folder first; only then is
     the old folder moved aside (to ``<path>.previous-<stamp>``, kept) and the
     new one moved into place.  A failed write therefore leaves the earlier
-    content complete and readable at ``path``.
+    content complete and readable at ``path``.  With ``cluster_by`` the rows
+    are stored range-partitioned and sorted by those columns, as
+    :func:`write_clustered` does.
     """
     spark = df.sparkSession
+    if cluster_by:
+        n = files or max(1, spark.sparkContext.defaultParallelism)
+        df = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     incoming = f"{path}.incoming-{stamp}"
     df.write.mode("errorifexists").parquet(incoming)
