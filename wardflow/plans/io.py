@@ -45,13 +45,3 @@ def land_changes(spark: SparkSession, data_dir: str, op: str = "INSERT", at: str
     at = at or resolve_as_of(spark, None)
     return sinks.land_changes(load(spark, data_dir, "curated_patients"), log_path or new_work_dir(spark, "patient_log"),
                               op, at)
-
-
-def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = [load(spark, data_dir, f"curated_{t}").agg(F.count(F.lit(1))).scalar()
-              for t in ("patients", "encounters", "lab_results")]
-    p, e, lab = counts
-    return spark.range(1).select(
-        p.cast("bigint").alias("patients"), e.cast("bigint").alias("encounters"), lab.cast("bigint").alias("lab_results"),
-        F.try_divide(e.cast("double"), p.cast("double")).alias("encounters_per_patient"),
-        F.try_divide(lab.cast("double"), e.cast("double")).alias("labs_per_encounter"))
