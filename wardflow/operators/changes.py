@@ -161,3 +161,21 @@ def evolve_schema(older: DataFrame, newer: DataFrame) -> DataFrame:
     Older rows get NULL in the new column; columns are matched by name.
     """
     return older.unionByName(newer, allowMissingColumns=True)
+
+
+def refresh_status(refresh_log: DataFrame, as_of: str, stale_after_minutes: int = 30) -> DataFrame:
+    """Per maintained table: target lag, mode, last and next refresh, minutes since, freshness.
+
+    Takes the latest refresh record of each table; tables refreshed more
+    than ``stale_after_minutes`` ago are STALE, the others FRESH.
+    """
+    latest = refresh_log.groupBy("schema_name", "name").agg(
+        F.max_by(F.struct("target_lag", "refresh_mode", "warehouse_name", "data_timestamp", "last_refresh_time",
+                          "next_refresh_time"), F.col("last_refresh_time")).alias("_r"))
+    minutes = dates.minute_diff(F.col("_r.last_refresh_time"), dates.ts(as_of))
+    return latest.select(
+        "schema_name", "name", F.col("_r.target_lag").alias("target_lag"), F.col("_r.refresh_mode").alias("refresh_mode"),
+        F.col("_r.warehouse_name").alias("warehouse_name"), F.col("_r.data_timestamp").alias("data_timestamp"),
+        F.col("_r.last_refresh_time").alias("last_refresh_time"), F.col("_r.next_refresh_time").alias("next_refresh_time"),
+        minutes.alias("minutes_since_refresh"),
+        F.when(minutes > stale_after_minutes, F.lit("STALE")).otherwise(F.lit("FRESH")).alias("freshness_status"))

@@ -64,3 +64,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_logs(spark: SparkSession, data_dir: str, names=schemas.CHANGE_LOGS) -> dict[str, DataFrame]:
     """Typed scans of the change logs, by log name."""
     return {n: load(spark, data_dir, n) for n in names}
+
+
+def read_evolving(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Scan a change log whose later files carry added columns.
+
+    Declared columns are checked as in :func:`read_table`; columns added by
+    newer files are kept, and rows from older files read NULL in them.
+    """
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    check_schema(merged.schema, schema, path)
+    extra = [f for f in merged.schema.fields if f.name not in schema.fieldNames()]
+    return spark.read.schema(T.StructType(list(schema.fields) + extra)).parquet(path)
