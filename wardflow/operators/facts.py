@@ -240,28 +240,34 @@ def patient_360(raw_patients: DataFrame, raw_encounters: DataFrame, raw_prescrip
         "avg_bmi", "avg_systolic_bp", "avg_diastolic_bp")
 
 
+#: Risk rules in report order: label, column, and the threshold it must pass.
 RISK_RULES = (
-    ("Multiple abnormal lab results", F.col("abnormal_lab_tests") >= 5),
-    ("High systolic pressure", F.col("avg_systolic_bp") > 140),
-    ("High diastolic pressure", F.col("avg_diastolic_bp") > 90),
-    ("High BMI", F.col("avg_bmi") > 30),
+    ("Multiple abnormal lab results", "abnormal_lab_tests", ">=", 5),
+    ("High systolic pressure", "avg_systolic_bp", ">", 140),
+    ("High diastolic pressure", "avg_diastolic_bp", ">", 90),
+    ("High BMI", "avg_bmi", ">", 30),
 )
 
 
+def _rule(column: str, op: str, threshold: float) -> Column:
+    c = F.col(column)
+    return c >= threshold if op == ">=" else c > threshold
+
+
 def high_risk_patients(p360: DataFrame, compat: bool = False) -> DataFrame:
     """Patients meeting any risk rule, with the labels of the rules that fired.
 
     ``compat=True`` labels every row "Multiple abnormal lab results", as the
     original report did whichever rule fired.
     """
-    fired = [F.coalesce(rule, F.lit(False)) for _, rule in RISK_RULES]
+    fired = [F.coalesce(_rule(c, op, t), F.lit(False)) for _, c, op, t in RISK_RULES]
     any_rule = fired[0]
     for f in fired[1:]:
         any_rule = any_rule | f
     if compat:
         label = F.lit(RISK_RULES[0][0])
     else:
-        label = F.concat_ws(", ", *[F.when(f, F.lit(name)) for (name, _), f in zip(RISK_RULES, fired)])
+        label = F.concat_ws(", ", *[F.when(f, F.lit(rule[0])) for rule, f in zip(RISK_RULES, fired)])
     return p360.filter(any_rule).withColumn("risk_factor", label)
 
 

@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
@@ -73,8 +72,16 @@ def export_csv(df: DataFrame, path: str, schema: T.StructType | None = None) ->
     return read_csv(df.sparkSession, path, schema or df.schema)
 
 
+#: Marker for a quoted empty field while reading, so it stays apart from NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read exported CSV: an unquoted empty field is NULL, a quoted one the empty string."""
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def with_defaults(df: DataFrame, schema: T.StructType, defaults: Mapping[str, object]) -> DataFrame:
