@@ -44,3 +44,12 @@ def test_scheduled_run_audits_failure_then_raises(spark, data_root, scratch):
     log = spark.read.schema(schemas.ACCESS_LOG).parquet(pipeline.access_log_path(spark, missing))
     row = log.first()
     assert row.execution_status == "FAIL" and row.query_text.startswith("SCHEDULED_RUN: ")
+
+
+def test_validation_quarantines_bad_operations(spark, sf001, scratch):
+    from wardflow.plans import pipeline_reports
+
+    report = {r.table_name: r for r in pipeline_reports.validate_change_logs(spark, sf001, f"{scratch}/q").collect()}
+    q = spark.read.parquet(f"{scratch}/q")
+    assert q.count() == sum(r.bad_operation for r in report.values()) > 0
+    assert {r.table_name for r in q.select("table_name").distinct().collect()} <= set(report)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import schemas
-from wardflow.config import resolve_as_of
+from wardflow.config import resolve_as_of, tables_root
 from wardflow.operators import changes, facts, staging
+from wardflow.sources.sinks import replace_table
 from wardflow.sources.tables import load, load_logs
 
 
@@ -27,8 +28,10 @@ def stream_status(spark: SparkSession, data_dir: str, offsets: dict | None = Non
     return changes.stream_status(load_logs(spark, data_dir), offsets, resolve_as_of(spark, as_of), retention_days)
 
 
-def validate_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    report, _ = changes.validate_change_logs(load_logs(spark, data_dir), schemas.LOG_KEYS)
+def validate_change_logs(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rule checks per log; rows with an unusable operation replace the quarantine table."""
+    report, quarantine = changes.validate_change_logs(load_logs(spark, data_dir), schemas.LOG_KEYS)
+    replace_table(quarantine, quarantine_path or f"{tables_root(spark, data_dir)}/change_log_quarantine")
     return report
 
 
