@@ -32,22 +32,25 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates([SEQ])
 
 
-def latest_per_key(changes: DataFrame, key: str) -> DataFrame:
+def latest_per_key(changes: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest sequence among valid operations.
 
     DELETE rows are kept so callers can honour delete markers.  The choice is
     a partial (map-side) aggregate, so each task sends at most one row per key
     to the shuffle however many versions, copies or hot keys it holds.
+    ``columns`` limits the carried columns (key and change metadata are always
+    kept): the chosen row travels whole through the shuffle, so reports that
+    need a few columns should name them.
     """
-    cols = changes.columns
+    cols = changes.columns if columns is None else list(dict.fromkeys([key, *columns, OP, SEQ]))
     valid = changes.filter(F.col(OP).isin(*VALID_OPS))
     latest = valid.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(SEQ)).alias("_row"))
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
-def current_state(changes: DataFrame, key: str) -> DataFrame:
+def current_state(changes: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Latest live version of each key; keys whose latest change is DELETE are dropped."""
-    return latest_per_key(changes, key).filter(F.col(OP) != F.lit("DELETE"))
+    return latest_per_key(changes, key, columns).filter(F.col(OP) != F.lit("DELETE"))
 
 
 def pending_changes(logs: Mapping[str, DataFrame], consumed: Mapping[str, int] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def patient_dashboard(patients: DataFrame, encounters: DataFrame, labs: DataFram
     """Dashboard header per requested patient (all patients when ``ids`` is None)."""
     today = dates.as_of_date(as_of)
     enc = _restrict(encounters, ids).groupBy("patient_id").agg(
-        F.count_distinct("encounter_id").alias("total_encounters"),
+        F.count("encounter_id").alias("total_encounters"),
         F.max("encounter_date").alias("last_visit_date"))
     lab = _restrict(labs, ids).groupBy("patient_id").agg(
         F.count_distinct("lab_result_id").alias("total_lab_tests"))
@@ -201,11 +201,12 @@ def disease_prevalence(patients: DataFrame, encounters: DataFrame, as_of: str) -
         for name, prefix in CONDITION_PREFIXES.items()])
     live = patients.filter(F.col("deleted_at").isNull()).select(
         "patient_id", "gender", age_band(dates.age_at(F.col("date_of_birth"), as_of)).alias("age_group"))
+    # One row per live patient (patient ids are unique) carrying its condition flags,
+    # so counts and flag sums are the distinct counts without expanding rows.
     joined = live.join(flags, "patient_id", "left")
     out = joined.groupBy("age_group", "gender").agg(
-        F.count_distinct("patient_id").cast("bigint").alias("total_patients"),
-        *[F.count_distinct(F.when(F.col(name) == 1, F.col("patient_id"))).cast("bigint").alias(name)
-          for name in CONDITION_PREFIXES])
+        F.count(F.lit(1)).cast("bigint").alias("total_patients"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in CONDITION_PREFIXES])
     return out.select(
         "age_group", "gender", "total_patients", *CONDITION_PREFIXES,
         (F.col("diabetes_count") * 100.0 / F.col("total_patients")).cast("double").alias("diabetes_prevalence_pct"))

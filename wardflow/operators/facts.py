@@ -22,9 +22,13 @@ from wardflow.operators.staging import (
 from wardflow.schemas import LOG_KEYS
 
 
-def live(raw: DataFrame, log_name: str) -> DataFrame:
-    """Current state of a change log by its key."""
-    return current_state(raw, LOG_KEYS[log_name])
+def live(raw: DataFrame, log_name: str, columns: list[str] | None = None) -> DataFrame:
+    """Current state of a change log by its key, optionally carrying only ``columns``."""
+    return current_state(raw, LOG_KEYS[log_name], columns)
+
+
+#: Raw patient columns the patient fact is shaped from.
+PATIENT_FACT_INPUTS = ["first_name", "last_name", "date_of_birth", "gender", "state", "email", "phone"]
 
 
 def age_group(age: Column) -> Column:
@@ -35,7 +39,7 @@ def age_group(age: Column) -> Column:
 
 def patients_fact(raw_patients: DataFrame, as_of: str) -> DataFrame:
     """Fact rows from the change log: current state, then :func:`shape_patients_fact`."""
-    return shape_patients_fact(live(raw_patients, "raw_patients"), as_of)
+    return shape_patients_fact(live(raw_patients, "raw_patients", PATIENT_FACT_INPUTS), as_of)
 
 
 def shape_patients_fact(cur: DataFrame, as_of: str) -> DataFrame:
@@ -175,9 +179,10 @@ def patient_summary(raw_patients: DataFrame, raw_encounters: DataFrame, raw_pres
     ``compat=True`` reproduces the original report, whose sibling joins
     repeated each charge once per prescription and lab of the patient.
     """
-    p = live(raw_patients, "raw_patients")
-    return summarize_patients(p, live(raw_encounters, "raw_encounters"), live(raw_prescriptions, "raw_prescriptions"),
-                              live(raw_lab_results, "raw_lab_results"), as_of, compat)
+    p = live(raw_patients, "raw_patients", ["first_name", "last_name", "date_of_birth", "gender", "state"])
+    return summarize_patients(p, live(raw_encounters, "raw_encounters", ["patient_id", "encounter_date", "total_charges"]),
+                              live(raw_prescriptions, "raw_prescriptions", ["patient_id"]),
+                              live(raw_lab_results, "raw_lab_results", ["patient_id"]), as_of, compat)
 
 
 def summarize_patients(p: DataFrame, enc: DataFrame, rx: DataFrame, labs: DataFrame, as_of: str,
@@ -211,17 +216,18 @@ def summarize_patients(p: DataFrame, enc: DataFrame, rx: DataFrame, labs: DataFr
 def patient_360(raw_patients: DataFrame, raw_encounters: DataFrame, raw_prescriptions: DataFrame,
                 raw_lab_results: DataFrame, raw_vital_signs: DataFrame, as_of: str) -> DataFrame:
     """One wide row per live patient with encounter, prescription, lab and vital aggregates."""
-    pf = patients_fact(raw_patients, as_of)
+    pf = shape_patients_fact(live(raw_patients, "raw_patients", PATIENT_FACT_INPUTS), as_of)
     since = dates.midnight_minus(as_of, years=1)
-    enc = live(raw_encounters, "raw_encounters")
+    enc = live(raw_encounters, "raw_encounters", ["patient_id", "encounter_date", "total_charges"])
     e = _child_counts(enc, "total_encounters",
                       F.count_if(F.col("encounter_date") >= since).alias("encounters_last_year"),
                       F.max("encounter_date").alias("last_encounter_date"),
                       F.sum("total_charges").alias("lifetime_total_charges"))
-    r = _child_counts(live(raw_prescriptions, "raw_prescriptions"), "total_prescriptions")
-    lab = _child_counts(live(raw_lab_results, "raw_lab_results"), "total_lab_tests",
+    r = _child_counts(live(raw_prescriptions, "raw_prescriptions", ["patient_id"]), "total_prescriptions")
+    lab = _child_counts(live(raw_lab_results, "raw_lab_results", ["patient_id", "abnormal_flag"]), "total_lab_tests",
                         F.count_if(is_abnormal(F.col("abnormal_flag"))).alias("abnormal_lab_tests"))
-    v = live(raw_vital_signs, "raw_vital_signs").groupBy("patient_id").agg(
+    v = live(raw_vital_signs, "raw_vital_signs",
+             ["patient_id", "bmi", "blood_pressure_systolic", "blood_pressure_diastolic"]).groupBy("patient_id").agg(
         exact_mean(F.col("bmi")).alias("avg_bmi"),
         exact_mean(F.col("blood_pressure_systolic")).alias("avg_systolic_bp"),
         exact_mean(F.col("blood_pressure_diastolic")).alias("avg_diastolic_bp"))

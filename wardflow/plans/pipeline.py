@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.config import DEFAULT_ROLE, DEFAULT_USER, path_exists, resolve_as_of, tables_root
 from wardflow.operators import changes, cost, facts, governance
+from wardflow.parallel import run_concurrently
 from wardflow.sources.sinks import append_rows, replace_table
 from wardflow.sources.tables import load, load_logs
 
@@ -53,11 +54,12 @@ def append_audit(spark: SparkSession, log_path: str, events, user: str, role: st
 
 def rebuild_facts(spark: SparkSession, logs: Mapping[str, DataFrame], as_of: str, root: str) -> dict[str, int]:
     """Write the five facts from the current state of ``logs``; return rows written per fact."""
-    written = {}
-    for fact, (log, build) in facts.FACT_BUILDERS.items():
-        out = replace_table(build(logs[log], as_of), f"{root}/{fact}", cluster_by=CLUSTERING.get(fact))
-        written[fact] = out.count()
-    return written
+    def task(fact, log, build):
+        return lambda: replace_table(build(logs[log], as_of), f"{root}/{fact}", cluster_by=CLUSTERING.get(fact)).count()
+
+    tasks = {fact: task(fact, log, build) for fact, (log, build) in facts.FACT_BUILDERS.items()}
+    written = run_concurrently(tasks)
+    return {fact: written[fact] for fact in facts.FACT_BUILDERS}
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:

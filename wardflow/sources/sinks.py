@@ -42,8 +42,7 @@ def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] | None = N
     """
     spark = df.sparkSession
     if cluster_by:
-        n = files or max(1, spark.sparkContext.defaultParallelism)
-        df = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
+        df = clustered(df, cluster_by, files)
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     incoming = f"{path}.incoming-{stamp}"
     df.write.mode("errorifexists").parquet(incoming)
@@ -116,12 +115,21 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files_hint: i
     within them lets Parquet row-group statistics skip the rest, so a read
     filtered on the first key touches few files.
     """
-    n = files_hint or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-     .write.mode("errorifexists").parquet(path))
+    clustered(df, keys, files_hint).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def clustered(df: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``keys``.
+
+    Without ``files`` the range count follows ``spark.sql.shuffle.partitions``
+    and adaptive execution merges small ranges, so file sizes track the data
+    rather than the cluster size.
+    """
+    parted = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    return parted.sortWithinPartitions(*keys)
+
+
 def preview(df: DataFrame, key: str | Sequence[str], n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest key, so the sample is repeatable."""
     keys = [key] if isinstance(key, str) else list(key)

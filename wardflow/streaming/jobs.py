@@ -20,6 +20,7 @@ from wardflow.functions import dates, phi
 from wardflow.functions.text import full_name
 from wardflow.operators import changes, facts
 from wardflow.operators.staging import STAGERS
+from wardflow.parallel import run_concurrently
 from wardflow.sources.sinks import replace_table
 from wardflow.streaming.io import (
     read_appended, read_latest, read_stream, read_upserts, run_to_end, start, use_disk_backed_state,
@@ -112,14 +113,16 @@ def backfill_then_follow(spark: SparkSession, log_paths: Mapping[str, str], root
     After each run the five facts are rewritten from the resolved state, so
     they always equal a full rebuild over everything consumed so far.
     """
-    for log, path in log_paths.items():
-        run_to_end(start_current_state(spark, log, path, root, None, max_files_per_trigger))
-    counts = []
-    for fact, (log, shape) in facts.FACT_SHAPERS.items():
-        if log in log_paths:
-            out = replace_table(shape(read_current_state(spark, root, log), as_of), f"{root}/facts/{fact}")
-            counts.append((fact, out.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    queries = [start_current_state(spark, log, path, root, None, max_files_per_trigger) for log, path in log_paths.items()]
+    for q in queries:
+        run_to_end(q)
+
+    def task(fact, log, shape):
+        return lambda: replace_table(shape(read_current_state(spark, root, log), as_of), f"{root}/facts/{fact}").count()
+
+    tasks = {fact: task(fact, log, shape) for fact, (log, shape) in facts.FACT_SHAPERS.items() if log in log_paths}
+    written = run_concurrently(tasks)
+    return spark.createDataFrame([(f, written[f]) for f in tasks], "table_name string, row_count bigint")
 
 
 SUMMARY_LOGS = ("raw_patients", "raw_encounters", "raw_prescriptions", "raw_lab_results")
@@ -135,8 +138,9 @@ def refresh_patient_summary(spark: SparkSession, root: str, as_of: str) -> DataF
 def patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], root: str, as_of: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the four logs, then bring the summary up to date."""
-    for log in SUMMARY_LOGS:
-        run_to_end(start_current_state(spark, log, log_paths[log], root, None, max_files_per_trigger))
+    queries = [start_current_state(spark, log, log_paths[log], root, None, max_files_per_trigger) for log in SUMMARY_LOGS]
+    for q in queries:
+        run_to_end(q)
     return refresh_patient_summary(spark, root, as_of)
 
 
