@@ -134,3 +134,35 @@ def test_backfill_then_follow_matches_full_rebuild(spark, sf001, scratch):
     got = spark.read.parquet(f"{root}/facts/encounters_fact")
     want = facts.encounters_fact(load(spark, sf001, "raw_encounters"), "2024-06-30 23:30:00")
     assert got.exceptAll(want).count() == 0
+
+
+def test_compacted_state_reads_the_same(spark, sf001, scratch):
+    raw = load(spark, sf001, "raw_lab_results")
+    src = _split(raw, f"{scratch}/src", 4)
+    root = f"{scratch}/state"
+    q = jobs.start_current_state(spark, "raw_lab_results", src, root, max_files_per_trigger=1, compact_every=2)
+    sio.run_to_end(q)
+    sink = f"{root}/state_raw_lab_results"
+    assert sio._bases(spark, sink) == [2]
+    got = jobs.read_current_state(spark, root, "raw_lab_results")
+    want = changes.current_state(raw, "lab_result_id")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_continuous_summary_refresh_follows_changes(spark, sf001, scratch):
+    from wardflow.operators import facts
+
+    paths = {log: _split(load(spark, sf001, log), f"{scratch}/{log}", 1) for log in jobs.SUMMARY_LOGS}
+    root = f"{scratch}/summary"
+    queries = jobs.start_patient_summary_refresh(spark, paths, root, trigger={"processingTime": "1 second"},
+                                                 min_interval_s=0)
+    try:
+        for q in queries.values():
+            q.processAllAvailable()
+    finally:
+        for q in queries.values():
+            q.stop()
+    got = spark.read.parquet(f"{root}/patient_summary").drop("summary_updated_at", "age")
+    want = facts.patient_summary(*[load(spark, sf001, log) for log in jobs.SUMMARY_LOGS], "2024-06-30 23:30:00") \
+        .drop("summary_updated_at", "age")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

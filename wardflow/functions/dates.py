@@ -21,6 +21,11 @@ def ts(value: str | _dt.datetime) -> Column:
     return F.to_timestamp_ntz(F.lit(str(value)))
 
 
+def py_ts_now() -> str:
+    """The driver's current wall-clock time as ``YYYY-MM-DD HH:MM:SS``."""
+    return _dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+
+
 def as_of_date(as_of: str) -> Column:
     """The date of ``as_of`` as a ``date`` literal."""
     return F.to_date(ts(as_of))

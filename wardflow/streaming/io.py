@@ -45,26 +45,30 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def batch_writer(root: str, shape: Callable[[DataFrame, int], DataFrame] | None = None):
+def batch_writer(root: str, shape: Callable[[DataFrame, int], DataFrame] | None = None,
+                 after: Callable[[int], object] | None = None):
     """``foreachBatch`` function writing each micro-batch once into ``root/batch_id=<n>``.
 
     A folder already committed by an earlier attempt of the same batch is left
-    as it is, so retries and restarts never write a batch twice.
+    as it is, so retries and restarts never write a batch twice.  ``after``
+    runs once the batch is committed (compaction, downstream refreshes).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{root}/{BATCH_COL}={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        out = shape(batch, batch_id) if shape else batch
-        out.write.mode("overwrite").parquet(target)
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            out = shape(batch, batch_id) if shape else batch
+            out.write.mode("overwrite").parquet(target)
+        if after is not None:
+            after(batch_id)
 
     return write
 
 
 def start(df: DataFrame, name: str, checkpoint: str, sink_root: str, mode: str = "append",
-          shape: Callable[[DataFrame, int], DataFrame] | None = None, trigger: dict | None = None) -> StreamingQuery:
+          shape: Callable[[DataFrame, int], DataFrame] | None = None, trigger: dict | None = None,
+          after: Callable[[int], object] | None = None) -> StreamingQuery:
     """Start a checkpointed stream into per-batch folders.
 
     ``trigger`` defaults to ``availableNow`` (consume what is there, then stop);
@@ -72,7 +76,7 @@ def start(df: DataFrame, name: str, checkpoint: str, sink_root: str, mode: str =
     """
     trigger = trigger or {"availableNow": True}
     return (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(sink_root, shape)).trigger(**trigger).start())
+            .foreachBatch(batch_writer(sink_root, shape, after)).trigger(**trigger).start())
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -103,14 +107,72 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return rows.filter(F.col(BATCH_COL) == top).drop(BATCH_COL)
 
 
+BASE_DIR = "_base"
+
+
+def _bases(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids up to which compacted bases of an upsert sink exist."""
+    base_root = f"{root}{BASE_DIR}"
+    if not path_exists(spark, base_root):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base_root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return sorted(done)
+
+
+def _latest(rows: DataFrame, schema: T.StructType, key: str, order: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.max_by(F.struct(*schema.fieldNames()), F.col(order)).alias("_r")).select("_r.*")
+
+
 def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str = "_cdc_sequence",
                  deleted: Callable[[DataFrame], object] | None = None) -> DataFrame:
     """Current rows of an upsert sink: per key the row with the greatest ``order``.
 
-    Rows marked deleted by ``deleted`` (default: ``_cdc_operation`` = DELETE)
-    are dropped after the choice, so a delete marker still hides its key.
+    Reads the newest compacted base plus the batches written after it.  Rows
+    marked deleted by ``deleted`` (default: ``_cdc_operation`` = DELETE) are
+    dropped after the choice, so a delete marker still hides its key.
     """
-    rows = read_batches(spark, root, schema).drop(BATCH_COL)
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*schema.fieldNames()), F.col(order)).alias("_r")).select("_r.*")
+    bases = _bases(spark, root)
+    rows = read_batches(spark, root, schema)
+    if bases:
+        upto = bases[-1]
+        base = spark.read.schema(schema).parquet(f"{root}{BASE_DIR}/upto={upto}")
+        rows = base.unionByName(rows.filter(F.col(BATCH_COL) > upto).drop(BATCH_COL))
+    else:
+        rows = rows.drop(BATCH_COL)
+    latest = _latest(rows, schema, key, order)
     cond = deleted(latest) if deleted else (F.col("_cdc_operation") != F.lit("DELETE"))
     return latest.filter(cond)
+
+
+def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str,
+                    order: str = "_cdc_sequence") -> int | None:
+    """Write the current rows of an upsert sink as a new base; return its batch id.
+
+    Later reads start from the base instead of replaying every batch.  Keys
+    whose latest change is a delete are left out: the stream's state still
+    holds their markers, so no older change can bring them back.  Earlier
+    bases and batches stay in place.
+    """
+    upto = read_batches(spark, root, schema).agg(F.max(BATCH_COL)).first()[0]
+    if upto is None or upto in _bases(spark, root):
+        return upto
+    pinned = read_batches(spark, root, schema).filter(F.col(BATCH_COL) <= upto)
+    base = _latest(_with_base(spark, root, schema, pinned), schema, key, order)
+    base.filter(F.col("_cdc_operation") != F.lit("DELETE")).write.mode("errorifexists").parquet(
+        f"{root}{BASE_DIR}/upto={upto}")
+    return upto
+
+
+def _with_base(spark: SparkSession, root: str, schema: T.StructType, batches: DataFrame) -> DataFrame:
+    bases = _bases(spark, root)
+    if not bases:
+        return batches.drop(BATCH_COL)
+    base = spark.read.schema(schema).parquet(f"{root}{BASE_DIR}/upto={bases[-1]}")
+    return base.unionByName(batches.filter(F.col(BATCH_COL) > bases[-1]).drop(BATCH_COL))

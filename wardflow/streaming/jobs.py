@@ -23,7 +23,8 @@ from wardflow.operators.staging import STAGERS
 from wardflow.parallel import run_concurrently
 from wardflow.sources.sinks import replace_table
 from wardflow.streaming.io import (
-    read_appended, read_latest, read_stream, read_upserts, run_to_end, start, use_disk_backed_state,
+    compact_upserts, read_appended, read_latest, read_stream, read_upserts, run_to_end, start,
+    use_disk_backed_state,
 )
 
 STAGE_LAG = {"processingTime": "5 minutes"}
@@ -80,19 +81,32 @@ def cdc_stream_to_staging(spark: SparkSession, log_paths: Mapping[str, str], roo
 
 # -- current state ------------------------------------------------------------
 
+#: Batches between compactions of a current-state sink.
+COMPACT_EVERY = 50
+
+
 def start_current_state(spark: SparkSession, log: str, path: str, root: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
+                        after: Callable[[int], object] | None = None):
     """Stream a change log into an upsert sink of the latest change per key.
 
     The state keeps the latest change per key, delete markers included, so a
     delete consumed earlier still beats a later-arriving change with a
-    smaller sequence, across restarts.
+    smaller sequence, across restarts.  Every ``compact_every`` batches the
+    sink is compacted into a base, so reads never replay the whole history.
     """
     use_disk_backed_state(spark)
     s = read_stream(spark, path, schemas.TABLES[log], max_files_per_trigger)
     latest = changes.latest_per_key(s, schemas.LOG_KEYS[log])
     cp, sink = _paths(root, f"state_{log}")
-    return start(latest, f"state_{log}", cp, sink, "update", trigger=trigger)
+
+    def follow_up(batch_id: int) -> None:
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_upserts(spark, sink, schemas.TABLES[log], schemas.LOG_KEYS[log])
+        if after is not None:
+            after(batch_id)
+
+    return start(latest, f"state_{log}", cp, sink, "update", trigger=trigger, after=follow_up)
 
 
 def read_current_state(spark: SparkSession, root: str, log: str) -> DataFrame:
@@ -144,6 +158,33 @@ def patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], r
     return refresh_patient_summary(spark, root, as_of)
 
 
+def start_patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], root: str,
+                                  trigger: dict | None = None, min_interval_s: float = 60.0) -> dict:
+    """Keep the patient summary current: four log streams, each refreshing it after a batch.
+
+    With the default 15-minute trigger a change reaches the summary within
+    one trigger interval plus one refresh.  Refreshes from the four streams
+    are serialised and skipped when one finished less than ``min_interval_s``
+    ago.  Pair with :func:`start_daily_refresh` so ages follow the date.
+    """
+    import threading
+    import time
+
+    lock = threading.Lock()
+    last = [0.0]
+
+    def refresh(_batch_id: int) -> None:
+        with lock:
+            if time.monotonic() - last[0] < min_interval_s:
+                return
+            now = dates.py_ts_now()
+            refresh_patient_summary(spark, root, now)
+            last[0] = time.monotonic()
+
+    return {log: start_current_state(spark, log, log_paths[log], root, trigger or SUMMARY_LAG, after=refresh)
+            for log in SUMMARY_LOGS}
+
+
 def start_daily_refresh(spark: SparkSession, refresh: Callable[[], object], checkpoint: str,
                         interval: str = "1 day"):
     """Call ``refresh`` once per ``interval`` from a rate-source stream.
