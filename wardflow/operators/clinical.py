@@ -313,3 +313,46 @@ def trial_cohort(cohort: DataFrame, min_encounters: int = 5, states=TRIAL_STATES
         "patient_hash_id", F.col("_band").alias("age_group"), "gender", "state", "total_encounters",
         "total_lab_tests", "first_encounter_day", "last_encounter_day",
     ).orderBy(F.col("total_lab_tests").desc(), F.col("patient_hash_id").asc()).limit(k)
+
+
+def readmission_rates(encounters: DataFrame, patients: DataFrame, as_of: str, days: int = 30,
+                      months: int = 6) -> DataFrame:
+    """Share of recent acute index stays followed by a return within ``days`` days.
+
+    Per index encounter type and diagnosis: index stays, stays with at least
+    one return, and the rate.  Built on the same bucketed range join as
+    :func:`readmissions`, reduced to one flag per index stay before grouping.
+    """
+    index = (encounters.filter((F.col("status") == F.lit("DISCHARGED"))
+                               & F.col("encounter_type").isin("INPATIENT", "EMERGENCY")
+                               & (F.col("discharge_date") >= dates.midnight_minus(as_of, months=months)))
+             .join(patients.select("patient_id").distinct(), "patient_id", "left_semi")
+             .select(F.col("encounter_id").alias("initial_encounter_id"), "encounter_type", "diagnosis_code"))
+    returned = readmissions(encounters, patients, as_of, days, months).select("initial_encounter_id").distinct() \
+        .withColumn("_r", F.lit(1))
+    flagged = index.join(returned, "initial_encounter_id", "left")
+    out = flagged.groupBy(F.col("encounter_type").alias("index_type"), F.col("diagnosis_code").alias("index_diagnosis")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("index_stays"),
+        F.count("_r").cast("bigint").alias("readmitted_stays"))
+    return out.select("index_type", "index_diagnosis", "index_stays", "readmitted_stays",
+                      (F.col("readmitted_stays") * 100.0 / F.col("index_stays")).cast("double").alias("readmission_rate_pct"))
+
+
+ABNORMAL_LAB_FLAGS = ("HIGH", "LOW", "CRITICAL")
+
+
+def abnormal_lab_rates(labs: DataFrame, as_of: str, months: int = 3) -> DataFrame:
+    """Per test code over the last ``months`` months: results, abnormal and critical shares.
+
+    Identical copies count once; a result is abnormal when flagged HIGH, LOW
+    or CRITICAL.
+    """
+    recent = (labs.filter(F.col("test_date") >= dates.midnight_minus(as_of, months=months))
+              .select("lab_result_id", "test_code", "abnormal_flag").dropDuplicates(["lab_result_id"]))
+    out = recent.groupBy("test_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("results"),
+        F.count_if(F.col("abnormal_flag").isin(*ABNORMAL_LAB_FLAGS)).cast("bigint").alias("abnormal_results"),
+        F.count_if(F.col("abnormal_flag") == F.lit("CRITICAL")).cast("bigint").alias("critical_results"))
+    return out.select("test_code", "results", "abnormal_results", "critical_results",
+                      (F.col("abnormal_results") * 100.0 / F.col("results")).cast("double").alias("abnormal_pct"),
+                      (F.col("critical_results") * 100.0 / F.col("results")).cast("double").alias("critical_pct"))

@@ -127,3 +127,27 @@ FROM l GROUP BY test_name HAVING count(*) >= 100
 ORDER BY avg_turnaround_hours DESC, test_name
 LIMIT 20
 """
+
+READMISSION_RATES_SQL = f"""
+WITH idx AS (SELECT i.encounter_id, i.encounter_type, i.diagnosis_code FROM curated_encounters i
+             WHERE i.status = 'DISCHARGED' AND i.encounter_type IN ('INPATIENT', 'EMERGENCY')
+               AND i.discharge_date >= {TODAY} - INTERVAL 6 MONTH
+               AND i.patient_id IN (SELECT patient_id FROM curated_patients)),
+back AS (SELECT DISTINCT initial_encounter_id FROM ({READMISSIONS_SQL}))
+SELECT encounter_type AS index_type, diagnosis_code AS index_diagnosis, CAST(count(*) AS BIGINT) AS index_stays,
+  CAST(count(back.initial_encounter_id) AS BIGINT) AS readmitted_stays,
+  CAST(count(back.initial_encounter_id) * 100.0 / count(*) AS DOUBLE) AS readmission_rate_pct
+FROM idx LEFT JOIN back ON back.initial_encounter_id = idx.encounter_id
+GROUP BY 1, 2
+"""
+
+ABNORMAL_LAB_RATES_SQL = f"""
+WITH l AS (SELECT DISTINCT lab_result_id, test_code, abnormal_flag FROM curated_lab_results
+           WHERE test_date >= {TODAY} - INTERVAL 3 MONTH)
+SELECT test_code, CAST(count(*) AS BIGINT) AS results,
+  CAST(count(*) FILTER (WHERE abnormal_flag IN ('HIGH', 'LOW', 'CRITICAL')) AS BIGINT) AS abnormal_results,
+  CAST(count(*) FILTER (WHERE abnormal_flag = 'CRITICAL') AS BIGINT) AS critical_results,
+  CAST(count(*) FILTER (WHERE abnormal_flag IN ('HIGH', 'LOW', 'CRITICAL')) * 100.0 / count(*) AS DOUBLE) AS abnormal_pct,
+  CAST(count(*) FILTER (WHERE abnormal_flag = 'CRITICAL') * 100.0 / count(*) AS DOUBLE) AS critical_pct
+FROM l GROUP BY test_code
+"""

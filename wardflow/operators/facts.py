@@ -307,3 +307,12 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def monthly_vital_status(vitals_fact: DataFrame) -> DataFrame:
+    """Measurements per calendar month by blood pressure and temperature class."""
+    d = F.col("measurement_date")
+    return vitals_fact.groupBy(F.year(d).alias("measurement_year"), F.month(d).alias("measurement_month"),
+                               "bp_status", "temp_status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("measurements"),
+        F.count_distinct("patient_id").cast("bigint").alias("patients"))

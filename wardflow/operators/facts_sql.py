@@ -137,3 +137,10 @@ ROW_COUNT_TABLES = (
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in ROW_COUNT_TABLES)
+
+MONTHLY_VITAL_STATUS_SQL = f"""
+SELECT CAST(year(measurement_date) AS INTEGER) AS measurement_year, CAST(month(measurement_date) AS INTEGER) AS measurement_month,
+  bp_status, temp_status, CAST(count(*) AS BIGINT) AS measurements, CAST(count(DISTINCT patient_id) AS BIGINT) AS patients
+FROM ({VITAL_SIGNS_FACT_SQL})
+GROUP BY 1, 2, 3, 4
+"""

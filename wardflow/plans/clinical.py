@@ -68,3 +68,13 @@ def lab_turnaround_approx(spark: SparkSession, data_dir: str, as_of: str | None
                           min_n: int = 100) -> DataFrame:
     (labs,) = _curated(spark, data_dir, "lab_results")
     return ops.lab_turnaround_approx(labs, resolve_as_of(spark, as_of), min_n)
+
+
+def readmission_rates(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 30) -> DataFrame:
+    e, p = _curated(spark, data_dir, "encounters", "patients")
+    return ops.readmission_rates(e, p, resolve_as_of(spark, as_of), days)
+
+
+def abnormal_lab_rates(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    (labs,) = _curated(spark, data_dir, "lab_results")
+    return ops.abnormal_lab_rates(labs, resolve_as_of(spark, as_of))

@@ -105,3 +105,7 @@ ROW_COUNT_TABLES = (
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.table_row_counts({n: load(spark, data_dir, n) for n in ROW_COUNT_TABLES})
+
+
+def monthly_vital_status(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return facts.monthly_vital_status(vital_signs_fact(spark, data_dir, as_of))
