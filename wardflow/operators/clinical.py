@@ -1,5 +1,9 @@
 """Clinical reports over the curated layer.
 
+Curated patient and encounter ids are unique, so joins to those tables need
+no deduplication; lab rows can be delivered twice and are deduplicated on
+the lab id wherever they are counted.
+
 Dashboards (patient header, recent encounters, recent labs), the diabetes and
 trial cohorts, critical lab alerts, emergency census, provider performance,
 disease prevalence, 30-day readmissions and lab turnaround.  Soft-deleted rows
@@ -103,11 +107,10 @@ def diabetes_cohort(patients: DataFrame, encounters: DataFrame, labs: DataFrame,
              .select("lab_result_id", "encounter_id", plain_number(F.col("result_value")).alias("v"))
              .filter(F.col("v").isNotNull())
              .dropDuplicates(["lab_result_id"]))
-    means = (hba1c.join(qual.select("encounter_id", "patient_id").dropDuplicates(["encounter_id"]), "encounter_id")
+    means = (hba1c.join(qual.select("encounter_id", "patient_id"), "encounter_id")
              .groupBy("patient_id").agg(F.avg("v").alias("avg_hba1c")))
     out = (per_patient.join(means, "patient_id").filter(F.col("avg_hba1c") > F.lit(threshold))
-           .join(patients.select("patient_id", "first_name", "last_name", "date_of_birth", "gender")
-                 .dropDuplicates(["patient_id"]), "patient_id"))
+           .join(patients.select("patient_id", "first_name", "last_name", "date_of_birth", "gender"), "patient_id"))
     return out.select(
         "patient_id",
         full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"),
@@ -243,7 +246,7 @@ def readmissions(encounters: DataFrame, patients: DataFrame, as_of: str, days: i
     pairs = index.join(ret, ["patient_id", "_b"]).filter(
         (F.col("readmit_date") > F.col("initial_discharge"))
         & (F.col("_r") - F.col("_d") <= days))
-    who = patients.select("patient_id", "first_name", "last_name", "date_of_birth").dropDuplicates(["patient_id"])
+    who = patients.select("patient_id", "first_name", "last_name", "date_of_birth")
     return pairs.join(who, "patient_id").select(
         "patient_id",
         full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"),
@@ -326,7 +329,7 @@ def readmission_rates(encounters: DataFrame, patients: DataFrame, as_of: str, da
     index = (encounters.filter((F.col("status") == F.lit("DISCHARGED"))
                                & F.col("encounter_type").isin("INPATIENT", "EMERGENCY")
                                & (F.col("discharge_date") >= dates.midnight_minus(as_of, months=months)))
-             .join(patients.select("patient_id").distinct(), "patient_id", "left_semi")
+             .join(patients.select("patient_id"), "patient_id", "left_semi")
              .select(F.col("encounter_id").alias("initial_encounter_id"), "encounter_type", "diagnosis_code"))
     returned = readmissions(encounters, patients, as_of, days, months).select("initial_encounter_id").distinct() \
         .withColumn("_r", F.lit(1))

@@ -99,6 +99,12 @@ def latency_report(query_log: DataFrame, sla_ms: float = 100) -> DataFrame:
     return _finish(summary, q, sla_ms)
 
 
+#: The sketch returns the value of 1-based rank ceil(p * n); the report's rank is
+#: the 0-based floor(n * p).  Raising p by a hair makes the two agree whenever
+#: n * p is a whole number, and changes nothing otherwise.
+RANK_NUDGE = 1e-9
+
+
 def latency_report_approx(query_log: DataFrame, sla_ms: float = 100, accuracy: int = 10000) -> DataFrame:
     """As :func:`latency_report` with sketch percentiles (rank error at most n/accuracy)."""
     ok = F.col("success") == F.lit(True)
@@ -111,9 +117,9 @@ def latency_report_approx(query_log: DataFrame, sla_ms: float = 100, accuracy: i
         F.min(ms).cast("double").alias("min_ms"),
         F.max(ms).cast("double").alias("max_ms"),
         F.count_if(ok & (F.col("execution_time_ms") < sla_ms)).alias("_under"),
-        F.percentile_approx(ms, 0.5, accuracy).alias("median_ms"),
-        F.percentile_approx(ms, 0.95, accuracy).alias("p95_ms"),
-        F.percentile_approx(ms, 0.99, accuracy).alias("p99_ms"),
+        F.percentile_approx(ms, 0.5 + RANK_NUDGE, accuracy).alias("median_ms"),
+        F.percentile_approx(ms, 0.95 + RANK_NUDGE, accuracy).alias("p95_ms"),
+        F.percentile_approx(ms, 0.99 + RANK_NUDGE, accuracy).alias("p99_ms"),
     )
     return _finish(summary, None, sla_ms)
 
