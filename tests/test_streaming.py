@@ -166,3 +166,13 @@ def test_continuous_summary_refresh_follows_changes(spark, sf001, scratch):
     want = facts.patient_summary(*[load(spark, sf001, log) for log in jobs.SUMMARY_LOGS], "2024-06-30 23:30:00") \
         .drop("summary_updated_at", "age")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_staging_with_bounded_copy_delay(spark, sf001, scratch):
+    raw = load(spark, sf001, "raw_vital_signs")
+    src = _split(raw, f"{scratch}/v", 2)
+    root = f"{scratch}/staging"
+    for q in jobs.start_staging(spark, {"raw_vital_signs": src}, root, copies_within="3650 days").values():
+        sio.run_to_end(q)
+    got = jobs.read_staging(spark, root, "raw_vital_signs")
+    assert got.count() == staging.stage_vital_signs(raw, "2024-06-30 23:30:00").count()

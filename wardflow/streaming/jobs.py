@@ -39,18 +39,29 @@ def _paths(root: str, name: str) -> tuple[str, str]:
 # -- staging -----------------------------------------------------------------
 
 def start_staging(spark: SparkSession, log_paths: Mapping[str, str], root: str, trigger: dict | None = None,
-                  max_files_per_trigger: int | None = None) -> dict:
+                  max_files_per_trigger: int | None = None, copies_within: str | None = None) -> dict:
     """One checkpointed stream per change log into its staging table.
 
     Upserts are deduplicated on the log position in RocksDB-backed state,
-    so a change delivered twice, in any micro-batch, is staged once.
+    so a change delivered twice, in any micro-batch, is staged once.  By
+    default every position stays in state; when redelivered copies are known
+    to arrive within a bounded delay of their change time, ``copies_within``
+    (for example ``"2 days"``) lets state older than that be dropped.
     """
     use_disk_backed_state(spark)
     queries = {}
     for log, path in log_paths.items():
         table, shape = STAGERS[log]
         s = read_stream(spark, path, schemas.TABLES[log], max_files_per_trigger)
-        rows = changes.filter_upserts(s).dropDuplicates([changes.SEQ])
+        ups = changes.filter_upserts(s)
+        if copies_within:
+            event_time = "_cdc_event_time"
+            ups = (ups.withColumn(event_time, F.col("_cdc_timestamp").cast("timestamp"))
+                   .withWatermark(event_time, copies_within)
+                   .dropDuplicatesWithinWatermark([changes.SEQ]).drop(event_time))
+            rows = ups
+        else:
+            rows = ups.dropDuplicates([changes.SEQ])
         cp, sink = _paths(root, table)
         queries[table] = start(rows, f"stage_{table}", cp, sink, "append",
                                shape=lambda b, _i, fn=shape: fn(b, F.localtimestamp()), trigger=trigger)
