@@ -152,17 +152,23 @@ def test_compacted_state_reads_the_same(spark, sf001, scratch):
 def test_continuous_summary_refresh_follows_changes(spark, sf001, scratch):
     from wardflow.operators import facts
 
-    paths = {log: _split(load(spark, sf001, log), f"{scratch}/{log}", 1) for log in jobs.SUMMARY_LOGS}
     root = f"{scratch}/summary"
-    queries = jobs.start_patient_summary_refresh(spark, paths, root, trigger={"processingTime": "1 second"},
-                                                 min_interval_s=0)
+    first = {log: raw.randomSplit([0.6, 0.4], seed=8) for log, raw in
+             ((log, load(spark, sf001, log)) for log in jobs.SUMMARY_LOGS)}
+    paths = {log: _split(parts[0], f"{scratch}/in_{log}", 1) for log, parts in first.items()}
+    queries = jobs.start_patient_summary_refresh(spark, paths, root, trigger={"processingTime": "1 second"})
     try:
         for q in queries.values():
             q.processAllAvailable()
+        for log, parts in first.items():
+            _split(parts[1], paths[log], 1, start=3)
+        for q in queries.values():
+            q.processAllAvailable()
     finally:
         for q in queries.values():
             q.stop()
-    got = spark.read.parquet(f"{root}/patient_summary").drop("summary_updated_at", "age")
+    assert spark.read.parquet(f"{root}/patient_summary_changes").count() > 0
+    got = jobs.read_patient_summary(spark, root).drop("summary_updated_at", "age")
     want = facts.patient_summary(*[load(spark, sf001, log) for log in jobs.SUMMARY_LOGS], "2024-06-30 23:30:00") \
         .drop("summary_updated_at", "age")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

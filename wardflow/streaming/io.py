@@ -131,10 +131,13 @@ def _latest(rows: DataFrame, schema: T.StructType, key: str, order: str) -> Data
 
 
 def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str = "_cdc_sequence",
-                 deleted: Callable[[DataFrame], object] | None = None) -> DataFrame:
+                 deleted: Callable[[DataFrame], object] | None = None,
+                 prefilter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Current rows of an upsert sink: per key the row with the greatest ``order``.
 
-    Reads the newest compacted base plus the batches written after it.  Rows
+    Reads the newest compacted base plus the batches written after it;
+    ``prefilter`` narrows the rows before the choice (for example to some
+    patients, when versions of a key never change that column).  Rows
     marked deleted by ``deleted`` (default: ``_cdc_operation`` = DELETE) are
     dropped after the choice, so a delete marker still hides its key.
     """
@@ -146,6 +149,8 @@ def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str,
         rows = base.unionByName(rows.filter(F.col(BATCH_COL) > upto).drop(BATCH_COL))
     else:
         rows = rows.drop(BATCH_COL)
+    if prefilter is not None:
+        rows = prefilter(rows)
     latest = _latest(rows, schema, key, order)
     cond = deleted(latest) if deleted else (F.col("_cdc_operation") != F.lit("DELETE"))
     return latest.filter(cond)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow import schemas
@@ -153,11 +153,76 @@ def backfill_then_follow(spark: SparkSession, log_paths: Mapping[str, str], root
 SUMMARY_LOGS = ("raw_patients", "raw_encounters", "raw_prescriptions", "raw_lab_results")
 
 
-def refresh_patient_summary(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    """Recompute the patient summary from the resolved streamed state and replace it."""
-    cur = [read_current_state(spark, root, log) for log in SUMMARY_LOGS]
-    summary = facts.summarize_patients(*cur, as_of, updated_at=F.localtimestamp())
-    return replace_table(summary, f"{root}/patient_summary")
+#: Refreshes touching more patients than this recompute every patient instead.
+MAX_TOUCHED_PATIENTS = 2_000_000
+REFRESH_COL = "refresh_id"
+LIVE_COL = "is_live"
+
+
+def _summary(spark: SparkSession, root: str, as_of: str, touched: DataFrame | None) -> DataFrame:
+    def only_touched(rows: DataFrame) -> DataFrame:
+        # The touched ids were counted against MAX_TOUCHED_PATIENTS, so the broadcast is bounded.
+        return rows.join(F.broadcast(touched), "patient_id", "left_semi")
+
+    pre = None if touched is None else only_touched
+    cur = [read_upserts(spark, f"{root}/state_{log}", schemas.TABLES[log], schemas.LOG_KEYS[log], prefilter=pre)
+           for log in SUMMARY_LOGS]
+    return facts.summarize_patients(*cur, as_of, updated_at=F.localtimestamp())
+
+
+def refresh_patient_summary(spark: SparkSession, root: str, as_of: str, refresh_id: int | None = None) -> DataFrame:
+    """Recompute every patient's summary from the streamed state and write it as a new base.
+
+    Readers start from the newest base, so rows of patients who are no
+    longer live disappear with it.
+    """
+    import time
+
+    refresh_id = refresh_id or time.time_ns()
+    _summary(spark, root, as_of, None).write.mode("errorifexists").parquet(
+        f"{root}/patient_summary_base/{REFRESH_COL}={refresh_id}")
+    return read_patient_summary(spark, root)
+
+
+def refresh_touched_patients(spark: SparkSession, root: str, as_of: str, touched: DataFrame,
+                             refresh_id: int | None = None) -> None:
+    """Recompute the summary of the ``touched`` patients only and store it as an increment.
+
+    Each increment holds one row per touched patient: its new summary, or a
+    marker when the patient is no longer live.  Versions of a change-log key
+    keep their patient, so narrowing the logs to these patients before
+    resolving them gives the same rows as a full resolution.
+    """
+    import time
+
+    refresh_id = refresh_id or time.time_ns()
+    ids = touched.select("patient_id").distinct()
+    if ids.count() > MAX_TOUCHED_PATIENTS:
+        refresh_patient_summary(spark, root, as_of, refresh_id)
+        return
+    rows = _summary(spark, root, as_of, ids).withColumn(LIVE_COL, F.lit(True))
+    gone = ids.join(rows.select("patient_id"), "patient_id", "left_anti")
+    markers = gone.select("patient_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+                                         if f.name not in ("patient_id", LIVE_COL)], F.lit(False).alias(LIVE_COL))
+    rows.unionByName(markers).write.mode("errorifexists").parquet(
+        f"{root}/patient_summary_changes/{REFRESH_COL}={refresh_id}")
+
+
+def read_patient_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The current patient summary: the newest base plus later increments, latest per patient."""
+    from wardflow.config import path_exists
+
+    base_root, inc_root = f"{root}/patient_summary_base", f"{root}/patient_summary_changes"
+    base = spark.read.parquet(base_root)
+    top = base.agg(F.max(REFRESH_COL)).scalar()
+    rows = base.filter(F.col(REFRESH_COL) == top).withColumn(LIVE_COL, F.lit(True))
+    if path_exists(spark, inc_root):
+        inc = spark.read.parquet(inc_root)
+        rows = rows.unionByName(inc.filter(F.col(REFRESH_COL) > top))
+    cols = [c for c in rows.columns if c not in (REFRESH_COL, LIVE_COL)]
+    w = Window.partitionBy("patient_id").orderBy(F.col(REFRESH_COL).desc())
+    latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return latest.filter(F.col(LIVE_COL)).select(*cols)
 
 
 def patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], root: str, as_of: str,
@@ -170,29 +235,35 @@ def patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], r
 
 
 def start_patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], root: str,
-                                  trigger: dict | None = None, min_interval_s: float = 60.0) -> dict:
+                                  trigger: dict | None = None) -> dict:
     """Keep the patient summary current: four log streams, each refreshing it after a batch.
 
-    With the default 15-minute trigger a change reaches the summary within
-    one trigger interval plus one refresh.  Refreshes from the four streams
-    are serialised and skipped when one finished less than ``min_interval_s``
-    ago.  Pair with :func:`start_daily_refresh` so ages follow the date.
+    The first batch writes a full summary; after that each batch recomputes
+    only the patients it touched and stores them as an increment, so a
+    refresh costs in proportion to the change, not to the table.  With the
+    default 15-minute trigger a change reaches the summary within one
+    trigger interval plus one refresh.  Refreshes from the four streams are
+    serialised.  Pair with :func:`start_daily_refresh` calling
+    :func:`refresh_patient_summary`, so ages follow the date.
     """
     import threading
-    import time
 
-    lock = threading.Lock()
-    last = [0.0]
+    from wardflow.config import path_exists
 
-    def refresh(_batch_id: int) -> None:
-        with lock:
-            if time.monotonic() - last[0] < min_interval_s:
-                return
-            now = dates.py_ts_now()
-            refresh_patient_summary(spark, root, now)
-            last[0] = time.monotonic()
+    lock = threading.Lock()
 
-    return {log: start_current_state(spark, log, log_paths[log], root, trigger or SUMMARY_LAG, after=refresh)
+    def refresh_for(log: str):
+        def after(batch_id: int) -> None:
+            changed = spark.read.parquet(f"{root}/state_{log}/batch_id={batch_id}").select("patient_id")
+            with lock:
+                now = dates.py_ts_now()
+                if not path_exists(spark, f"{root}/patient_summary_base"):
+                    refresh_patient_summary(spark, root, now)
+                else:
+                    refresh_touched_patients(spark, root, now, changed)
+        return after
+
+    return {log: start_current_state(spark, log, log_paths[log], root, trigger or SUMMARY_LAG, after=refresh_for(log))
             for log in SUMMARY_LOGS}
 
 
