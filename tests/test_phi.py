@@ -76,3 +76,21 @@ def test_encounter_redaction_uses_the_rows_patient(spark, sf001):
     p = load(spark, sf001, "curated_patients")
     out = deid.redact_with_names(e, p)
     assert out.count() == e.count() and out.columns == e.columns + ["chief_complaint_redacted"]
+
+
+def test_redaction_matches_reference_on_random_adversarial_text(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up fragments for the test: identifiers glued together so matches overlap and touch.
+    pieces = ["123-45-6789", "(555) 010-2233", "555-010-2233", "+1 555 010 2233", "10.0.0.1", "3/7/1961",
+              "12/31/2020", "2020-01-02", "a@b", "x.y@z.test", "Ann", "ann", "Lee", "Mary Ann", "1", "12", "-", "(",
+              ")", "+", "@", ".", "/", " ", "a", "b", "9", "555", ",", "[REDACTED]", "\t", "é"]
+    rows = []
+    for _ in range(4000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9)))
+        rows.append((text, rng.choice(["Ann", None, "Mary Ann"]), rng.choice(["Lee", None])))
+    df = spark.createDataFrame(rows, "t string, f string, l string")
+    got = [r[0] for r in df.select(phi.redact(F.col("t"), F.col("f"), F.col("l"))).collect()]
+    bad = [(t, g) for (t, f, l), g in zip(rows, got) if g != ref.redact(t, [f, l])]
+    assert bad == []
