@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardflow import schemas
 from wardflow.functions import dates, phi
@@ -281,29 +282,52 @@ def start_daily_refresh(spark: SparkSession, refresh: Callable[[], object], chec
 
 # -- clinical streams -----------------------------------------------------------
 
-CENSUS_COLUMNS = "hour_start timestamp_ntz, ed_visits bigint, unique_patients bigint, avg_length_of_stay_minutes double"
+def _census_parts(batch: DataFrame, _batch_id: int) -> DataFrame:
+    """One micro-batch reduced to visits and stay sums per (arrival hour, patient)."""
+    stay = F.when(F.col("discharge_date").isNotNull(),
+                  dates.minute_diff(F.col("encounter_date"), F.col("discharge_date")))
+    ed = batch.filter(F.col("encounter_type") == F.lit("EMERGENCY"))
+    return ed.groupBy(dates.trunc_hour(F.col("encounter_date")).alias("hour_start"), "patient_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("visits"),
+        F.sum(stay).cast("bigint").alias("stay_minutes"),
+        F.count(stay).cast("bigint").alias("stays"))
+
+
+CENSUS_PART_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampNTZType()), T.StructField("patient_id", T.StringType()),
+    T.StructField("visits", T.LongType()), T.StructField("stay_minutes", T.LongType()), T.StructField("stays", T.LongType()),
+])
+
+
+def read_ed_census(spark: SparkSession, root: str) -> DataFrame:
+    """The census from the stored parts: patients counted once per hour across batches."""
+    parts = read_appended(spark, f"{root}/ed_census_parts", CENSUS_PART_SCHEMA)
+    per_patient = parts.groupBy("hour_start", "patient_id").agg(
+        F.sum("visits").alias("visits"), F.sum("stay_minutes").alias("stay_minutes"), F.sum("stays").alias("stays"))
+    out = per_patient.groupBy("hour_start").agg(
+        F.sum("visits").cast("bigint").alias("ed_visits"),
+        F.count(F.lit(1)).cast("bigint").alias("unique_patients"),
+        F.sum("stay_minutes").alias("_m"), F.sum("stays").alias("_n"))
+    return out.select("hour_start", "ed_visits", "unique_patients",
+                      F.try_divide(F.col("_m").cast("double"), F.col("_n").cast("double")).alias("avg_length_of_stay_minutes"))
 
 
 def stream_ed_census(spark: SparkSession, encounters_path: str, root: str, trigger: dict | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Emergency visits, patients and mean stay per arrival hour, kept as encounters arrive.
 
-    No watermark: a row arriving after rows of later hours still updates its
-    own hour.  State is one row per hour with that hour's distinct patients.
+    Each micro-batch is reduced to partial sums per (hour, patient) and
+    appended; the census adds them up per hour, counting each patient once.
+    Nothing is kept in streaming state, so a row arriving after rows of
+    later hours still lands in its own hour, and a busy hour is spread over
+    tasks instead of being held as one set of patients.
     """
     s = read_stream(spark, encounters_path, schemas.CURATED_ENCOUNTERS, max_files_per_trigger)
-    ed = s.filter(F.col("encounter_type") == F.lit("EMERGENCY"))
-    stay = F.when(F.col("discharge_date").isNotNull(),
-                  dates.minute_diff(F.col("encounter_date"), F.col("discharge_date")))
-    agg = ed.groupBy(dates.trunc_hour(F.col("encounter_date")).alias("hour_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("ed_visits"),
-        F.size(F.collect_set("patient_id")).cast("bigint").alias("unique_patients"),
-        F.avg(stay).cast("double").alias("avg_length_of_stay_minutes"))
-    cp, sink = _paths(root, "ed_census")
-    q = start(agg, "ed_census", cp, sink, "complete", trigger=trigger)
+    cp, sink = _paths(root, "ed_census_parts")
+    q = start(s, "ed_census", cp, sink, "append", shape=_census_parts, trigger=trigger)
     if not trigger or "availableNow" in trigger:
         run_to_end(q)
-    return read_latest(spark, sink, agg.schema)
+    return read_ed_census(spark, root)
 
 
 ALERT_COLUMNS = ("lab_result_id", "patient_id", "patient_name", "phone", "test_name", "result_value",
