@@ -233,17 +233,31 @@ QUOTA_LEVELS = (("NOTIFY", 80), ("SUSPEND", 100), ("SUSPEND_IMMEDIATE", 110))
 def quota_breaches(metering: DataFrame, quota: float = 1000, warehouses=MAIN_WAREHOUSES) -> DataFrame:
     """When the shared monthly quota first reached each level.
 
-    Credits are summed per start time first, so the running total per month
-    runs over at most one row per metering interval.
+    Credits are summed per start time, then per day.  Running totals over
+    the days of a month (at most 31 rows) find the day each level is
+    crossed; only that day's start times are then ordered, starting from the
+    total of the days before it.  No window ever holds a whole month.
     """
     m = metering.filter(F.col("warehouse_name").isin(*warehouses))
     per_time = m.groupBy(F.trunc(F.to_date("start_time"), "month").alias("month"), "start_time").agg(
-        F.sum("credits_used").alias("c"))
-    w = Window.partitionBy("month").orderBy("start_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_time.withColumn("running", F.sum("c").over(w))
+        F.sum("credits_used").alias("c")).withColumn("day", F.to_date("start_time"))
+    per_day = per_time.groupBy("month", "day").agg(F.sum("c").alias("c_day"))
+    by_day = Window.partitionBy("month").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = per_day.withColumn("end_total", F.sum("c_day").over(by_day)).withColumn(
+        "start_total", F.col("end_total") - F.col("c_day"))
     levels = F.array(*[F.struct(F.lit(name).alias("level"), F.lit(quota * pct / 100.0).alias("threshold_credits"))
                        for name, pct in QUOTA_LEVELS])
-    hit = (running.withColumn("_l", F.explode(levels)).select("*", "_l.level", "_l.threshold_credits")
+    crossing = (days.withColumn("_l", F.explode(levels)).select("month", "day", "start_total", "end_total", "_l.*")
+                .filter(F.col("end_total").cast("double") >= F.col("threshold_credits"))
+                .groupBy("month", "level", "threshold_credits")
+                .agg(F.min_by(F.struct("day", "start_total"), F.col("day")).alias("_d"))
+                .select("month", "level", "threshold_credits", F.col("_d.day").alias("day"),
+                        F.col("_d.start_total").alias("start_total")))
+    in_day = Window.partitionBy("month", "day").orderBy("start_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    times = (per_time.join(crossing.select("month", "day").distinct(), ["month", "day"], "left_semi")
+             .withColumn("day_running", F.sum("c").over(in_day)))
+    hit = (times.join(crossing, ["month", "day"])
+           .withColumn("running", F.col("start_total") + F.col("day_running"))
            .filter(F.col("running").cast("double") >= F.col("threshold_credits")))
     first = hit.groupBy("month", "level", "threshold_credits").agg(
         F.min_by(F.struct("start_time", "running"), F.col("start_time")).alias("_f"))
