@@ -94,3 +94,17 @@ def test_redaction_matches_reference_on_random_adversarial_text(spark):
     got = [r[0] for r in df.select(phi.redact(F.col("t"), F.col("f"), F.col("l"))).collect()]
     bad = [(t, g) for (t, f, l), g in zip(rows, got) if g != ref.redact(t, [f, l])]
     assert bad == []
+
+
+def test_context_rules_catch_what_patterns_miss(spark):
+    # Made-up note for the test; every identifier in it is invented.
+    note = ("Mrs. Olga Brandt (daughter) called; Pt Jane Roe lives at 42 Willow Brook Lane. "
+            "MRN: 00123456, card 4111111111111111, portal www.example.test/jane, a 93 year old aunt. "
+            "BP 120/80, glucose 110.")
+    df = spark.createDataFrame([(note, "Jane", "Roe")], "t string, f string, l string")
+    out = df.select(phi.redact_in_context(F.col("t"), F.col("f"), F.col("l"))).first()[0]
+    for leaked in ("Olga", "Brandt", "Jane", "Roe", "Willow", "00123456", "4111", "www.", "93 year"):
+        assert leaked not in out, leaked
+    assert "BP 120/80, glucose 110." in out
+    plain = df.select(phi.redact(F.col("t"), F.col("f"), F.col("l"))).first()[0]
+    assert "Olga" in plain and "Jane" not in plain
