@@ -8,7 +8,6 @@ data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.config import new_work_dir, resolve_as_of
 from wardflow.operators import synthetic as gen
