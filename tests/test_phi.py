@@ -108,3 +108,14 @@ def test_context_rules_catch_what_patterns_miss(spark):
     assert "BP 120/80, glucose 110." in out
     plain = df.select(phi.redact(F.col("t"), F.col("f"), F.col("l"))).first()[0]
     assert "Olga" in plain and "Jane" not in plain
+
+
+def test_cohort_from_sources_equals_cohort_over_views(spark, data_root):
+    from wardflow.sources.tables import load
+
+    for sf in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        p, e, labs = (load(spark, sf, f"curated_{t}") for t in ("patients", "encounters", "lab_results"))
+        dp = deid.deidentify_patients(p, "2024-06-30 23:30:00", "k")
+        views = deid.research_cohort(dp, deid.deidentify_encounters(e, p, "k"), deid.deidentify_labs(labs, "k"))
+        direct = deid.research_cohort_from_sources(dp, e, labs, "k")
+        assert views.exceptAll(direct).count() == 0 and direct.exceptAll(views).count() == 0

@@ -28,8 +28,12 @@ def filter_upserts(changes: DataFrame) -> DataFrame:
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per log position: redelivered copies collapse to one."""
-    return changes.dropDuplicates([SEQ])
+    """One row per log position: redelivered copies collapse to one.
+
+    Rows sharing a position are identical copies, so a hash-based distinct
+    over the rows gives one row per position without sorting.
+    """
+    return changes.distinct()
 
 
 def latest_per_key(changes: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:

@@ -80,13 +80,15 @@ def recent_labs(patients: DataFrame, labs: DataFrame, k: int = 20,
     """The ``k`` latest lab results of each requested patient, copies once.
 
     Identical copies share a dense rank, so the per-task group limit keeps
-    them together and they are dropped after the limit, on at most ``k``
-    results per patient.
+    them together; they are dropped after the limit, on at most ``k``
+    results per patient, by comparing each row with the previous one.
     """
     w = Window.partitionBy("patient_id").orderBy(F.col("test_date").desc(), F.col("lab_result_id").asc())
-    top = (_restrict(labs, ids)
-           .withColumn("_rk", F.dense_rank().over(w)).filter(F.col("_rk") <= k)
-           .dropDuplicates(["lab_result_id"]))
+    ranked = _restrict(labs, ids).withColumn("_rk", F.dense_rank().over(w)).filter(F.col("_rk") <= k)
+    # Copies sit next to each other in the window order; a second pass over the
+    # same order keeps the first of each, without another shuffle.
+    top = (ranked.withColumn("_prev", F.lag("lab_result_id").over(w))
+           .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("lab_result_id"))))
     known = _restrict(patients, ids).select("patient_id")
     return top.join(known, "patient_id", "left_semi").select(
         "patient_id", "lab_result_id", "test_date", "test_name", "result_value", "result_unit",
@@ -262,7 +264,7 @@ def _turnaround_rows(labs: DataFrame, as_of: str, months: int) -> DataFrame:
                         & F.col("result_date").isNotNull())
             .select("lab_result_id", "test_name",
                     dates.hour_diff(F.col("test_date"), F.col("result_date")).alias("hours"))
-            .dropDuplicates(["lab_result_id"]))
+            .distinct())
 
 
 def _turnaround(rows: DataFrame, median, p95, min_n: int, k: int) -> DataFrame:
