@@ -53,14 +53,15 @@ def test_dashboard_cache_refreshes_on_new_encounters(spark, sf001, scratch):
     q = jobs.start_dashboard_cache(spark, src, tables, target, f"{scratch}/cp", trigger={"processingTime": "1 second"})
     try:
         q.processAllAvailable()
-        first = {r.patient_id: r.encounter_count for r in spark.read.parquet(target).collect()}
+        first = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(spark, target).collect()}
         half_b.write.mode("append").parquet(src)
         q.processAllAvailable()
-        second = {r.patient_id: r.encounter_count for r in spark.read.parquet(target).collect()}
+        second = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(spark, target).collect()}
     finally:
         q.stop()
     want = {r.patient_id: r.encounter_count for r in jobs.dashboard_counts(patients, enc).collect()}
     assert second == want and sum(first.values()) < sum(second.values())
+    assert spark.read.parquet(f"{target}/dashboard_cache_changes").count() > 0
 
 
 def test_daily_clock_calls_refresh(spark, scratch):

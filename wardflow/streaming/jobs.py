@@ -171,59 +171,74 @@ def _summary(spark: SparkSession, root: str, as_of: str, touched: DataFrame | No
     return facts.summarize_patients(*cur, as_of, updated_at=F.localtimestamp())
 
 
+def write_base(df: DataFrame, root: str, name: str, refresh_id: int | None = None) -> int:
+    """Store ``df`` as a full version of table ``name`` below ``root``; return its refresh id."""
+    import time
+
+    refresh_id = refresh_id or time.time_ns()
+    df.write.mode("errorifexists").parquet(f"{root}/{name}_base/{REFRESH_COL}={refresh_id}")
+    return refresh_id
+
+
+def write_changes(rows: DataFrame, keys: DataFrame, key: str, root: str, name: str,
+                  refresh_id: int | None = None) -> int:
+    """Store new rows for some keys of table ``name``; keys in ``keys`` without a row are removed."""
+    import time
+
+    refresh_id = refresh_id or time.time_ns()
+    live = rows.withColumn(LIVE_COL, F.lit(True))
+    gone = keys.select(key).distinct().join(rows.select(key), key, "left_anti")
+    markers = gone.select(key, *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+                                 if f.name != key], F.lit(False).alias(LIVE_COL))
+    live.unionByName(markers).write.mode("errorifexists").parquet(
+        f"{root}/{name}_changes/{REFRESH_COL}={refresh_id}")
+    return refresh_id
+
+
+def read_refreshed(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
+    """Table ``name``: its newest full version plus later changes, the latest row per key."""
+    from wardflow.config import path_exists
+
+    base = spark.read.parquet(f"{root}/{name}_base")
+    top = base.agg(F.max(REFRESH_COL)).scalar()
+    rows = base.filter(F.col(REFRESH_COL) == top).withColumn(LIVE_COL, F.lit(True))
+    if path_exists(spark, f"{root}/{name}_changes"):
+        rows = rows.unionByName(spark.read.parquet(f"{root}/{name}_changes").filter(F.col(REFRESH_COL) > top))
+    cols = [c for c in rows.columns if c not in (REFRESH_COL, LIVE_COL)]
+    w = Window.partitionBy(key).orderBy(F.col(REFRESH_COL).desc())
+    latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return latest.filter(F.col(LIVE_COL)).select(*cols)
+
+
 def refresh_patient_summary(spark: SparkSession, root: str, as_of: str, refresh_id: int | None = None) -> DataFrame:
     """Recompute every patient's summary from the streamed state and write it as a new base.
 
     Readers start from the newest base, so rows of patients who are no
     longer live disappear with it.
     """
-    import time
-
-    refresh_id = refresh_id or time.time_ns()
-    _summary(spark, root, as_of, None).write.mode("errorifexists").parquet(
-        f"{root}/patient_summary_base/{REFRESH_COL}={refresh_id}")
+    write_base(_summary(spark, root, as_of, None), root, "patient_summary", refresh_id)
     return read_patient_summary(spark, root)
 
 
 def refresh_touched_patients(spark: SparkSession, root: str, as_of: str, touched: DataFrame,
                              refresh_id: int | None = None) -> None:
-    """Recompute the summary of the ``touched`` patients only and store it as an increment.
+    """Recompute the summary of the ``touched`` patients only and store it as a change.
 
-    Each increment holds one row per touched patient: its new summary, or a
-    marker when the patient is no longer live.  Versions of a change-log key
+    Each change holds one row per touched patient: its new summary, or a
+    removal when the patient is no longer live.  Versions of a change-log key
     keep their patient, so narrowing the logs to these patients before
     resolving them gives the same rows as a full resolution.
     """
-    import time
-
-    refresh_id = refresh_id or time.time_ns()
     ids = touched.select("patient_id").distinct()
     if ids.count() > MAX_TOUCHED_PATIENTS:
         refresh_patient_summary(spark, root, as_of, refresh_id)
         return
-    rows = _summary(spark, root, as_of, ids).withColumn(LIVE_COL, F.lit(True))
-    gone = ids.join(rows.select("patient_id"), "patient_id", "left_anti")
-    markers = gone.select("patient_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
-                                         if f.name not in ("patient_id", LIVE_COL)], F.lit(False).alias(LIVE_COL))
-    rows.unionByName(markers).write.mode("errorifexists").parquet(
-        f"{root}/patient_summary_changes/{REFRESH_COL}={refresh_id}")
+    write_changes(_summary(spark, root, as_of, ids), ids, "patient_id", root, "patient_summary", refresh_id)
 
 
 def read_patient_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The current patient summary: the newest base plus later increments, latest per patient."""
-    from wardflow.config import path_exists
-
-    base_root, inc_root = f"{root}/patient_summary_base", f"{root}/patient_summary_changes"
-    base = spark.read.parquet(base_root)
-    top = base.agg(F.max(REFRESH_COL)).scalar()
-    rows = base.filter(F.col(REFRESH_COL) == top).withColumn(LIVE_COL, F.lit(True))
-    if path_exists(spark, inc_root):
-        inc = spark.read.parquet(inc_root)
-        rows = rows.unionByName(inc.filter(F.col(REFRESH_COL) > top))
-    cols = [c for c in rows.columns if c not in (REFRESH_COL, LIVE_COL)]
-    w = Window.partitionBy("patient_id").orderBy(F.col(REFRESH_COL).desc())
-    latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return latest.filter(F.col(LIVE_COL)).select(*cols)
+    """The current patient summary: the newest base plus later changes, latest per patient."""
+    return read_refreshed(spark, root, "patient_summary", "patient_id")
 
 
 def patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], root: str, as_of: str,
@@ -383,17 +398,51 @@ def dashboard_counts(patients: DataFrame, encounters: DataFrame) -> DataFrame:
 
 
 def refresh_dashboard_cache(patients: DataFrame, encounters: DataFrame, target: str) -> DataFrame:
-    """Recompute the cache from the tables as they are now and replace it."""
-    return replace_table(dashboard_counts(patients, encounters), target)
+    """Recompute the whole cache from the tables as they are now and store it as a new base."""
+    write_base(dashboard_counts(patients, encounters), target, "dashboard_cache")
+    return read_dashboard_cache(patients.sparkSession, target)
+
+
+def refresh_dashboard_patients(patients: DataFrame, encounters: DataFrame, touched: DataFrame, target: str) -> None:
+    """Recount only the ``touched`` patients and store their counts as a change.
+
+    The touched ids were counted against :data:`MAX_TOUCHED_PATIENTS` before
+    they are broadcast; larger changes rebuild the whole cache.
+    """
+    ids = touched.select("patient_id").distinct()
+    if ids.count() > MAX_TOUCHED_PATIENTS:
+        refresh_dashboard_cache(patients, encounters, target)
+        return
+    narrow = F.broadcast(ids)
+    counts = dashboard_counts(patients.join(narrow, "patient_id", "left_semi"),
+                              encounters.join(narrow, "patient_id", "left_semi"))
+    write_changes(counts, ids, "patient_id", target, "dashboard_cache")
+
+
+def read_dashboard_cache(spark: SparkSession, target: str) -> DataFrame:
+    """The cached encounter counts per patient."""
+    return read_refreshed(spark, target, "dashboard_cache", "patient_id")
 
 
 def start_dashboard_cache(spark: SparkSession, encounters_path: str, load_tables: Callable[[], tuple],
                           target: str, checkpoint: str, trigger: dict | None = None):
-    """Refresh the cache whenever new encounter files arrive, at most every minute."""
+    """Keep the cache fresh as new encounter files arrive, at most every minute.
+
+    The first batch builds the whole cache; later batches recount only the
+    patients whose encounters arrived, reading the tables as they are then.
+    Rebuild it with :func:`refresh_dashboard_cache` on a slower clock when the
+    patient table itself changes.
+    """
+    from wardflow.config import path_exists
+
     s = read_stream(spark, encounters_path, schemas.CURATED_ENCOUNTERS)
 
-    def refresh(_batch: DataFrame, _batch_id: int) -> None:
-        refresh_dashboard_cache(*load_tables(), target)
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        patients, encounters = load_tables()
+        if not path_exists(spark, f"{target}/dashboard_cache_base"):
+            refresh_dashboard_cache(patients, encounters, target)
+        else:
+            refresh_dashboard_patients(patients, encounters, batch.select("patient_id"), target)
 
     return (s.writeStream.queryName("dashboard_cache").option("checkpointLocation", checkpoint)
             .foreachBatch(refresh).trigger(**(trigger or CACHE_LAG)).start())
