@@ -173,7 +173,7 @@ def cost_spikes(metering: DataFrame, as_of: str, multiplier: float = 2.0, days:
     c = F.col("credits").cast("double")
     with_stats = daily.select(
         "usage_date", "warehouse_name", F.col("credits").cast("decimal(38,4)").alias("credits"),
-        (F.sum("credits").over(w).cast("double") / F.count("credits").over(w)).alias("avg_credits"),
+        ((F.sum("credits").over(w) * F.lit(10000)).cast("double") / (F.count("credits").over(w) * F.lit(10000.0))).alias("avg_credits"),
         F.stddev_samp(c).over(w).alias("_sd"))
     z = F.when(F.coalesce(F.col("_sd"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
         (F.col("credits").cast("double") - F.col("avg_credits")) / F.col("_sd"))

@@ -162,9 +162,16 @@ FACT_BUILDERS = {
 }
 
 
-def exact_mean(c: Column) -> Column:
-    """Mean of a decimal column: exact sum, divided as double."""
-    return (F.sum(c).cast("double") / F.count(c)).cast("double")
+def exact_mean(c: Column, scale: int = 0) -> Column:
+    """Mean of a decimal column with ``scale`` digits: exact sum, divided once as double.
+
+    The sum is taken exactly and divided in units of the last digit,
+    ``unscaled sum / (count * 10^scale)``, so the only rounding is the final
+    division.
+    """
+    factor = 10 ** scale
+    unscaled = F.sum(c) * F.lit(factor) if scale else F.sum(c)
+    return (unscaled.cast("double") / (F.count(c) * F.lit(float(factor)))).cast("double")
 
 
 def _child_counts(df: DataFrame, name: str, *extra: Column) -> DataFrame:
@@ -228,7 +235,7 @@ def patient_360(raw_patients: DataFrame, raw_encounters: DataFrame, raw_prescrip
                         F.count_if(is_abnormal(F.col("abnormal_flag"))).alias("abnormal_lab_tests"))
     v = live(raw_vital_signs, "raw_vital_signs",
              ["patient_id", "bmi", "blood_pressure_systolic", "blood_pressure_diastolic"]).groupBy("patient_id").agg(
-        exact_mean(F.col("bmi")).alias("avg_bmi"),
+        exact_mean(F.col("bmi"), 2).alias("avg_bmi"),
         exact_mean(F.col("blood_pressure_systolic")).alias("avg_systolic_bp"),
         exact_mean(F.col("blood_pressure_diastolic")).alias("avg_diastolic_bp"))
     j = (pf.join(e, "patient_id", "left").join(r, "patient_id", "left")
