@@ -376,7 +376,7 @@ def stream_phi_scan(spark: SparkSession, encounters_path: str, root: str, column
     """Identifier hits per column and kind, kept up to date as encounter rows arrive."""
     s = read_stream(spark, encounters_path, schemas.CURATED_ENCOUNTERS, max_files_per_trigger)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("kind"),
-                               phi.count_hits(F.col(c), k).alias("hits"))
+                               phi.count_hits(F.col(c), k, phi.may_contain(F.col(c), k)).alias("hits"))
                       for c in columns for k in phi.PHI_KINDS])
     agg = s.select(F.explode(pairs).alias("_p")).groupBy("_p.column_name", "_p.kind").agg(
         F.count_if(F.col("_p.hits") > 0).cast("bigint").alias("rows_with_hits"),
