@@ -127,7 +127,12 @@ def _bases(spark: SparkSession, root: str) -> list[int]:
 
 
 def _latest(rows: DataFrame, schema: T.StructType, key: str, order: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.max_by(F.struct(*schema.fieldNames()), F.col(order)).alias("_r")).select("_r.*")
+    """Per key the row with the greatest ``order``: a rank-1 window, limited inside each task."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    ranked = rows.select(*schema.fieldNames()).withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str = "_cdc_sequence",
