@@ -1,0 +1,32 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component``, the smallest node it is linked with, for every node that has a link.
+
+    Rounds alternate between hanging each node's larger neighbours on its smallest neighbour, and each
+    node's smaller neighbours on the smallest of them.  Every round works on one row per link and groups by
+    node with partial aggregation; about log(nodes) rounds are needed.  Each round is checkpointed to the
+    shared folder, so a lost executor repeats one round at most.
+    """
+    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        hung = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = hung.groupBy("u").agg(F.min("v").alias("m"))
+        edges = hung.join(smallest, "u").select(
+            F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
+        ).select("e.u", "e.v").where("u > v").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.union(edges.select("v", "v")).distinct()
