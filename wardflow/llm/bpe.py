@@ -40,7 +40,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class MergeTransducer:
     """Bytes of one match to token ids, by states built on first use."""
 
-    def __init__(self, ranks: dict[bytes, int], settle_every: int = 4096, max_pairs: int = 1_000_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], settle_every: int = 4096, max_pairs: int = 300_000) -> None:
         self.ranks, self.settle_every, self.max_pairs = ranks, settle_every, max_pairs
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
@@ -130,9 +130,9 @@ class MergeTransducer:
                     pair = (last[n - length], token)
                     fits = apart.get(pair)
                     if fits is None:
-                        if len(apart) >= self.max_pairs:
-                            apart.clear()
-                        fits = apart[pair] = self.may_follow(*pair)
+                        fits = self.may_follow(*pair)
+                        if len(apart) < self.max_pairs:
+                            apart[pair] = fits
                     if fits:
                         last.append(token)
                         break
@@ -159,12 +159,13 @@ class StreamDecoder:
 class ByteBpe(dict):
     """Encoder and decoder over one rank file.
 
-    As a dictionary it maps a word to the ids of a space and that word, and remembers frequent ones.
+    As a dictionary it maps a word to the ids of a space and that word, and remembers the first
+    ``max_words`` words, which are mostly the frequent ones.
     The split pattern never joins the two sides of a single space, so a text whose words are all
     set apart by single spaces is the sum of its words; any other text is split as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000) -> None:
+    def __init__(self, path: str, max_words: int = 500_000) -> None:
         super().__init__()
         self.transducer = MergeTransducer(read_ranks(path))
         self.names = {rank: str(rank) for rank in self.transducer.tokens}
@@ -174,9 +175,7 @@ class ByteBpe(dict):
     def __missing__(self, word: str) -> tuple[int, ...] | None:
         lone = word != "" and not (word[0].isspace() or word[-1].isspace())
         ids = tuple(self.pieces(" " + word)) if lone else None
-        if len(word) <= 64:
-            if len(self) >= self.max_words:
-                self.clear()
+        if len(word) <= 64 and len(self) < self.max_words:
             self[word] = ids
         return ids
 

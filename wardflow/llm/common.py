@@ -30,16 +30,16 @@ def byte_words(text: str | None) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, computed once per word; emptied when it grows past ``limit`` words."""
+    """64-bit hashes of words; remembers the first ``limit`` words, which are mostly the frequent ones."""
 
-    def __init__(self, limit: int = 1_000_000) -> None:
+    def __init__(self, limit: int = 300_000) -> None:
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(self) < self.limit:
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

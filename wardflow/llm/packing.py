@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from bisect import bisect_right, insort
-from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -26,35 +26,49 @@ from wardflow.llm.common import frames, stored, tokenizer_file
 CONTROLS = re.compile(r"[\x1c-\x1f]")
 CONTROL_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
+BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
+FINAL_MARK = re.compile(r"[.,;:!?](?<=[^\W\d_].)(?!\S)")
+
 #: Id set after each document.
 END_ID = 1
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def split_words(text: str | None) -> list[str]:
+    """Parts of a text that the tokenizer encodes on their own.
+
+    White space is a border.  The tokenizer also lower-cases letters and sets marks apart, so Latin text is
+    lower-cased and loses the marks after words here: the same word then always looks the same.
+    """
+    text = text or ""
+    if not BEYOND_LATIN.search(text):
+        text = FINAL_MARK.sub(r" \g<0>", text.lower())
+    return CONTROL_SPACES.split(text) if CONTROLS.search(text) else text.split()
+
+
 class WordIds:
-    """Little-endian 32-bit ids of words, for a tokenizer that treats white space only as a border."""
+    """Little-endian 32-bit ids of words.
+
+    Remembers the first ``max_words`` words, which are mostly the frequent ones; others are encoded each time.
+    """
 
-    def __init__(self, path: str, max_words: int = 1_500_000) -> None:
+    def __init__(self, path: str, max_words: int = 800_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; white space is a border between words, so a word is encoded once."""
-        if len(self.known) > self.max_words:
-            self.known = {}
-        split = [CONTROL_SPACES.split(t) if CONTROLS.search(t) else t.split() for t in (t or "" for t in texts)]
+        split = list(map(split_words, texts))
         found = [list(map(self.known.get, words)) for words in split]
         partly = [i for i, ids in enumerate(found) if None in ids]
-        new = list({word for i in partly for word, ids in zip(split[i], found[i]) if ids is None})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = pack(f"<{len(encoded)}I", *encoded.ids)
+        words = list({w for i in partly for w, ids in zip(split[i], found[i]) if ids is None})
+        new = {w: array("I", e.ids).tobytes() for w, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False))}
+        if len(self.known) < self.max_words:
+            self.known.update(new)
         for i in partly:
-            found[i] = map(self.known.__getitem__, split[i])
+            found[i] = [new[w] if ids is None else ids for w, ids in zip(split[i], found[i])]
         return [b"".join(ids) for ids in found]
 
 

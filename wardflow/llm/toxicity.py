@@ -122,25 +122,29 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 10, rate: floa
 
 
 class WordPulls:
-    """Each word's pull towards class 1, worked out once per word for a batch of new words at a time."""
+    """Each word's pull towards class 1, worked out for a batch of new words at a time.
 
-    def __init__(self, pulls: np.ndarray, bias: float, max_words: int = 1_500_000) -> None:
+    Remembers about the first ``max_words`` words, which are mostly the frequent ones.
+    """
+
+    def __init__(self, pulls: np.ndarray, bias: float, max_words: int = 500_000) -> None:
         self.pulls, self.bias, self.max_words = pulls, bias, max_words
         self.known: dict[bytes, float] = {}
 
     def scores(self, texts: list[str | None]) -> list[float]:
-        if len(self.known) > self.max_words:
-            self.known = {}
         split = [split_words(t) for t in texts]
         found = [list(map(self.known.get, words)) for words in split]
         partly = [i for i, values in enumerate(found) if None in values]
         new = list({w for i in partly for w, v in zip(split[i], found[i]) if v is None})
+        fresh: dict[bytes, float] = {}
         if new:
             grams, per_word = ngrams(new)
             sums = segment_sum(self.pulls[grams].astype(np.float64), per_word) / np.maximum(per_word, 1)
-            self.known.update(zip(new, sums.tolist()))
+            fresh = dict(zip(new, sums.tolist()))
+            if len(self.known) < self.max_words:
+                self.known.update(fresh)
         for i in partly:
-            found[i] = list(map(self.known.__getitem__, split[i]))
+            found[i] = [fresh[w] if v is None else v for w, v in zip(split[i], found[i])]
         logits = np.array([sum(v) / max(1, len(v)) for v in found]) + self.bias
         return (1 / (1 + np.exp(-np.clip(logits, -50, 50)))).tolist()
 
