@@ -5,12 +5,15 @@ in common with any partner, so the search merges the shorter inverted lists of i
 that occur there often enough, and looks those up in the longer lists by binary search (DivideSkip).
 
 The lists of a whole corpus fit no task, so texts first meet in groups.  The n-grams are dealt by hash into
-slightly more parts than two linked texts can differ in; so linked texts have a part that is equal.  Texts
-with an equal part, and those linked through them, form a group.  A passage that many texts share doesn't
-bring them together, since it makes no whole part equal.  This loses no link:
-
-* Parts without n-grams say nothing.  A text with so many of them that they could be all it has in common
-  with a partner also meets others by the first of its n-grams in hash order, of which linked texts share one.
+slightly more parts than two linked texts can differ in; so linked texts have a part that is equal.  Pairs
+with an equal part are then held against small parity sketches, which tell for certain that two texts
+differ too much, and what remains linked forms a group.  This loses no link:
+
+* N-grams that are frequent in a sample don't count for parts, so that a passage many texts share doesn't
+  bring them together.  Parts without other n-grams say nothing.  A text with so many of those that they could
+  be all it has in common with a partner also meets others by its first n-grams, rare ones first and then in
+  hash order: linked texts share one of them.
+* Where over ``MOST_PAIRS`` texts have an equal part, each is linked with the first of them, unchecked.
 * A large group is split into blocks, and every pair of blocks is searched.
 """
 
@@ -46,11 +49,13 @@ def band_edges(percent: int, largest: int) -> np.ndarray:
     return np.array(edges)
 
 
-def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def meeting_keys(sets: list[np.ndarray], percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which each set meets others, with the number of the set."""
     sizes = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), sizes)
+    rare = frequent[np.minimum(np.searchsorted(frequent, every), len(frequent) - 1)] != every if len(frequent) else np.ones(len(every), bool)
+    ends = np.cumsum(sizes)
     edges = band_edges(percent, max(1, int(sizes.max(initial=1))))
     band = np.searchsorted(edges, sizes, side="right") - 1
     low, high = every & np.uint64((1 << 26) - 1), (every >> np.uint64(26)) & np.uint64((1 << 26) - 1)
@@ -61,7 +66,7 @@ def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
         most = (edges[np.maximum(own, 0) + 1] - 1) * (100 - percent) // percent
         parts = np.where(joins, most + 1 + -(-most // 8), 0)
         start = np.cumsum(parts) - parts
-        used = joins[owner]
+        used = joins[owner] & rare
         place = start[owner[used]] + ((every[used] >> np.uint64(20)) % parts[owner[used]].astype(np.uint64)).astype(np.int64)
         total = int(parts.sum())
         filled = np.bincount(place, minlength=total) > 0
@@ -70,21 +75,53 @@ def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
         number = (np.arange(total) - start[of]).astype(np.uint64) + (own[of].astype(np.uint64) << np.uint64(40))
         keys.append(mixed(mixed(sums[0] + (sums[1] << np.uint64(32))) + mixed(number + np.uint64(1)))[filled])
         owners.append(of[filled])
-        empty = parts - np.bincount(of[filled], minlength=len(sets))
-        for i in np.flatnonzero(joins & (empty > 0) & (empty >= parts - sizes * (100 - percent) // percent)):
-            first = sets[i][:sizes[i] - -(-sizes[i] * percent // 100) + 1]
+        silent = parts - np.bincount(of[filled], minlength=len(sets))
+        for i in np.flatnonzero(joins & (silent > 0) & (silent >= parts - sizes * (100 - percent) // percent)):
+            seldom = rare[ends[i] - sizes[i]:ends[i]]
+            first = np.concatenate([sets[i][seldom], sets[i][~seldom]])[:sizes[i] - -(-sizes[i] * percent // 100) + 1]
             keys.append(mixed(first + np.uint64(7)))
             owners.append(np.full(len(first), i))
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
-    """Where each different key occurs first, and a link from each other id under the key to that one's id."""
-    order = np.lexsort((ids, keys))
-    new = np.append(True, keys[order][1:] != keys[order][:-1])
-    leader = order[new][np.cumsum(new) - 1]
-    links = pd.DataFrame({"a": ids[order], "b": ids[leader]})
-    return np.sort(order[new]), links[links["a"] != links["b"]].drop_duplicates()
+#: Up to so many texts under one key are paired with each other.
+MOST_PAIRS = 50
+
+
+def pairs_under_keys(keys: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+    """Pairs of ids with an equal key; ``sure`` marks those that stand for a large number of ids."""
+    order = np.argsort(keys, kind="stable")
+    keys, ids = keys[order], ids[order]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    size = np.diff(np.append(start, len(keys)))
+    leader, many = np.repeat(start, size), np.repeat(size > MOST_PAIRS, size)
+    found = [pd.DataFrame({"a": ids[many], "b": ids[leader[many]], "sure": True})]
+    keys, ids = keys[~many], ids[~many]
+    for step in range(1, MOST_PAIRS):
+        same = np.flatnonzero(keys[step:] == keys[:-step])
+        if not len(same):
+            break
+        found.append(pd.DataFrame({"a": ids[same + step], "b": ids[same], "sure": False}))
+    found = pd.concat(found)
+    return found[found["a"] != found["b"]].drop_duplicates()
+
+
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per n-gram hash, at least one for each n-gram: whether an odd number of them fall there."""
+    bits = max(64, 1 << int(len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """N-grams that two texts differ in, at least: each flips one bit of the sketches' difference."""
+    if len(a) < len(b):
+        a, b = b, a
+    x = int.from_bytes(a, "little")
+    while len(a) > len(b):  # a sketch folds to half its size
+        a = a[:len(a) // 2]
+        x = (x >> 8 * len(a)) ^ (x & (1 << 8 * len(a)) - 1)
+    return (x ^ int.from_bytes(b, "little")).bit_count()
 
 
 def t_occurrence(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
@@ -133,54 +170,72 @@ def t_occurrence(sets: list[np.ndarray], percent: int, split: int | None = None)
     return links
 
 
-def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 1_000, keys_per_task: int = 1_000_000) -> DataFrame:
+def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 1_000, keys_per_task: int = 1_000_000,
+                 sample: int = 10_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached by links.  Texts are compared whole, as
     sets of ``width``-word runs.  Equal sets count as one text until the end.  Texts without words link with
     nothing; rows without an id have no component.  Rows that share an id are one node.
     """
-    rows = docs.select("doc_id", "text")
+    spark, rows = docs.sparkSession, docs.select("doc_id", "text")
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, width) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "x": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                                "y": [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
+                                "y": [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                                "bits": list(map(parity_sketch, sets))})
 
-    sketched = stored(rows.mapInPandas(sketch, "doc_id long, n_shingles long, x long, y long"), "text-sets")
+    sketched = stored(rows.mapInPandas(sketch, "doc_id long, n_shingles long, x long, y long, bits binary"), "text-sets")
     same = ["n_shingles", "x", "y"]
     kinds = stored(sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "text-kinds")
-    tasks = 1 + (kinds.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) * 2 // percent // keys_per_task
+    size = kinds.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    tasks = 1 + size[1] * (100 - percent) * 2 // percent // keys_per_task
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"shingle": np.concatenate([shingle_set(t, width) for t in batch["text"]]).view(np.int64)})
+
+    part = int(min(1.0, sample / max(1, size[0])) * 1_000_000)
+    some = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part).mapInPandas(shingles, "shingle long")
+    often = some.groupBy("shingle").count().where(F.col("count") >= 5).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    frequent = spark.sparkContext.broadcast(np.sort(often.view(np.uint64)))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[batch["doc_id"].notna()]
             for at in range(0, len(batch), 2_000):
                 part = batch.iloc[at:at + 2_000]
-                keys, owner = meeting_keys([shingle_set(t, width) for t in part["text"]], percent)
-                ids = part["doc_id"].to_numpy(np.int64)[owner]
-                first, links = first_of_each(keys, ids)
-                keys, ids = keys[first], ids[first]
+                sets = {}  # equal texts meet as one
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    own = shingle_set(text, width)
+                    sets.setdefault(own.tobytes(), (int(doc_id), own))
+                keys, owner = meeting_keys([own for _, own in sets.values()], percent, frequent.value)
+                ids = np.array([doc_id for doc_id, _ in sets.values()], np.int64)[owner]
                 task = (keys % np.uint64(tasks)).astype(np.int64)
                 order = np.argsort(task, kind="stable")
                 cuts = np.flatnonzero(np.diff(task[order])) + 1
-                out = [(int(task[o[0]]), keys[o].tobytes(), ids[o].tobytes()) for o in np.split(order, cuts) if len(o)]
-                # Links already found travel as keys of their own: the pair's first id, under which both meet.
-                pairs = mixed(links["b"].to_numpy(np.int64).view(np.uint64) ^ np.uint64(0x9E3779B97F4A7C15))
-                for mine in {int(t) for t in pairs % np.uint64(tasks)}:
-                    o = pairs % np.uint64(tasks) == mine
-                    both = np.concatenate([links["a"].to_numpy(np.int64)[o], links["b"].to_numpy(np.int64)[o]])
-                    out.append((mine, np.tile(pairs[o], 2).tobytes(), both.tobytes()))
-                yield pd.DataFrame(out, columns=["task", "keys", "ids"])
+                yield pd.DataFrame([(int(task[o[0]]), keys[o].tobytes(), ids[o].tobytes()) for o in np.split(order, cuts) if len(o)],
+                                   columns=["task", "keys", "ids"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(group["keys"]), np.uint64)
-        return first_of_each(keys, np.frombuffer(b"".join(group["ids"]), np.int64))[1]
+        return pairs_under_keys(np.frombuffer(b"".join(group["keys"]), np.uint64), np.frombuffer(b"".join(group["ids"]), np.int64))
 
-    met = rows.mapInPandas(meet, "task long, keys binary, ids binary").groupBy("task").applyInPandas(match, "a long, b long")
-    groups = connected_components(met)
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = (batch["n"] + batch["m"]) * (100 - percent) / (100 + percent) + 1e-6
+            apart = np.array([0 if sure else least_difference(x, y) for sure, x, y in zip(batch["sure"], batch["p"], batch["q"])])
+            yield batch.loc[apart <= most, ["a", "b"]]
+
+    met = rows.mapInPandas(meet, "task long, keys binary, ids binary").groupBy("task").applyInPandas(match, "a long, b long, sure boolean")
+    known = stored(sketched.where("doc_id is not null and n_shingles > 0").join(kinds, same).select("doc_id", "id", "n_shingles", "bits"), "text-known")
+    pairs = met.groupBy("a", "b").agg(F.max("sure").alias("sure")).join(
+        known.select(F.col("doc_id").alias("a"), F.col("id").alias("c"), F.col("n_shingles").alias("n"), F.col("bits").alias("p")), "a").join(
+        known.select(F.col("doc_id").alias("b"), F.col("id").alias("d"), F.col("n_shingles").alias("m"), F.col("bits").alias("q")), "b")
+    pairs = pairs.where("c != d").select(F.col("c").alias("a"), F.col("d").alias("b"), "sure", "n", "m", "p", "q")
+    groups = connected_components(pairs.mapInPandas(close, "a long, b long"))
 
     # Only one text of each kind is searched; groups of one kind are done.
     members = kinds.where("id is not null").join(groups, F.col("id") == F.col("node")).select("id", *same, "component")
@@ -212,9 +267,8 @@ def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int
         return pd.DataFrame({"a": [ids[q] for q, _ in links], "b": [ids[o] for _, o in links]})
 
     links = placed.groupBy("bundle", "i", "j").applyInPandas(search, "a long, b long")
-    shared = sketched.where("doc_id is not null and n_shingles > 0").join(kinds, same)
     # An id with several texts belongs to the kinds of all of them.
-    several = shared.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("a", "b")
+    several = known.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("a", "b")
     parts = stored(connected_components(links.unionByName(several)), "text-components")
     kinds = stored(kinds.join(parts, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("component", "id").alias("component_id")), "text-kinds")
     return sketched.join(kinds, same, "left").select(
