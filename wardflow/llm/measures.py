@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from wardflow.llm.common import WordHashes, window_hashes
+from wardflow.llm.common import HASHES, window_hashes
 
 BLANKS = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -12,8 +12,6 @@ CAPITALS = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
 STOPS = b".,;:!?"
 
-_HASHES = WordHashes()
-
 
 def count_of(data: bytes, chars: bytes) -> int:
     return len(data) - len(data.translate(None, chars))
@@ -29,7 +27,7 @@ def repeated_lines(data: bytes) -> int:
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words that lie in a run of ``width`` words found twice or more in the text, the first one included."""
-    windows = window_hashes(_HASHES.of(words), width)
+    windows = window_hashes(HASHES.of(words), width)
     ordered = np.sort(windows)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(twice):

@@ -26,11 +26,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import WordHashes, mixed, stored, window_hashes
+from wardflow.llm.common import HASHES, mixed, stored, window_hashes
 from wardflow.llm.components import connected_components
 
-_HASHES = WordHashes()
-
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted hashes of the different runs of ``width`` words, A-Z in lower case; a text with fewer words
@@ -38,7 +36,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    return np.unique(window_hashes(_HASHES.of(words), min(width, len(words))) + np.uint64(min(width, len(words))))
+    return np.unique(window_hashes(HASHES.of(words), min(width, len(words))) + np.uint64(min(width, len(words))))
 
 
 def band_edges(percent: int, largest: int) -> np.ndarray:

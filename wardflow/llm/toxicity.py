@@ -127,7 +127,7 @@ class WordPulls:
     Remembers about the first ``max_words`` words, which are mostly the frequent ones.
     """
 
-    def __init__(self, pulls: np.ndarray, bias: float, max_words: int = 500_000) -> None:
+    def __init__(self, pulls: np.ndarray, bias: float, max_words: int = 200_000) -> None:
         self.pulls, self.bias, self.max_words = pulls, bias, max_words
         self.known: dict[bytes, float] = {}
 
@@ -172,7 +172,7 @@ def _scored(docs: DataFrame, labels: DataFrame, per_class: int, columns: list[st
     return read.mapInPandas(step, docs.select(*columns).schema.add("_toxicity", "double"))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_class: int = 2_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_class: int = 1_500) -> DataFrame:
     """Score every whole text between 0 and 1; ``threshold`` and more means toxic.
 
     Learns from at most ``per_class`` labelled documents of each class, none of them held out.  Without
@@ -184,6 +184,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
         (F.col("_toxicity") >= threshold).cast("int").alias("predicted"))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_class: int = 2_000) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, per_class: int = 1_500) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score under ``threshold``."""
     return _scored(docs, labels, per_class, docs.columns).where(F.col("_toxicity") < threshold).drop("_toxicity")
