@@ -24,6 +24,7 @@ from itertools import chain
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from wardflow.llm.common import frames, tokenizer_file
 
@@ -219,7 +220,7 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None, text: str = "te
         return batch.assign(**{ids: [_encoder(path).encode(t) for t in batch[text]]})
 
     return kept.mapInPandas(lambda batches: frames(batches, step),
-                            kept.schema.add(ids, "array<int>"))
+                            kept.schema.add(ids, T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(rows: DataFrame, ranks_file: str | None = None, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
