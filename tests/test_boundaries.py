@@ -226,3 +226,28 @@ def test_pending_and_status_positions(spark):
     st = {r.stream_name: r for r in changes.stream_status({"x": log, "y": log}, {"x": (3, "2024-06-01 00:00:00")}, AS_OF).collect()}
     assert st["x_stream"].has_data is False and st["x_stream"].stale is True and st["y_stream"].has_data is True
     assert st["y_stream"].stale is None and st["x_stream"].stale_after == TS(2024, 6, 15)
+
+
+def test_mean_of_just_the_threshold_is_not_above_it(spark):
+    import datetime as dt
+    import itertools
+
+    from wardflow.operators import clinical
+
+    day = dt.datetime(2024, 5, 1)
+    patients = spark.createDataFrame([("P", "A", "B", day.date(), "Other")], "patient_id string, first_name string, last_name string, date_of_birth date, gender string")
+    encounters = spark.createDataFrame([("E", "P", day, "E11.9")], "encounter_id string, patient_id string, encounter_date timestamp_ntz, diagnosis_code string")
+    for values in list(itertools.permutations(["5.0", "5.8", "8.4", "8.8"]))[::6]:
+        labs = spark.createDataFrame([(str(i), "E", "HBA1C", v) for i, v in enumerate(values)],
+                                     "lab_result_id string, encounter_id string, test_code string, result_value string").coalesce(1)
+        assert clinical.diabetes_cohort(patients, encounters, labs, "2024-06-30 23:30:00").count() == 0
+
+
+def test_redaction_with_private_use_characters(spark):
+    from pyspark.sql import functions as F
+
+    from wardflow.functions.phi import redact
+
+    # The number is made up for the test.
+    row = spark.createDataFrame([(" id 123-45-6789 ",)], ["t"]).select(redact(F.col("t"))).first()
+    assert row[0] == " id [REDACTED] "

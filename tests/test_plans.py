@@ -53,7 +53,8 @@ def test_filters_reach_the_scan(spark, sf001):
 
 def test_readmission_join_uses_window_bucket(spark, sf001):
     text = _plan(clinical.readmissions(spark, sf001))
-    assert "_b" in text and "SortMergeJoin" in text or "BroadcastHashJoin" in text
+    assert re.search(r"Left keys \[2\]: \[patient_id#\d+, _b#", text)
+    assert text.count("GreaterThanOrEqual(encounter_date,") == 1, "returns are read without a lower bound"
 
 
 def test_one_patient_dashboard_prunes_scans(spark, sf001):

@@ -108,3 +108,23 @@ def test_typed_read_refuses_mismatched_files(spark, scratch):
     ok = f"{scratch}/ok"
     spark.createDataFrame([], schemas.RAW_ENCOUNTERS).withColumn("extra", F.lit(1)).write.parquet(ok)
     assert read_table(spark, ok, schemas.RAW_ENCOUNTERS).columns == schemas.RAW_ENCOUNTERS.fieldNames()
+
+
+def test_csv_keeps_padded_and_blank_text(spark, scratch):
+    from wardflow.sources.sinks import export_csv
+
+    rows = spark.createDataFrame([(1, "  padded "), (2, " "), (3, ""), (4, None)], "id int, t string")
+    assert sorted(map(tuple, export_csv(rows, f"{scratch}/padded").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_failed_move_leaves_the_earlier_table(spark, scratch, monkeypatch):
+    import pytest
+
+    from wardflow.sources import sinks
+
+    path, real = f"{scratch}/kept", sinks.rename_path
+    sinks.replace_table(spark.range(3), path)
+    monkeypatch.setattr(sinks, "rename_path", lambda s, a, b: False if ".incoming-" in a else real(s, a, b))
+    with pytest.raises(OSError):
+        sinks.replace_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3

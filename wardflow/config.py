@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -72,8 +73,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def tables_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the tables that jobs over ``data_dir`` maintain (baselines, logs, facts)."""
-    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in data_dir.rstrip("/").split("/")[-1])
-    return f"{shared_root(spark)}/wardflow/tables/{name or 'default'}"
+    folder = data_dir.rstrip("/")
+    name = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in folder.split("/")[-1])
+    return f"{shared_root(spark)}/wardflow/tables/{name or 'default'}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
 def local_path(path: str) -> str:

@@ -110,8 +110,11 @@ def diabetes_cohort(patients: DataFrame, encounters: DataFrame, labs: DataFrame,
              .filter(F.col("v").isNotNull())
              .dropDuplicates(["lab_result_id"]))
     means = (hba1c.join(qual.select("encounter_id", "patient_id"), "encounter_id")
-             .groupBy("patient_id").agg(F.avg("v").alias("avg_hba1c")))
-    out = (per_patient.join(means, "patient_id").filter(F.col("avg_hba1c") > F.lit(threshold))
+             .groupBy("patient_id").agg(F.sum(F.col("v").try_cast("decimal(28,8)")).alias("_sum"), F.count("v").alias("_n"))
+             # Exact sums, so that a mean of just the threshold is not above it in any row order.
+             .filter(F.col("_sum") > F.lit(threshold).cast("decimal(10,4)") * F.col("_n"))
+             .select("patient_id", (F.col("_sum").cast("double") / F.col("_n")).alias("avg_hba1c")))
+    out = (per_patient.join(means, "patient_id")
            .join(patients.select("patient_id", "first_name", "last_name", "date_of_birth", "gender"), "patient_id"))
     return out.select(
         "patient_id",
@@ -238,7 +241,8 @@ def readmissions(encounters: DataFrame, patients: DataFrame, as_of: str, days: i
                      F.unix_date(F.to_date("discharge_date")).alias("_d")))
     index = index.withColumn("_b", F.explode(F.array_distinct(F.array(
         F.floor(F.col("_d") / width), F.floor((F.col("_d") + days) / width)))))
-    ret = encounters.select(
+    # A return is later than its discharge, so it lies within the same months.
+    ret = encounters.filter(F.col("encounter_date") >= dates.midnight_minus(as_of, months=months)).select(
         "patient_id",
         F.col("encounter_id").alias("readmit_encounter_id"),
         F.col("encounter_date").alias("readmit_date"),

@@ -9,18 +9,6 @@ TODAY = "DATE '2024-06-30'"
 NAME = "p.first_name || ' ' || p.last_name"
 AGE = "CAST(2024 - year(p.date_of_birth) AS INTEGER)"
 
-PATIENT_DASHBOARD_SQL = f"""
-SELECT p.patient_id, {NAME} AS patient_name, p.date_of_birth, {AGE} AS age, p.gender,
-  CAST(count(DISTINCT e.encounter_id) AS BIGINT) AS total_encounters,
-  CAST(count(DISTINCT l.lab_result_id) AS BIGINT) AS total_lab_tests,
-  max(e.encounter_date) AS last_visit_date,
-  CAST({TODAY} - CAST(max(e.encounter_date) AS DATE) AS INTEGER) AS days_since_last_visit
-FROM curated_patients p
-  LEFT JOIN curated_encounters e ON e.patient_id = p.patient_id
-  LEFT JOIN curated_lab_results l ON l.patient_id = p.patient_id
-GROUP BY p.patient_id, p.first_name, p.last_name, p.date_of_birth, p.gender
-"""
-
 RECENT_ENCOUNTERS_SQL = """
 SELECT patient_id, encounter_id, encounter_type, encounter_date, chief_complaint, diagnosis_code,
   diagnosis_description, status
@@ -39,22 +27,6 @@ FROM (SELECT l.*, row_number() OVER (PARTITION BY l.patient_id ORDER BY l.test_d
 WHERE rn <= 20
 """
 
-DIABETES_COHORT_SQL = f"""
-SELECT p.patient_id, {NAME} AS patient_name, {AGE} AS age, p.gender,
-  CAST(count(DISTINCT e.encounter_id) AS BIGINT) AS encounter_count,
-  CAST(avg(CASE WHEN l.test_code = 'HBA1C' AND regexp_full_match(l.result_value, '-?[0-9]+(\\.[0-9]+)?')
-           THEN CAST(l.result_value AS DOUBLE) END) AS DOUBLE) AS avg_hba1c,
-  max(e.encounter_date) AS last_visit
-FROM curated_patients p
-  JOIN curated_encounters e ON e.patient_id = p.patient_id
-  LEFT JOIN (SELECT DISTINCT * FROM curated_lab_results) l ON l.encounter_id = e.encounter_id
-WHERE e.diagnosis_code LIKE 'E11%' AND e.encounter_date >= {TODAY} - INTERVAL 2 YEAR
-GROUP BY p.patient_id, p.first_name, p.last_name, p.date_of_birth, p.gender
-HAVING avg_hba1c > 7.0
-ORDER BY avg_hba1c DESC, p.patient_id
-LIMIT 100
-"""
-
 CRITICAL_LAB_ALERTS_SQL = f"""
 SELECT p.patient_id, {NAME} AS patient_name, p.phone, l.lab_result_id, l.test_name, l.result_value, l.result_unit,
   l.reference_range, l.test_date, CAST(date_diff('hour', l.test_date, {AS_OF}) AS BIGINT) AS hours_ago,
@@ -87,19 +59,6 @@ ORDER BY unique_patients_seen DESC, provider_id
 LIMIT 50
 """
 
-DISEASE_PREVALENCE_SQL = """
-WITH p AS (SELECT patient_id, gender, 2024 - year(date_of_birth) AS age FROM curated_patients WHERE deleted_at IS NULL),
-b AS (SELECT *, CASE WHEN age < 18 THEN '0-17' WHEN age < 45 THEN '18-44' WHEN age < 65 THEN '45-64' ELSE '65+' END AS age_group FROM p)
-SELECT b.age_group, b.gender, CAST(count(DISTINCT b.patient_id) AS BIGINT) AS total_patients,
-  CAST(count(DISTINCT CASE WHEN e.diagnosis_code LIKE 'E11%' THEN b.patient_id END) AS BIGINT) AS diabetes_count,
-  CAST(count(DISTINCT CASE WHEN e.diagnosis_code LIKE 'I10%' THEN b.patient_id END) AS BIGINT) AS hypertension_count,
-  CAST(count(DISTINCT CASE WHEN e.diagnosis_code LIKE 'J44%' THEN b.patient_id END) AS BIGINT) AS copd_count,
-  CAST(count(DISTINCT CASE WHEN e.diagnosis_code LIKE 'E11%' THEN b.patient_id END) * 100.0
-       / count(DISTINCT b.patient_id) AS DOUBLE) AS diabetes_prevalence_pct
-FROM b LEFT JOIN curated_encounters e ON e.patient_id = b.patient_id
-GROUP BY b.age_group, b.gender
-"""
-
 READMISSIONS_SQL = f"""
 SELECT p.patient_id, {NAME} AS patient_name, {AGE} AS age, i.encounter_id AS initial_encounter_id,
   i.discharge_date AS initial_discharge, r.encounter_id AS readmit_encounter_id, r.encounter_date AS readmit_date,

@@ -1,8 +1,7 @@
 """DuckDB statements stating what the fact tables and patient reports return.
 
-Patient reports are written in the literal shape of the original reports:
-join the children, then count distinct keys and sum charges per distinct
-encounter, so they check the pre-aggregated plans instead of repeating them.
+They join first and count distinct keys afterwards, so they check the
+pre-aggregated plans instead of repeating them.
 """
 
 from wardflow.operators.changes_sql import current_state_of
@@ -55,27 +54,6 @@ VITAL_SIGNS_FACT_SQL = (
     f"{AS_OF} AS created_at FROM {current_state_of('raw_vital_signs')}"
 )
 
-PATIENT_SUMMARY_SQL = f"""
-WITH p AS (SELECT * FROM {current_state_of('raw_patients')}),
-e AS (SELECT * FROM {current_state_of('raw_encounters')}),
-rx AS (SELECT * FROM {current_state_of('raw_prescriptions')}),
-l AS (SELECT * FROM {current_state_of('raw_lab_results')}),
-charges AS (SELECT patient_id, sum(total_charges) AS c FROM (SELECT DISTINCT patient_id, encounter_id, total_charges FROM e) GROUP BY 1)
-SELECT p.patient_id, upper(trim(p.first_name)) AS first_name, upper(trim(p.last_name)) AS last_name, p.date_of_birth,
-  CAST({YEAR} - year(p.date_of_birth) AS INTEGER) AS age, upper(p.gender) AS gender, upper(p.state) AS state,
-  CAST(count(DISTINCT e.encounter_id) AS BIGINT) AS total_encounters,
-  CAST(count(DISTINCT rx.prescription_id) AS BIGINT) AS total_prescriptions,
-  CAST(count(DISTINCT l.lab_result_id) AS BIGINT) AS total_lab_results,
-  max(e.encounter_date) AS last_encounter_date,
-  CAST(any_value(charges.c) AS DECIMAL(28,2)) AS lifetime_charges,
-  {AS_OF} AS summary_updated_at
-FROM p LEFT JOIN e ON e.patient_id = p.patient_id
-  LEFT JOIN rx ON rx.patient_id = p.patient_id
-  LEFT JOIN l ON l.patient_id = p.patient_id
-  LEFT JOIN charges ON charges.patient_id = p.patient_id
-GROUP BY p.patient_id, p.first_name, p.last_name, p.date_of_birth, p.gender, p.state
-"""
-
 PATIENT_360_SQL = f"""
 WITH p AS ({PATIENTS_FACT_SQL}),
 e AS (SELECT * FROM {current_state_of('raw_encounters')}),

@@ -71,11 +71,10 @@ def cdc_to_fact_tables(spark: SparkSession, data_dir: str, as_of: str | None = N
     """Typed read of the five logs, current state per key, five facts replaced, one audit row."""
     as_of = resolve_as_of(spark, as_of)
     root = root or facts_root(spark, data_dir)
-    logs = load_logs(spark, data_dir)
     try:
-        written = rebuild_facts(spark, logs, as_of, root)
+        written = rebuild_facts(spark, load_logs(spark, data_dir), as_of, root)
     except Exception as exc:
-        append_audit(spark, access_log_path(spark, data_dir), [("FACT_REBUILD", f"failed: {exc}"[:500])],
+        append_audit(spark, access_log_path(spark, data_dir), [("FACT_REBUILD", f"failed: {exc}")],
                      user, role, as_of, "FAIL")
         raise
     append_audit(spark, access_log_path(spark, data_dir),
@@ -129,7 +128,7 @@ def scheduled_refresh_run(spark: SparkSession, data_dir: str, as_of: str | None
         events.append(("WAREHOUSE_COSTS", f"{costs.count()} warehouse-days reported"))
     except Exception as exc:
         status, failure = "FAIL", exc
-        events.append(("RUN_FAILED", str(exc)[:500]))
+        events.append(("RUN_FAILED", str(exc)))
     append_audit(spark, access_log_path(spark, data_dir), [("SCHEDULED_RUN", "; ".join(f"{e}: {d}" for e, d in events))],
                  user, role, as_of, status)
     if failure is not None:

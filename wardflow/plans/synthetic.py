@@ -1,8 +1,7 @@
 """Synthetic data jobs, sized from the curated tables of a data folder.
 
-Generated sizes follow the curated patient count (at least
-:data:`MIN_PATIENTS`, so shares can be checked), so the work grows with the
-data.
+Generated sizes are the curated patient count plus :data:`EXTRA_PATIENTS`, so
+the work grows with the data and shares can be checked at any size.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from wardflow.config import new_work_dir, resolve_as_of
 from wardflow.operators import synthetic as gen
 from wardflow.sources.tables import load
 
-MIN_PATIENTS = 10_000
+EXTRA_PATIENTS = 10_000
 DEFAULT_SEED = 42
 
 
@@ -22,7 +21,7 @@ def _count(spark, data_dir, name) -> int:
 
 
 def patient_count(spark: SparkSession, data_dir: str, n: int | None = None) -> int:
-    return n if n is not None else max(MIN_PATIENTS, _count(spark, data_dir, "curated_patients"))
+    return n if n is not None else EXTRA_PATIENTS + _count(spark, data_dir, "curated_patients")
 
 
 def generate_patients(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = DEFAULT_SEED,

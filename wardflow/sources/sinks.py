@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
@@ -46,10 +48,12 @@ def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] | None = N
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     incoming = f"{path}.incoming-{stamp}"
     df.write.mode("errorifexists").parquet(incoming)
-    if path_exists(spark, path):
-        if not rename_path(spark, path, f"{path}.previous-{stamp}"):
-            raise OSError(f"could not move the earlier content of {path} aside")
+    earlier = f"{path}.previous-{stamp}" if path_exists(spark, path) else None
+    if earlier and not rename_path(spark, path, earlier):
+        raise OSError(f"could not move the earlier content of {path} aside")
     if not rename_path(spark, incoming, path):
+        if earlier:
+            rename_path(spark, earlier, path)
         raise OSError(f"could not move the new content into {path}")
     return spark.read.parquet(path)
 

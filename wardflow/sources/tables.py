@@ -41,22 +41,18 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str = "tabl
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-_CHECKED: dict[tuple, bool] = {}
+_CHECKED: set[tuple] = set()
 
 
-def _listing(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the data files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Size and number of the files under ``path`` and when the folder last changed.
+
+    Three calls whatever the number of files: the file system adds them up.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().toString()
-        if not any(part.startswith(("_", ".")) for part in name.split("/")[-1:]):
-            out.append((name, st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -64,14 +60,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
     The stored schema is merged over all files (footers only), so a file that
     stores a column with another type fails the check as well.  A passed
-    check is remembered for the same file listing, so repeated scans of
+    check is remembered for the same state of the folder, so repeated scans of
     unchanged files skip the footer job.
     """
-    key = (path, schema.json(), _listing(spark, path))
+    key = (path, schema.json(), *_state(spark, path))
     if key not in _CHECKED:
         stored = spark.read.option("mergeSchema", "true").parquet(path).schema
         check_schema(stored, schema, path)
-        _CHECKED[key] = True
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
