@@ -168,8 +168,8 @@ def t_occurrence(sets: list[np.ndarray], percent: int, split: int | None = None)
     return links
 
 
-def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 1_000, keys_per_task: int = 1_000_000,
-                 sample: int = 10_000) -> DataFrame:
+def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 5_000, keys_per_task: int = 1_000_000,
+                 sample: int = 20_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached by links.  Texts are compared whole, as
@@ -198,7 +198,7 @@ def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int
 
     part = int(min(1.0, sample / max(1, size[0])) * 1_000_000)
     some = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part).mapInPandas(shingles, "shingle long")
-    often = some.groupBy("shingle").count().where(F.col("count") >= 5).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    often = some.groupBy("shingle").count().where(F.col("count") >= 3).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
     frequent = spark.sparkContext.broadcast(np.sort(often.view(np.uint64)))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
