@@ -220,7 +220,7 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None, text: str = "te
         return batch.assign(**{ids: [_encoder(path).encode(t) for t in batch[text]]})
 
     return kept.mapInPandas(lambda batches: frames(batches, step),
-                            kept.schema.add(ids, T.ArrayType(T.IntegerType())))
+                            kept.select("*").schema.add(ids, T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(rows: DataFrame, ranks_file: str | None = None, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -231,7 +231,7 @@ def decode_ids(rows: DataFrame, ranks_file: str | None = None, ids: str = "token
     def step(batch: pd.DataFrame) -> pd.DataFrame:
         return batch.assign(**{text: ["".join(_encoder(path).decode([] if x is None else list(x))) for x in batch[ids]]})
 
-    return kept.mapInPandas(lambda batches: frames(batches, step), kept.schema.add(text, "string"))
+    return kept.mapInPandas(lambda batches: frames(batches, step), kept.select("*").schema.add(text, "string"))
 
 
 def round_trip_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = 200
     """
     rows = stored(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, rows.count() // group_pieces)
-    schema = rows.schema.add("sequence_id", "long").add("offset", "long")
+    schema = rows.select("*").schema.add("sequence_id", "long").add("offset", "long")
 
     def step(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_two_fit(group["length"].to_numpy(np.int64), capacity)
