@@ -45,22 +45,24 @@ def test_dashboard_cache_refreshes_on_new_encounters(spark, sf001, scratch):
     half_a, half_b = enc.randomSplit([0.5, 0.5], seed=4)
     half_a.write.parquet(src)
     patients = load(spark, sf001, "curated_patients")
+    known = patients.filter(F.xxhash64("patient_id") % 2 == 0)  # the others are added while the cache runs
     target = f"{scratch}/cache"
 
-    def tables():
-        return patients, spark.read.schema(schemas.CURATED_ENCOUNTERS).parquet(src)
+    def encounters():
+        return spark.read.schema(schemas.CURATED_ENCOUNTERS).parquet(src)
 
-    q = jobs.start_dashboard_cache(spark, src, tables, target, f"{scratch}/cp", trigger={"processingTime": "1 second"})
+    q = jobs.start_dashboard_cache(spark, src, encounters, target, f"{scratch}/cp", trigger={"processingTime": "1 second"})
     try:
         q.processAllAvailable()
-        first = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(spark, target).collect()}
+        first = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(known, target).collect()}
         half_b.write.mode("append").parquet(src)
         q.processAllAvailable()
-        second = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(spark, target).collect()}
+        second = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(patients, target).collect()}
     finally:
         q.stop()
-    want = {r.patient_id: r.encounter_count for r in jobs.dashboard_counts(patients, enc).collect()}
-    assert second == want and sum(first.values()) < sum(second.values())
+    counts = {r.patient_id: r.n for r in enc.groupBy("patient_id").agg(F.count_distinct("encounter_id").alias("n")).collect()}
+    assert second == {r.patient_id: counts.get(r.patient_id, 0) for r in patients.collect()}
+    assert len(first) < len(second) and 0 < sum(first.values()) < sum(second.values())
     assert spark.read.parquet(f"{target}/dashboard_cache_changes").count() > 0
 
 

@@ -99,6 +99,8 @@ def test_critical_alerts_once_across_restarts(spark, sf001, scratch):
     jobs.stream_critical_alerts(spark, src, patients, root)
     _split(labs.filter(F.col("abnormal_flag") == "CRITICAL").limit(20), src, 1, start=3)
     got = jobs.stream_critical_alerts(spark, src, patients, root)
+    some = patients.filter(F.xxhash64("patient_id") % 2 == 0)  # read before the other patients were added
+    assert 0 < jobs.read_critical_alerts(spark, some, root).count() < got.count()
     want = clinical.critical_lab_alerts(labs, patients, "2000-01-01 00:00:00")
     assert got.count() == want.count() == got.select("lab_result_id").distinct().count()
 
@@ -131,7 +133,7 @@ def test_backfill_then_follow_matches_full_rebuild(spark, sf001, scratch):
     counts = {r.table_name: r.row_count for r in jobs.backfill_then_follow(spark, src, root, "2024-06-30 23:30:00").collect()}
     for fact, (log, build) in facts.FACT_BUILDERS.items():
         assert counts[fact] == build(load(spark, sf001, log), "2024-06-30 23:30:00").count()
-    got = spark.read.parquet(f"{root}/facts/encounters_fact")
+    got = jobs.read_fact(spark, root, "encounters_fact", "2024-06-30 23:30:00")
     want = facts.encounters_fact(load(spark, sf001, "raw_encounters"), "2024-06-30 23:30:00")
     assert got.exceptAll(want).count() == 0
 
@@ -143,7 +145,7 @@ def test_compacted_state_reads_the_same(spark, sf001, scratch):
     q = jobs.start_current_state(spark, "raw_lab_results", src, root, max_files_per_trigger=1, compact_every=2)
     sio.run_to_end(q)
     sink = f"{root}/state_raw_lab_results"
-    assert sio._bases(spark, sink) == [2]
+    assert list(sio._bases(spark, sink)) == [2]
     got = jobs.read_current_state(spark, root, "raw_lab_results")
     want = changes.current_state(raw, "lab_result_id")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -182,3 +184,46 @@ def test_staging_with_bounded_copy_delay(spark, sf001, scratch):
         sio.run_to_end(q)
     got = jobs.read_staging(spark, root, "raw_vital_signs")
     assert got.count() == staging.stage_vital_signs(raw, "2024-06-30 23:30:00").count()
+
+
+def test_state_survives_a_crash_while_compacting(spark, sf001, scratch):
+    raw = load(spark, sf001, "raw_lab_results")
+    src = _split(raw, f"{scratch}/src", 3)
+    root = f"{scratch}/state"
+    jobs.stream_current_state(spark, "raw_lab_results", src, root, max_files_per_trigger=1)
+    sink, key = f"{root}/state_raw_lab_results", schemas.LOG_KEYS["raw_lab_results"]
+    # What a crash leaves: folders with some rows, but without the mark of a finished write.
+    for folder in (f"{sink}_base/upto=2-crashed", f"{sink}/batch_id=3"):
+        raw.limit(5).withColumn("_cdc_sequence", F.lit(10**12)).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    want = changes.current_state(raw, key)
+    for _ in range(2):
+        got = jobs.read_current_state(spark, root, "raw_lab_results")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert sio.compact_upserts(spark, sink, schemas.TABLES["raw_lab_results"], key) == 2
+    _split(_late_changes(raw), src, 1, start=5)
+    got = jobs.stream_current_state(spark, "raw_lab_results", src, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_summary_follows_a_lab_that_moves_to_another_patient(spark, sf001, scratch):
+    from wardflow.operators import facts
+
+    as_of, root = "2024-06-30 23:30:00", f"{scratch}/summary"
+    raw = {log: load(spark, sf001, log) for log in jobs.SUMMARY_LOGS}
+    paths = {log: _split(rows, f"{scratch}/{log}", 1) for log, rows in raw.items()}
+    jobs.patient_summary_refresh(spark, paths, root, as_of)
+    lab = changes.current_state(raw["raw_lab_results"], "lab_result_id").orderBy("lab_result_id").limit(1)
+    old = lab.first().patient_id
+    new = changes.current_state(raw["raw_patients"], "patient_id").where(F.col("patient_id") != old).agg(F.min("patient_id")).first()[0]
+    moved = lab.withColumn("patient_id", F.lit(new)).withColumn("_cdc_sequence", F.lit(10**12).cast("long")).withColumn(
+        "_cdc_operation", F.lit("UPDATE"))
+    moved.write.mode("append").parquet(paths["raw_lab_results"])
+    jobs.stream_current_state(spark, "raw_lab_results", paths["raw_lab_results"], root)
+    touched = jobs.touched_patients(spark, root, "raw_lab_results", 1)
+    assert {r.patient_id for r in touched.collect()} == {old, new}
+    jobs.refresh_touched_patients(spark, root, as_of, touched)
+    got = jobs.read_patient_summary(spark, root).drop("summary_updated_at")
+    raw["raw_lab_results"] = raw["raw_lab_results"].unionByName(moved)
+    want = facts.patient_summary(*raw.values(), as_of).drop("summary_updated_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -87,12 +88,25 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batch folders of a sink, with their ``batch_id``; empty when none."""
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the completely written folders below ``root``; a write cut short leaves no ``_SUCCESS``."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [mark.getPath().getParent().getName() for mark in fs.globStatus(marks) or []]
+
+
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in finished_folders(spark, root))
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """Committed batches of a sink later than batch ``after``, with their ``batch_id``; empty when none."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    if not path_exists(spark, root):
+    ids = [i for i in _batch_ids(spark, root) if i > after]
+    if not ids:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    return spark.read.schema(full).option("basePath", root).parquet(*[f"{root}/{BATCH_COL}={i}" for i in ids])
 
 
 def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -102,87 +116,57 @@ def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows of the newest batch of a complete-mode sink."""
-    rows = read_batches(spark, root, schema)
-    top = rows.agg(F.max(BATCH_COL)).scalar()
-    return rows.filter(F.col(BATCH_COL) == top).drop(BATCH_COL)
+    newest = max(_batch_ids(spark, root), default=0)
+    return read_batches(spark, root, schema, after=newest - 1).drop(BATCH_COL)
 
 
 BASE_DIR = "_base"
 
 
-def _bases(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids up to which compacted bases of an upsert sink exist."""
-    base_root = f"{root}{BASE_DIR}"
-    if not path_exists(spark, base_root):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(base_root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return sorted(done)
+def _bases(spark: SparkSession, root: str) -> dict[int, str]:
+    """Finished bases of an upsert sink: the batch each one reaches up to, and its folder name."""
+    names = finished_folders(spark, f"{root}{BASE_DIR}")
+    return {int(name.partition("=")[2].partition("-")[0]): name for name in names}
 
 
-def _latest(rows: DataFrame, schema: T.StructType, key: str, order: str) -> DataFrame:
-    """Per key the row with the greatest ``order``: a rank-1 window, limited inside each task."""
-    from pyspark.sql import Window
+def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Stored changes of an upsert sink, unresolved: the newest base and all batches after it."""
+    bases = _bases(spark, root)
+    if not bases:
+        return read_appended(spark, root, schema)
+    upto = max(bases)
+    base = spark.read.schema(schema).parquet(f"{root}{BASE_DIR}/{bases[upto]}")
+    return base.unionByName(read_batches(spark, root, schema, after=upto).drop(BATCH_COL))
 
+
+def latest_versions(rows: DataFrame, key: str, order: str = "_cdc_sequence") -> DataFrame:
+    """Per key the row with the greatest ``order``: a rank-1 window, limited inside each task."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    ranked = rows.select(*schema.fieldNames()).withColumn("_rank", F.row_number().over(w))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str = "_cdc_sequence",
-                 deleted: Callable[[DataFrame], object] | None = None,
+def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str,
                  prefilter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Current rows of an upsert sink: per key the row with the greatest ``order``.
+    """Current rows of an upsert sink: the latest change per key, without keys whose latest is a delete.
 
-    Reads the newest compacted base plus the batches written after it;
-    ``prefilter`` narrows the rows before the choice (for example to some
-    patients, when versions of a key never change that column).  Rows
-    marked deleted by ``deleted`` (default: ``_cdc_operation`` = DELETE) are
-    dropped after the choice, so a delete marker still hides its key.
+    ``prefilter`` narrows the stored changes first; it must keep or drop all
+    versions of a key together.
     """
-    bases = _bases(spark, root)
-    rows = read_batches(spark, root, schema)
-    if bases:
-        upto = bases[-1]
-        base = spark.read.schema(schema).parquet(f"{root}{BASE_DIR}/upto={upto}")
-        rows = base.unionByName(rows.filter(F.col(BATCH_COL) > upto).drop(BATCH_COL))
-    else:
-        rows = rows.drop(BATCH_COL)
-    if prefilter is not None:
-        rows = prefilter(rows)
-    latest = _latest(rows, schema, key, order)
-    cond = deleted(latest) if deleted else (F.col("_cdc_operation") != F.lit("DELETE"))
-    return latest.filter(cond)
-
-
-def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str,
-                    order: str = "_cdc_sequence") -> int | None:
-    """Write the current rows of an upsert sink as a new base; return its batch id.
-
-    Later reads start from the base instead of replaying every batch.  Keys
-    whose latest change is a delete are left out: the stream's state still
-    holds their markers, so no older change can bring them back.  Earlier
-    bases and batches stay in place.
-    """
-    upto = read_batches(spark, root, schema).agg(F.max(BATCH_COL)).first()[0]
-    if upto is None or upto in _bases(spark, root):
-        return upto
-    pinned = read_batches(spark, root, schema).filter(F.col(BATCH_COL) <= upto)
-    base = _latest(_with_base(spark, root, schema, pinned), schema, key, order)
-    base.filter(F.col("_cdc_operation") != F.lit("DELETE")).write.mode("errorifexists").parquet(
-        f"{root}{BASE_DIR}/upto={upto}")
-    return upto
+    rows = read_versions(spark, root, schema)
+    latest = latest_versions(prefilter(rows) if prefilter else rows, key)
+    return latest.filter(F.col("_cdc_operation") != F.lit("DELETE"))
 
 
-def _with_base(spark: SparkSession, root: str, schema: T.StructType, batches: DataFrame) -> DataFrame:
-    bases = _bases(spark, root)
-    if not bases:
-        return batches.drop(BATCH_COL)
-    base = spark.read.schema(schema).parquet(f"{root}{BASE_DIR}/upto={bases[-1]}")
-    return base.unionByName(batches.filter(F.col(BATCH_COL) > bases[-1]).drop(BATCH_COL))
+def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str) -> int | None:
+    """Write the latest change per key of an upsert sink as a new base; return the batch it reaches up to.
+
+    Later reads start from the base instead of replaying every batch.  Delete
+    markers are kept, so a change that arrives late cannot bring its key
+    back.  Each attempt writes a folder of its own: what a crash left
+    unfinished is never read and never in the way.
+    """
+    upto = max(_batch_ids(spark, root), default=None)
+    if upto is not None and upto not in _bases(spark, root):
+        base = latest_versions(read_versions(spark, root, schema), key)
+        base.write.parquet(f"{root}{BASE_DIR}/upto={upto}-{uuid.uuid4().hex[:12]}")
+    return upto

@@ -10,9 +10,11 @@ on the same root resumes from its checkpoints.
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +24,9 @@ from wardflow.functions.text import full_name
 from wardflow.operators import changes, facts
 from wardflow.operators.staging import STAGERS
 from wardflow.parallel import run_concurrently
-from wardflow.sources.sinks import replace_table
 from wardflow.streaming.io import (
-    compact_upserts, read_appended, read_latest, read_stream, read_upserts, run_to_end, start,
-    use_disk_backed_state,
+    compact_upserts, finished_folders, latest_versions, read_appended, read_latest, read_stream, read_upserts,
+    read_versions, run_to_end, start, use_disk_backed_state,
 )
 
 STAGE_LAG = {"processingTime": "5 minutes"}
@@ -102,23 +103,25 @@ def start_current_state(spark: SparkSession, log: str, path: str, root: str, tri
                         after: Callable[[int], object] | None = None):
     """Stream a change log into an upsert sink of the latest change per key.
 
-    The state keeps the latest change per key, delete markers included, so a
-    delete consumed earlier still beats a later-arriving change with a
-    smaller sequence, across restarts.  Every ``compact_every`` batches the
-    sink is compacted into a base, so reads never replay the whole history.
+    Each batch is reduced to its latest change per key and appended, delete
+    markers included; reads pick the latest over all batches.  So a delete
+    consumed earlier still beats a later-arriving change with a smaller
+    sequence, across restarts, without any streaming state.  Every
+    ``compact_every`` batches the sink is compacted into a base, so reads
+    never replay the whole history.  ``after`` runs before that.
     """
-    use_disk_backed_state(spark)
+    key = schemas.LOG_KEYS[log]
     s = read_stream(spark, path, schemas.TABLES[log], max_files_per_trigger)
-    latest = changes.latest_per_key(s, schemas.LOG_KEYS[log])
     cp, sink = _paths(root, f"state_{log}")
 
     def follow_up(batch_id: int) -> None:
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_upserts(spark, sink, schemas.TABLES[log], schemas.LOG_KEYS[log])
         if after is not None:
             after(batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_upserts(spark, sink, schemas.TABLES[log], key)
 
-    return start(latest, f"state_{log}", cp, sink, "update", trigger=trigger, after=follow_up)
+    return start(s, f"state_{log}", cp, sink, "append", trigger=trigger, after=follow_up,
+                 shape=lambda batch, _id: changes.latest_per_key(batch, key))
 
 
 def read_current_state(spark: SparkSession, root: str, log: str) -> DataFrame:
@@ -136,45 +139,56 @@ def backfill_then_follow(spark: SparkSession, log_paths: Mapping[str, str], root
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """First run loads all history; later runs on the same root apply only new changes.
 
-    After each run the five facts are rewritten from the resolved state, so
-    they always equal a full rebuild over everything consumed so far.
+    A run writes only the changed keys.  The facts are resolved when they are
+    read (:func:`read_fact`), so they always equal a full rebuild over
+    everything consumed so far.
     """
     queries = [start_current_state(spark, log, path, root, None, max_files_per_trigger) for log, path in log_paths.items()]
     for q in queries:
         run_to_end(q)
+    tasks = {fact: read_fact(spark, root, fact, as_of).count
+             for fact, (log, _) in facts.FACT_SHAPERS.items() if log in log_paths}
+    live = run_concurrently(tasks)
+    return spark.createDataFrame([(f, live[f]) for f in tasks], "table_name string, row_count bigint")
 
-    def task(fact, log, shape):
-        return lambda: replace_table(shape(read_current_state(spark, root, log), as_of), f"{root}/facts/{fact}").count()
 
-    tasks = {fact: task(fact, log, shape) for fact, (log, shape) in facts.FACT_SHAPERS.items() if log in log_paths}
-    written = run_concurrently(tasks)
-    return spark.createDataFrame([(f, written[f]) for f in tasks], "table_name string, row_count bigint")
+def read_fact(spark: SparkSession, root: str, fact: str, as_of: str) -> DataFrame:
+    """A fact table over the live rows of its streamed change log."""
+    log, shape = facts.FACT_SHAPERS[fact]
+    return shape(read_current_state(spark, root, log), as_of)
 
 
 SUMMARY_LOGS = ("raw_patients", "raw_encounters", "raw_prescriptions", "raw_lab_results")
 
-
-#: Refreshes touching more patients than this recompute every patient instead.
-MAX_TOUCHED_PATIENTS = 2_000_000
 REFRESH_COL = "refresh_id"
 LIVE_COL = "is_live"
 
 
 def _summary(spark: SparkSession, root: str, as_of: str, touched: DataFrame | None) -> DataFrame:
-    def only_touched(rows: DataFrame) -> DataFrame:
-        # The touched ids were counted against MAX_TOUCHED_PATIENTS, so the broadcast is bounded.
-        return rows.join(F.broadcast(touched), "patient_id", "left_semi")
+    def current(log: str) -> DataFrame:
+        key = schemas.LOG_KEYS[log]
+        if touched is None:
+            return read_current_state(spark, root, log)
+
+        def ever_theirs(rows: DataFrame) -> DataFrame:
+            # A key may have moved between patients, so all its versions are resolved before its owner counts.
+            return rows.join(rows.join(touched, "patient_id", "left_semi").select(key).distinct(), key, "left_semi")
+
+        rows = read_upserts(spark, f"{root}/state_{log}", schemas.TABLES[log], key, prefilter=ever_theirs)
+        return rows.join(touched, "patient_id", "left_semi")
 
-    pre = None if touched is None else only_touched
-    cur = [read_upserts(spark, f"{root}/state_{log}", schemas.TABLES[log], schemas.LOG_KEYS[log], prefilter=pre)
-           for log in SUMMARY_LOGS]
-    return facts.summarize_patients(*cur, as_of, updated_at=F.localtimestamp())
+    return facts.summarize_patients(*map(current, SUMMARY_LOGS), as_of, updated_at=F.localtimestamp())
+
+
+def touched_patients(spark: SparkSession, root: str, log: str, batch_id: int) -> DataFrame:
+    """Patients whose rows a batch changed, with those the changed keys belonged to before."""
+    key, sink = schemas.LOG_KEYS[log], f"{root}/state_{log}"
+    keys = spark.read.schema(schemas.TABLES[log]).parquet(f"{sink}/batch_id={batch_id}").select(key).distinct()
+    return read_versions(spark, sink, schemas.TABLES[log]).join(keys, key, "left_semi").select("patient_id").distinct()
 
 
 def write_base(df: DataFrame, root: str, name: str, refresh_id: int | None = None) -> int:
     """Store ``df`` as a full version of table ``name`` below ``root``; return its refresh id."""
-    import time
-
     refresh_id = refresh_id or time.time_ns()
     df.write.mode("errorifexists").parquet(f"{root}/{name}_base/{REFRESH_COL}={refresh_id}")
     return refresh_id
@@ -183,8 +197,6 @@ def write_base(df: DataFrame, root: str, name: str, refresh_id: int | None = Non
 def write_changes(rows: DataFrame, keys: DataFrame, key: str, root: str, name: str,
                   refresh_id: int | None = None) -> int:
     """Store new rows for some keys of table ``name``; keys in ``keys`` without a row are removed."""
-    import time
-
     refresh_id = refresh_id or time.time_ns()
     live = rows.withColumn(LIVE_COL, F.lit(True))
     gone = keys.select(key).distinct().join(rows.select(key), key, "left_anti")
@@ -197,17 +209,16 @@ def write_changes(rows: DataFrame, keys: DataFrame, key: str, root: str, name: s
 
 def read_refreshed(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
     """Table ``name``: its newest full version plus later changes, the latest row per key."""
-    from wardflow.config import path_exists
+    def refreshes(kind: str) -> list[int]:
+        return [int(folder.partition("=")[2]) for folder in finished_folders(spark, f"{root}/{name}_{kind}")]
 
-    base = spark.read.parquet(f"{root}/{name}_base")
-    top = base.agg(F.max(REFRESH_COL)).scalar()
-    rows = base.filter(F.col(REFRESH_COL) == top).withColumn(LIVE_COL, F.lit(True))
-    if path_exists(spark, f"{root}/{name}_changes"):
-        rows = rows.unionByName(spark.read.parquet(f"{root}/{name}_changes").filter(F.col(REFRESH_COL) > top))
-    cols = [c for c in rows.columns if c not in (REFRESH_COL, LIVE_COL)]
-    w = Window.partitionBy(key).orderBy(F.col(REFRESH_COL).desc())
-    latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return latest.filter(F.col(LIVE_COL)).select(*cols)
+    top = max(refreshes("base"))
+    rows = spark.read.option("basePath", f"{root}/{name}_base").parquet(
+        f"{root}/{name}_base/{REFRESH_COL}={top}").withColumn(LIVE_COL, F.lit(True))
+    later = [f"{root}/{name}_changes/{REFRESH_COL}={i}" for i in refreshes("changes") if i > top]
+    if later:
+        rows = rows.unionByName(spark.read.option("basePath", f"{root}/{name}_changes").parquet(*later))
+    return latest_versions(rows, key, REFRESH_COL).filter(F.col(LIVE_COL)).drop(REFRESH_COL, LIVE_COL)
 
 
 def refresh_patient_summary(spark: SparkSession, root: str, as_of: str, refresh_id: int | None = None) -> DataFrame:
@@ -225,14 +236,9 @@ def refresh_touched_patients(spark: SparkSession, root: str, as_of: str, touched
     """Recompute the summary of the ``touched`` patients only and store it as a change.
 
     Each change holds one row per touched patient: its new summary, or a
-    removal when the patient is no longer live.  Versions of a change-log key
-    keep their patient, so narrowing the logs to these patients before
-    resolving them gives the same rows as a full resolution.
+    removal when the patient is no longer live.
     """
-    ids = touched.select("patient_id").distinct()
-    if ids.count() > MAX_TOUCHED_PATIENTS:
-        refresh_patient_summary(spark, root, as_of, refresh_id)
-        return
+    ids = touched.select("patient_id").where("patient_id is not null").distinct()
     write_changes(_summary(spark, root, as_of, ids), ids, "patient_id", root, "patient_summary", refresh_id)
 
 
@@ -262,21 +268,16 @@ def start_patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, s
     serialised.  Pair with :func:`start_daily_refresh` calling
     :func:`refresh_patient_summary`, so ages follow the date.
     """
-    import threading
-
-    from wardflow.config import path_exists
-
     lock = threading.Lock()
 
     def refresh_for(log: str):
         def after(batch_id: int) -> None:
-            changed = spark.read.parquet(f"{root}/state_{log}/batch_id={batch_id}").select("patient_id")
             with lock:
                 now = dates.py_ts_now()
-                if not path_exists(spark, f"{root}/patient_summary_base"):
+                if not finished_folders(spark, f"{root}/patient_summary_base"):
                     refresh_patient_summary(spark, root, now)
                 else:
-                    refresh_touched_patients(spark, root, now, changed)
+                    refresh_touched_patients(spark, root, now, touched_patients(spark, root, log, batch_id))
         return after
 
     return {log: start_current_state(spark, log, log_paths[log], root, trigger or SUMMARY_LAG, after=refresh_for(log))
@@ -345,30 +346,32 @@ def stream_ed_census(spark: SparkSession, encounters_path: str, root: str, trigg
     return read_ed_census(spark, root)
 
 
-ALERT_COLUMNS = ("lab_result_id", "patient_id", "patient_name", "phone", "test_name", "result_value",
-                 "result_unit", "reference_range", "test_date", "alert_level")
-
-
 def stream_critical_alerts(spark: SparkSession, labs_path: str, patients: DataFrame, root: str,
                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per critical lab result, with the patient's name and phone.
 
-    Redelivered rows are dropped on the lab id in state before the join, so
-    each alert is emitted once across restarts.
+    Critical results are stored once each, whatever is delivered again and
+    however often the job restarts.  Names and phones are joined when the
+    alerts are read, so a patient who is added later gets theirs too.
     """
     use_disk_backed_state(spark)
     s = read_stream(spark, labs_path, schemas.CURATED_LAB_RESULTS, max_files_per_trigger)
     crit = s.filter(F.col("abnormal_flag") == F.lit("CRITICAL")).dropDuplicates(["lab_result_id"])
+    cp, sink = _paths(root, "critical_labs")
+    q = start(crit, "critical_labs", cp, sink, "append", trigger=trigger)
+    if not trigger or "availableNow" in trigger:
+        run_to_end(q)
+    return read_critical_alerts(spark, patients, root)
+
+
+def read_critical_alerts(spark: SparkSession, patients: DataFrame, root: str) -> DataFrame:
+    """Alerts for the critical results stored so far whose patient is in ``patients``."""
+    labs = read_appended(spark, f"{root}/critical_labs", schemas.CURATED_LAB_RESULTS)
     who = patients.select("patient_id", "first_name", "last_name", "phone")
-    alerts = crit.join(who, "patient_id").select(
+    return labs.join(who, "patient_id").select(
         "lab_result_id", "patient_id", full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"),
         "phone", "test_name", "result_value", "result_unit", "reference_range", "test_date",
         F.lit("CRITICAL").alias("alert_level"))
-    cp, sink = _paths(root, "critical_alerts")
-    q = start(alerts, "critical_alerts", cp, sink, "append", trigger=trigger)
-    if not trigger or "availableNow" in trigger:
-        run_to_end(q)
-    return read_appended(spark, sink, alerts.schema)
 
 
 def stream_phi_scan(spark: SparkSession, encounters_path: str, root: str, columns=("chief_complaint", "diagnosis_description"),
@@ -390,59 +393,47 @@ def stream_phi_scan(spark: SparkSession, encounters_path: str, root: str, column
 
 # -- dashboard cache -------------------------------------------------------------
 
-def dashboard_counts(patients: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Encounters per patient, zero included; encounters of unknown patients ignored."""
-    per = encounters.groupBy("patient_id").agg(F.count_distinct("encounter_id").alias("n"))
-    return patients.select("patient_id").join(per, "patient_id", "left").select(
-        "patient_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("encounter_count"))
+def encounter_counts(encounters: DataFrame) -> DataFrame:
+    """Different encounters per patient id, whether or not the patient is known."""
+    return encounters.where("patient_id is not null").groupBy("patient_id").agg(
+        F.count_distinct("encounter_id").alias("encounter_count"))
 
 
 def refresh_dashboard_cache(patients: DataFrame, encounters: DataFrame, target: str) -> DataFrame:
-    """Recompute the whole cache from the tables as they are now and store it as a new base."""
-    write_base(dashboard_counts(patients, encounters), target, "dashboard_cache")
-    return read_dashboard_cache(patients.sparkSession, target)
-
+    """Recount all encounters as they are now and store the counts as a new base."""
+    write_base(encounter_counts(encounters), target, "dashboard_cache")
+    return read_dashboard_cache(patients, target)
 
-def refresh_dashboard_patients(patients: DataFrame, encounters: DataFrame, touched: DataFrame, target: str) -> None:
-    """Recount only the ``touched`` patients and store their counts as a change.
 
-    The touched ids were counted against :data:`MAX_TOUCHED_PATIENTS` before
-    they are broadcast; larger changes rebuild the whole cache.
-    """
-    ids = touched.select("patient_id").distinct()
-    if ids.count() > MAX_TOUCHED_PATIENTS:
-        refresh_dashboard_cache(patients, encounters, target)
-        return
-    narrow = F.broadcast(ids)
-    counts = dashboard_counts(patients.join(narrow, "patient_id", "left_semi"),
-                              encounters.join(narrow, "patient_id", "left_semi"))
+def refresh_dashboard_patients(encounters: DataFrame, touched: DataFrame, target: str) -> None:
+    """Recount only the ``touched`` patients and store their counts as a change."""
+    ids = touched.select("patient_id").where("patient_id is not null").distinct()
+    counts = encounter_counts(encounters.join(ids, "patient_id", "left_semi"))
     write_changes(counts, ids, "patient_id", target, "dashboard_cache")
 
 
-def read_dashboard_cache(spark: SparkSession, target: str) -> DataFrame:
-    """The cached encounter counts per patient."""
-    return read_refreshed(spark, target, "dashboard_cache", "patient_id")
+def read_dashboard_cache(patients: DataFrame, target: str) -> DataFrame:
+    """The cached encounter count of each of ``patients``, 0 when there is none."""
+    counts = read_refreshed(patients.sparkSession, target, "dashboard_cache", "patient_id")
+    return patients.select("patient_id").join(counts, "patient_id", "left").select(
+        "patient_id", F.coalesce("encounter_count", F.lit(0)).cast("bigint").alias("encounter_count"))
 
 
-def start_dashboard_cache(spark: SparkSession, encounters_path: str, load_tables: Callable[[], tuple],
+def start_dashboard_cache(spark: SparkSession, encounters_path: str, load_encounters: Callable[[], DataFrame],
                           target: str, checkpoint: str, trigger: dict | None = None):
     """Keep the cache fresh as new encounter files arrive, at most every minute.
 
-    The first batch builds the whole cache; later batches recount only the
-    patients whose encounters arrived, reading the tables as they are then.
-    Rebuild it with :func:`refresh_dashboard_cache` on a slower clock when the
-    patient table itself changes.
+    The first batch counts all encounters; later batches recount only the
+    patients whose encounters arrived, reading the table as it is then.
+    Patients are joined when the cache is read, so new ones show at once.
     """
-    from wardflow.config import path_exists
-
     s = read_stream(spark, encounters_path, schemas.CURATED_ENCOUNTERS)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        patients, encounters = load_tables()
-        if not path_exists(spark, f"{target}/dashboard_cache_base"):
-            refresh_dashboard_cache(patients, encounters, target)
+        if not finished_folders(spark, f"{target}/dashboard_cache_base"):
+            write_base(encounter_counts(load_encounters()), target, "dashboard_cache")
         else:
-            refresh_dashboard_patients(patients, encounters, batch.select("patient_id"), target)
+            refresh_dashboard_patients(load_encounters(), batch, target)
 
     return (s.writeStream.queryName("dashboard_cache").option("checkpointLocation", checkpoint)
             .foreachBatch(refresh).trigger(**(trigger or CACHE_LAG)).start())
