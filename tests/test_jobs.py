@@ -1,5 +1,7 @@
 """Jobs that maintain tables: alerts appended once, research data clean, caches refreshed."""
 
+import contextlib
+import io
 import time
 
 import pyarrow.parquet as pq
@@ -39,6 +41,13 @@ def test_research_export_holds_no_identifiers_or_secret(spark, sf001, scratch):
         assert not any(secret in v for v in values), name
 
 
+def test_plans_do_not_show_the_secret(spark, sf001):
+    secret = "test-secret-value"  # made up for the test
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        research.deidentify_patients(spark, sf001, secret=secret).explain("extended")
+    assert "sha2" in plan.getvalue() and secret not in plan.getvalue()
+
+
 def test_dashboard_cache_refreshes_on_new_encounters(spark, sf001, scratch):
     src = f"{scratch}/enc"
     enc = load(spark, sf001, "curated_encounters")

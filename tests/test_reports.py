@@ -54,32 +54,6 @@ def test_approximate_latency_within_rank_bounds(spark, sf001):
             assert ranks and min(abs(i - rank) for i in ranks) <= 0.01 * n
 
 
-def test_tag_report_prefers_the_most_specific_tag(spark, sf001):
-    rows = {(r.object_name, r.column_name, r.tag_name): r for r in governance.tag_report(spark, sf001).collect()}
-    assert rows[("PATIENTS", "ssn", "DATA_CLASSIFICATION")].tag_level == "COLUMN"
-    assert rows[("LAB_RESULTS", "test_code", "DATA_CLASSIFICATION")].tag_value == "CONFIDENTIAL"
-    assert rows[("LAB_RESULTS", "patient_id", "DATA_CLASSIFICATION")].tag_value == "PHI"
-    assert rows[("ENCOUNTERS", "status", "COMPLIANCE_CATEGORY")].tag_level == "SCHEMA"
-    assert all(r.is_allowed for r in rows.values())
-
-
-def test_tag_report_flags_values_not_allowed(spark):
-    from wardflow.operators import governance as gov
-    cols = spark.createDataFrame([("DB", "S", "T", "c")], "object_database string, object_schema string, object_name string, column_name string")
-    tags = spark.createDataFrame([("DB", None, None, None, "DATA_CLASSIFICATION", "SECRET"),
-                                  ("DB", "S", "T", "c", "OWNER", "ops")], gov.TAG_SCHEMA)
-    got = {r.tag_name: r.is_allowed for r in gov.tag_report(cols, tags).collect()}
-    assert got == {"DATA_CLASSIFICATION": False, "OWNER": False}
-
-
-def test_compliance_report_checks(spark, sf001):
-    rows = {r.check_item: r for r in governance.compliance_report(spark, sf001).collect()}
-    assert len(rows) == 5
-    assert rows["PHI/PII Masking Policies Applied"].status == "COMPLIANT"
-    assert rows["Row Access Policies Configured"].status == "COMPLIANT"
-    assert rows["Trust Center Enabled"].status == "NOT CHECKED"
-
-
 def test_seed_tables_have_padded_unique_ids(spark, sf001, scratch):
     counts = {r.table_name: r.row_count for r in synthetic.generate_seed_tables(spark, sf001, root=scratch).collect()}
     sizes = [load(spark, sf001, f"curated_{t}").count() for t in ("patients", "encounters", "lab_results")]
@@ -117,3 +91,13 @@ def test_risk_and_research_compatibility_modes(spark, sf001):
     kept = deid.deidentify_patients(pats, AS_OF, "s", compat=True)
     assert "city" in kept.columns
     assert kept.filter((F.col("age_group") == "90+") & F.col("birth_year").isNull()).count() == 0
+
+
+def test_compliance_report_finds_raw_identifiers_and_missing_policies(spark, sf001):
+    rows = governance.compliance_report(spark, sf001).collect()
+    assert len(rows) == 5 and {r.status for r in rows} == {"COMPLIANT"}
+    # Both addresses are made up for the test.
+    published = spark.createDataFrame([("j***@example.org",), ("jane@example.org",), (None,)], "contact string")
+    policies = spark.sql("select 'mask_ssn' as policy_name, cast(null as timestamp_ntz) as deleted")
+    rows = governance.compliance_report(spark, sf001, policies=policies, outputs={"contacts": published}).collect()
+    assert [(r.status, r.found) for r in rows] == [("NON-COMPLIANT", 1), ("NON-COMPLIANT", 1)]

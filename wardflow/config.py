@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 #: Close of the reporting period used when a job is given no ``as_of``.
 #: Override per session with the ``wardflow.asOf`` setting.
@@ -22,18 +22,23 @@ DEFAULT_ROLE = "CLINICAL_DATA_ENGINEER"
 
 
 #: Secret keying research pseudonyms when neither ``wardflow.pseudonymSecret`` nor
-#: the ``WARDFLOW_PSEUDONYM_SECRET`` environment variable is set.  Meant for
-#: development only: production runs must supply their own secret.
+#: the ``WARDFLOW_PSEUDONYM_SECRET`` environment variable is set.  Only local sessions,
+#: meant for development, accept it.
 DEVELOPMENT_SECRET = "wardflow-development-secret"
 
 
-def pseudonym_secret(spark: SparkSession, secret: str | None = None) -> str:
-    """Secret for keyed pseudonyms: argument, session setting, environment, development default."""
-    if secret:
-        return secret
-    return (spark.conf.get("wardflow.pseudonymSecret", None)
-            or os.environ.get("WARDFLOW_PSEUDONYM_SECRET")
-            or DEVELOPMENT_SECRET)
+def pseudonym_secret(spark: SparkSession, secret: str | None = None) -> Column:
+    """Secret for keyed pseudonyms: argument, session setting or environment.
+
+    Returned as a one-row subquery, not as a literal, so that plans and the
+    event logs made from them don't show it.
+    """
+    secret = secret or spark.conf.get("wardflow.pseudonymSecret", None) or os.environ.get("WARDFLOW_PSEUDONYM_SECRET")
+    if not secret:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("research pseudonyms need a secret: set wardflow.pseudonymSecret")
+        secret = DEVELOPMENT_SECRET
+    return spark.createDataFrame([(secret,)], "secret string").scalar()
 
 
 def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
@@ -78,15 +83,6 @@ def tables_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/wardflow/tables/{name or 'default'}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -102,16 +98,3 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.rename(s, d))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -63,10 +63,6 @@ def trunc_hour(c: Column) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def trunc_minute(c: Column) -> Column:
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
-
-
 def day_diff(start: Column, end: Column) -> Column:
     """Calendar days from the date of ``start`` to the date of ``end``."""
     return F.datediff(F.to_date(end), F.to_date(start))

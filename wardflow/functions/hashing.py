@@ -6,13 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pseudonym(c: Column, secret: str) -> Column:
+def pseudonym(c: Column, secret: Column | str) -> Column:
     """Lower-case hex SHA-256 of ``secret`` followed by the value; NULL for NULL."""
     return F.sha2(F.concat(F.lit(secret), c), 256)
-
-
-def row_digest(cols: list[str]) -> Column:
-    """SHA-256 over the named columns where NULL differs from every value."""
-    parts = [F.when(F.col(c).isNull(), F.lit("N")).otherwise(
-        F.concat(F.lit("V"), F.col(c).cast("string"))) for c in cols]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)

@@ -42,8 +42,3 @@ def size_factor(size: Column) -> Column:
     for name, factor in reversed(list(WAREHOUSE_SIZE_FACTORS.items())):
         expr = F.when(key == F.lit(name), F.lit(factor)).otherwise(expr)
     return expr
-
-
-def try_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, NULL when ``den`` is 0 or NULL."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

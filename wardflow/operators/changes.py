@@ -162,11 +162,6 @@ def validate_change_logs(logs: Mapping[str, DataFrame], keys: Mapping[str, str])
     return report, quarantine
 
 
-def usable_rows(changes: DataFrame) -> DataFrame:
-    """Rows that pass validation: their operation is INSERT, UPDATE or DELETE."""
-    return changes.filter(F.col(OP).isin(*VALID_OPS))
-
-
 def evolve_schema(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Union of changes written before and after a source column was added.
 

@@ -220,16 +220,8 @@ def disease_prevalence(patients: DataFrame, encounters: DataFrame, as_of: str) -
         (F.col("diabetes_count") * 100.0 / F.col("total_patients")).cast("double").alias("diabetes_prevalence_pct"))
 
 
-def readmissions(encounters: DataFrame, patients: DataFrame, as_of: str, days: int = 30,
-                 months: int = 6) -> DataFrame:
-    """Every encounter within ``days`` calendar days after a recent acute discharge.
-
-    The range join is an equi-join on (patient, window bucket) with the exact
-    range as a residual: returns are bucketed by ``days + 1``-day windows and
-    each index stay is copied to the one or two buckets its window touches,
-    so a patient's comparisons stay within one window however long the
-    history.
-    """
+def _stays_and_returns(encounters: DataFrame, as_of: str, days: int, months: int) -> tuple[DataFrame, DataFrame]:
+    """Recent acute stays and the encounters that may follow them, both with their window bucket ``_b``."""
     width = days + 1
     index = (encounters.filter((F.col("status") == F.lit("DISCHARGED"))
                                & F.col("encounter_type").isin("INPATIENT", "EMERGENCY")
@@ -249,6 +241,20 @@ def readmissions(encounters: DataFrame, patients: DataFrame, as_of: str, days: i
         F.col("diagnosis_code").alias("readmit_diagnosis"),
         F.unix_date(F.to_date("encounter_date")).alias("_r"),
     ).withColumn("_b", F.floor(F.col("_r") / width))
+    return index, ret
+
+
+def readmissions(encounters: DataFrame, patients: DataFrame, as_of: str, days: int = 30,
+                 months: int = 6) -> DataFrame:
+    """Every encounter within ``days`` calendar days after a recent acute discharge.
+
+    The range join is an equi-join on (patient, window bucket) with the exact
+    range as a residual: returns are bucketed by ``days + 1``-day windows and
+    each index stay is copied to the one or two buckets its window touches,
+    so a patient's comparisons stay within one window however long the
+    history.
+    """
+    index, ret = _stays_and_returns(encounters, as_of, days, months)
     pairs = index.join(ret, ["patient_id", "_b"]).filter(
         (F.col("readmit_date") > F.col("initial_discharge"))
         & (F.col("_r") - F.col("_d") <= days))
@@ -329,16 +335,18 @@ def readmission_rates(encounters: DataFrame, patients: DataFrame, as_of: str, da
     """Share of recent acute index stays followed by a return within ``days`` days.
 
     Per index encounter type and diagnosis: index stays, stays with at least
-    one return, and the rate.  Built on the same bucketed range join as
-    :func:`readmissions`, reduced to one flag per index stay before grouping.
+    one return, and the rate.  Uses the buckets of :func:`readmissions` in a
+    semi join, which only looks for a return and builds no pairs.
     """
     index = (encounters.filter((F.col("status") == F.lit("DISCHARGED"))
                                & F.col("encounter_type").isin("INPATIENT", "EMERGENCY")
                                & (F.col("discharge_date") >= dates.midnight_minus(as_of, months=months)))
              .join(patients.select("patient_id"), "patient_id", "left_semi")
              .select(F.col("encounter_id").alias("initial_encounter_id"), "encounter_type", "diagnosis_code"))
-    returned = readmissions(encounters, patients, as_of, days, months).select("initial_encounter_id").distinct() \
-        .withColumn("_r", F.lit(1))
+    stays, ret = _stays_and_returns(encounters, as_of, days, months)
+    returned = stays.alias("i").join(ret.alias("r"), F.expr(
+        "i.patient_id = r.patient_id and i._b = r._b and r.readmit_date > i.initial_discharge "
+        f"and r._r - i._d <= {days}"), "left_semi").select("initial_encounter_id").distinct().withColumn("_r", F.lit(1))
     flagged = index.join(returned, "initial_encounter_id", "left")
     out = flagged.groupBy(F.col("encounter_type").alias("index_type"), F.col("diagnosis_code").alias("index_diagnosis")).agg(
         F.count(F.lit(1)).cast("bigint").alias("index_stays"),

@@ -1,4 +1,4 @@
-"""Masking, policy, tag, audit and identifier-scan jobs."""
+"""Masking, policy, audit and identifier-scan jobs."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from wardflow.config import resolve_as_of
 from wardflow.operators import facts
 from wardflow.operators import governance as gov
 from wardflow.operators.deid import redact_with_names
+from wardflow.plans import research
 from wardflow.sources.tables import load
 
 #: Role used by the reports that show what a non-privileged reader sees.
@@ -51,21 +52,23 @@ def data_access_audit(spark: SparkSession, data_dir: str, as_of: str | None = No
     return gov.data_access_audit(load(spark, data_dir, "query_history"), resolve_as_of(spark, as_of), db)
 
 
-CURATED_OBJECTS = {"curated_patients": "PATIENTS", "curated_encounters": "ENCOUNTERS",
-                   "curated_lab_results": "LAB_RESULTS"}
+#: Masking functions that this library attaches to patient columns.
+MASKING_POLICIES = ("mask_ssn", "mask_email", "mask_phone", "mask_name")
 
 
-def default_tags(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(gov.DEFAULT_TAGS), gov.TAG_SCHEMA)
+def compliance_report(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                      policies: DataFrame | None = None, outputs: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Checks of the masking policies and of what analysts and researchers can read.
 
-
-def tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = {("CLINICAL_DATA_PIPELINE", "CURATED", obj): load(spark, data_dir, name)
-              for name, obj in CURATED_OBJECTS.items()}
-    return gov.tag_report(gov.table_columns(spark, tables), default_tags(spark))
-
-
-def compliance_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    as_of = resolve_as_of(spark, as_of)
-    return gov.compliance_report(load(spark, data_dir, "raw_patients"), load(spark, data_dir, "curated_patients"),
-                                 gov.masking_policies(spark, as_of), default_tags(spark), as_of)
+    ``policies`` is the table of defined policies, by default the library's
+    own; ``outputs`` are the published tables, by default the masked change
+    log and fact, the redacted notes and the research patients.
+    """
+    if policies is None:
+        policies = spark.createDataFrame([(name, None) for name in MASKING_POLICIES], "policy_name string, deleted timestamp_ntz")
+    if outputs is None:
+        outputs = {"the masked change log": apply_masks(spark, data_dir),
+                   "the masked patient fact": masked_patients_fact(spark, data_dir, as_of),
+                   "the redacted notes": research.redact_notes(spark, data_dir),
+                   "the research patients": research.deidentify_patients(spark, data_dir, as_of)}
+    return gov.compliance_report(policies, outputs, resolve_as_of(spark, as_of))
