@@ -39,20 +39,16 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 def latest_per_key(changes: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest sequence among valid operations.
 
-    DELETE rows are kept so callers can honour delete markers.  In batch the
-    choice is a rank-1 window per key, which Spark limits inside each task
-    before the shuffle; on a stream it is a ``max_by`` aggregate kept in
-    state.  Either way each task sends at most one row per key to the
-    shuffle, however many versions, copies or hot keys it holds.
+    DELETE rows are kept so callers can honour delete markers.  The choice is
+    a rank-1 window per key, which Spark limits inside each task before the
+    shuffle: each task sends at most one row per key, however many versions,
+    copies or hot keys it holds.
     ``columns`` limits the carried columns (key and change metadata are always
     kept): the chosen row travels whole through the shuffle, so reports that
     need a few columns should name them.
     """
     cols = changes.columns if columns is None else list(dict.fromkeys([key, *columns, OP, SEQ]))
     valid = changes.filter(F.col(OP).isin(*VALID_OPS)).select(*cols)
-    if changes.isStreaming:
-        latest = valid.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(SEQ)).alias("_row"))
-        return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
     w = Window.partitionBy(key).orderBy(F.col(SEQ).desc())
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
