@@ -1,5 +1,7 @@
 """Licence scan: a trained classifier names the licence family of each paragraph.
 
+A paragraph is a line, or a sentence that is wrapped over several lines, without the comment marks before them.
+
 The classifier is a softmax regression over word n-grams, with one more class for paragraphs that are no
 licence notice.  It is trained on the notices below, cut and filled with other words in many ways, against
 sentences that only talk of licences.  Its weights are sparse: only n-grams with one of a few licence
@@ -17,7 +19,7 @@ import re
 from functools import cache, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Notices by licence family, as the licences' publishers word them for use in files.
@@ -56,6 +58,9 @@ OTHERS = ["You need a license to drive a car in this country.", "The driving lic
           "The rights to the film were sold.", "Under the law the version was published in the year.",
           "The software license fee is due in March.", "A licensed plumber has to check the pipes."]
 
+#: Marks of comments and quotes at the start of a line, or alone on it.
+COMMENT = r"^\s*(?:(?://+|/?\*+/?|#+|--+|;+|%+|>+|<!--+|\(\*)\s*)*|\s+$"
+
 FILLER = "the of and to a in is that for it as was with be by on not he his but at are this have from or had an they which one you were all her she there would their we him been has when who will no more if out so".split()
 
 
@@ -128,10 +133,20 @@ def word_runs(words: Column) -> Column:
     return F.array_distinct(F.concat(*map(runs, RUNS)))
 
 
+def wrapped_sentences(lines: Column) -> Column:
+    """Sentences of an array of lines, each line's number between \\x01 and \\x02 before it; empty lines end a sentence."""
+    def marked(line: Column, number: Column) -> Column:
+        bare = F.regexp_replace(F.translate(line, "\x01\x02\x03", ""), COMMENT, "")
+        return F.when(bare == "", "\x03").otherwise(F.concat(F.lit("\x01"), number.cast("string"), F.lit("\x02"), bare))
+
+    return F.split(F.array_join(F.transform(lines, marked), " "), "\x03|(?<=[.!?]) +(?=(?:\x01\\d+\x02)?\\p{Lu})")
+
+
 def scan_licenses(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     """One row per paragraph that is a licence notice, in every document.
 
-    Returns ``doc_id``, ``paragraph`` (line number from 0), ``family``, its ``probability``, the share of the
+    A sentence over several lines counts where none of its lines is a notice of the same family by itself.
+    Returns ``doc_id``, ``paragraph`` (number of its first line, from 0), ``family``, its ``probability``, the share of the
     closest notice that the paragraph holds (``overlap``), and the paragraph itself.  Null and empty texts
     have no paragraphs; rows repeated with the same id and text give their notices once.
     """
@@ -141,12 +156,19 @@ def scan_licenses(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     def any_stem(text: Column) -> Column:  # by way of an array, so that the text is lower-cased once
         return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, (t.contains(stem) for stem in STEMS)))
 
-    lines = docs.select("doc_id", "text").where(any_stem(F.col("text"))).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(any_stem(F.col("line"))).distinct().withColumn("words", words_of(F.col("line")))
+    split = docs.select("doc_id", "text").where(any_stem(F.col("text"))).select(
+        "doc_id", F.xxhash64("text").alias("text"), F.split("text", "\n").alias("lines"))
+    single = split.select("doc_id", "text", F.posexplode("lines").alias("paragraph", "line")).withColumn("last", F.col("paragraph"))
+    marks = F.regexp_extract_all("line", F.lit("\x01(\\d+)\x02"), 1)
+    wrapped = split.select("doc_id", "text", F.explode(wrapped_sentences(F.col("lines"))).alias("line")).where(
+        F.col("line").rlike("[^\x01\x02 ] *\x01")).select(
+        "doc_id", "text", (marks[0].cast("int") - F.when(F.ltrim("line").startswith("\x01"), 0).otherwise(1)).alias("paragraph"),
+        F.trim(F.regexp_replace("line", "\x01\\d+\x02", "")).alias("line"), F.element_at(marks, -1).cast("int").alias("last"))
+    lines = single.unionByName(wrapped).where(any_stem(F.col("line"))).distinct().withColumn("words", words_of(F.col("line")))
     grams = lines.select("*", F.explode(word_runs(F.col("words"))).alias("ngram"))
 
     table = spark.createDataFrame([(n, *w) for n, w in weights.items()], ["ngram", *(f"w{i}" for i in range(len(bias)))])
-    key = ["doc_id", "paragraph", "line", "words"]
+    key = ["doc_id", "text", "paragraph", "last", "line", "words"]
     scored = grams.join(F.broadcast(table), "ngram").groupBy(*key).agg(
         *(F.exp(F.sum(f"w{i}") + b).alias(f"e{i}") for i, b in enumerate(bias)))
     total = sum((F.col(f"e{i}") for i in range(1, len(bias))), F.col("e0"))
@@ -159,5 +181,9 @@ def scan_licenses(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     held = named.select("*", F.explode(word_runs(F.col("words"))).alias("ngram")).join(
         F.broadcast(notices), ["family", "ngram"]).groupBy(*key, "family", "probability", "notice").agg(
         (F.count("*") / F.max("size")).alias("overlap"))
-    return held.groupBy(*key, "family", "probability").agg(F.max("overlap").alias("overlap")).where(
-        F.col("overlap") >= least_overlap).select("doc_id", "paragraph", "family", "probability", "overlap", F.col("line").alias("notice"))
+    found = held.groupBy(*key, "family", "probability").agg(F.max("overlap").alias("overlap")).where(F.col("overlap") >= least_overlap)
+    alone = F.collect_set(F.when(F.col("paragraph") == F.col("last"), F.col("paragraph"))).over(
+        Window.partitionBy("doc_id", "text", "family"))
+    repeated = (F.col("paragraph") < F.col("last")) & F.exists("alone", lambda n: n.between(F.col("paragraph"), F.col("last")))
+    return found.withColumn("alone", alone).where(~repeated).select(
+        "doc_id", "paragraph", "family", "probability", "overlap", F.col("line").alias("notice")).distinct()
