@@ -36,10 +36,12 @@ NOTICES = {
     "bsd": ["Licensed under the BSD 3-Clause License.", "Released under the BSD license.", "SPDX-License-Identifier: BSD-3-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
     "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by": ["Licensed under CC BY 4.0.", "CC BY 4.0", "Creative Commons Attribution 4.0 International", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc0": ["Released into the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
+    "public-domain": ["Released into the public domain.", "This work is in the public domain.",
+                      "This is free and unencumbered software released into the public domain."],
     "reserved": ["All rights reserved.", "Copyright 2024 the authors. All rights reserved."],
 }
 
@@ -47,7 +49,10 @@ NOTICES = {
 RUNS = (1, 2, 3, 4, 5)
 
 #: Every notice has one of these, and few ordinary sentences do.
-STEMS = ["licen", "spdx", "copyright", "rights", "redistribut", "permission", "cc0"]
+STEMS = ["licen", "spdx", "copyright", "rights", "redistribut", "permission", "cc0", "commons", "cc by", "public domain"]
+
+#: The stems as raw text can hold them, before it is split into words.
+RAW_STEMS = [*STEMS[:-2], "cc by", "cc-by", "cc) by", "cc\nby", "domain"]
 
 #: Sentences that speak of licences or rights without granting any.
 OTHERS = ["You need a license to drive a car in this country.", "The driving licence expired in May.",
@@ -56,6 +61,8 @@ OTHERS = ["You need a license to drive a car in this country.", "The driving lic
           "This domain name is free.", "Copyright law is taught in the second year.", "The wildebeest is also called gnu.",
           "Please send a copy to me, cc the editor.", "Our licensing team answers questions about prices.",
           "The rights to the film were sold.", "Under the law the version was published in the year.",
+          "The House of Commons voted on the budget.", "Creative people met on the commons.",
+          "The public domain of the king was sold to farmers.", "Scholars argue about what the public domain means.",
           "The software license fee is due in March.", "A licensed plumber has to check the pipes."]
 
 #: Marks of comments and quotes at the start of a line, or alone on it.
@@ -154,7 +161,7 @@ def scan_licenses(docs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     families, spark = list(NOTICES), docs.sparkSession
 
     def any_stem(text: Column) -> Column:  # by way of an array, so that the text is lower-cased once
-        return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, (t.contains(stem) for stem in STEMS)))
+        return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, (t.contains(stem) for stem in RAW_STEMS)))
 
     split = docs.select("doc_id", "text").where(any_stem(F.col("text"))).select(
         "doc_id", F.xxhash64("text").alias("text"), F.split("text", "\n").alias("lines"))
