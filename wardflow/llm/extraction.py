@@ -108,8 +108,9 @@ def blocks_of(page: str | None) -> list[Block]:
 
 
 def own_choice(blocks: list[Block]) -> str | None:
-    """Path of the container with most unlinked text, or of the article around it; a block counts half for
-    the container one level up."""
+    """Path of the article around the container with most unlinked text, where a block counts half for the
+    container one level up.  Without an article element it is the smallest container that also holds all
+    other unlinked text, such as a title or lead beside the longest part."""
     score: dict[str, float] = {}
     for path, text, linked in blocks:
         worth = max(0, len(text) - 2 * linked)
@@ -120,11 +121,21 @@ def own_choice(blocks: list[Block]) -> str | None:
         return None
     best = max(sorted(score), key=score.__getitem__)
     article = re.match(r".*?>(?:article|main)(?:\.[^>]*)?(?=>|$)", best)
-    return article[0] if article else best
+    if article:
+        return article[0]
+    above = best
+    while above := above.rpartition(">")[0]:
+        if any(len(b.text) > 2 * b.linked and _under(b, above) and not _under(b, best) for b in blocks):
+            best = above
+    return best
+
+
+def _under(block: Block, path: str) -> bool:
+    return block.path == path or block.path.startswith(path + ">")
 
 
 def text_under(blocks: list[Block], path: str | None) -> str:
-    return "\n\n".join(b.text for b in blocks if path is not None and (b.path == path or b.path.startswith(path + ">")))
+    return "\n\n".join(b.text for b in blocks if path is not None and _under(b, path))
 
 
 def extract(pages: DataFrame, least_share: float = 0.05) -> DataFrame:
