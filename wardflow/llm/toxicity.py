@@ -59,7 +59,7 @@ def segment_sum(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str | None], labels: np.ndarray, steps: int = 10, rate: float = 0.05,
-        least_texts: float = 10.0) -> tuple[np.ndarray, float]:
+        most_doubt: float = 10.0) -> tuple[np.ndarray, float]:
     """Learn n-gram vectors and softmax together; return each n-gram's pull towards class 1, and the bias.
 
     After training, only the difference of the two class scores matters, and it is linear in the n-gram
@@ -84,9 +84,11 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 10, rate: floa
     truth = np.eye(2, dtype=np.float32)[labels]
     part, weight = times[:, None], (1 / np.maximum(per_word, 1)).astype(np.float32)[:, None]
 
-    # Start from the n-grams that clearly more texts of one class than of the other hold.
+    # Start from the n-grams that clearly more texts of one class than of the other hold.  With few texts
+    # of a class, fewer of them have to hold an n-gram.
     per_class = np.bincount(labels, minlength=2)
-    held = segment_sum(segment_sum(truth[doc], word_uses)[owner], gram_uses) / per_class + least_texts / per_class.min()
+    doubt = min(most_doubt, per_class.min() / 10)
+    held = segment_sum(segment_sum(truth[doc], word_uses)[owner], gram_uses) / per_class + doubt / per_class.min()
     ratio = np.log(held[:, 1] / held[:, 0])
     ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - 1, 0)
     word_ratio = segment_sum(ratio[grams, None], per_word) * weight
