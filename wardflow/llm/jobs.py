@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import bpe, extraction, licenses, overlap, packing, perplexity, ranking, sharding, toxicity, vectors
+from wardflow.llm import (
+    bpe, collocations, cutting, extraction, licenses, overlap, packing, perplexity, ranking, sharding, toxicity, vectors,
+    whitening,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +73,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page of ``pages``."""
     return extraction.extract(table(spark, data_dir, "pages"))
+
+
+def cut_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of ``documents`` laid end to end and cut into sequences of 2048 tokens."""
+    pieces = cutting.cut_windows(table(spark, data_dir, "documents"), 2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language in ``documents`` whose words occur together most above chance."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened values of ``embeddings`` in steps of 1/64, one row per vector and leading component.
+
+    Vectors that are null or hold null or non-finite entries are left out.
+    """
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))  # no NaN is below infinity
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.when(finite, steps).alias("steps"))
+    white = whitening.whiten(vectors, "steps")
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", values).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")

@@ -9,95 +9,48 @@ and each group leaves at most one loosely filled sequence or so.
 
 from __future__ import annotations
 
-import re
 import zlib
-from array import array
 from bisect import bisect_right, insort
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql import types as T
 
-from wardflow.llm.common import frames, stored, tokenizer_file
-
-#: Python counts these as white space, the tokenizers don't.
-CONTROLS = re.compile(r"[\x1c-\x1f]")
-CONTROL_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
-
-BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
-FINAL_MARK = re.compile(r"[.,;:!?](?<=[^\W\d_].)(?!\S)")
-
-#: Id set after each document.
-END_ID = 1
-
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-
-
-def split_words(text: str | None) -> list[str]:
-    """Parts of a text that the tokenizer encodes on their own.
-
-    White space is a border.  The tokenizer also lower-cases letters and sets marks apart, so Latin text is
-    lower-cased and loses the marks after words here: the same word then always looks the same.
-    """
-    text = text or ""
-    if not BEYOND_LATIN.search(text):
-        text = FINAL_MARK.sub(r" \g<0>", text.lower())
-    return CONTROL_SPACES.split(text) if CONTROLS.search(text) else text.split()
-
-
-class WordIds:
-    """Little-endian 32-bit ids of words.
-
-    Remembers the first ``max_words`` words, which are mostly the frequent ones; others are encoded each time.
-    """
-
-    def __init__(self, path: str, max_words: int = 800_000) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = list(map(split_words, texts))
-        found = [list(map(self.known.get, words)) for words in split]
-        partly = [i for i, ids in enumerate(found) if None in ids]
-        words = list({w for i in partly for w, ids in zip(split[i], found[i]) if ids is None})
-        new = {w: array("I", e.ids).tobytes() for w, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False))}
-        if len(self.known) < self.max_words:
-            self.known.update(new)
-        for i in partly:
-            found[i] = [new[w] if ids is None else ids for w, ids in zip(split[i], found[i])]
-        return [b"".join(ids) for ids in found]
-
-
-_WORDS: dict[str, WordIds] = {}
+from wardflow.llm.common import stored, tokenizer_file
+from wardflow.llm.tokens import ragged, text_ids
 
 
 def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str | None = None) -> DataFrame:
     """Token pieces of at most ``capacity`` tokens: only longer documents are cut.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids_crc32``
-    over the piece's ids.  A document ends with :data:`END_ID`; a null or empty text is that id alone.
+    over the piece's ids.  A document ends with an id of its own; a null or empty text is that id alone.
     Rows with equal ids stay separate rows.
     """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
-
-    def step(batch: pd.DataFrame) -> pd.DataFrame:
-        if path not in _WORDS:
-            _WORDS[path] = WordIds(path)
-        rows, end, width = [], np.array([END_ID], "<u4").tobytes(), 4 * capacity
-        texts = batch["text"].tolist()
-        for at in range(0, len(texts), 100):
-            for doc_id, ids in zip(batch["doc_id"].iloc[at:at + 100], _WORDS[path].encode(texts[at:at + 100])):
-                ids += end
-                for i in range(0, len(ids), width):
-                    part = ids[i:i + width]
-                    rows.append((doc_id, i // width, i // 4, len(part) // 4, zlib.crc32(part)))
-        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select("doc_id", "text").mapInPandas(lambda batches: frames(batches, step), PIECES)
+    schema = T.StructType([docs.schema["doc_id"]]).add("piece", "integer").add("start", "long") \
+        .add("length", "long").add("ids_crc32", "long")
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, ids, starts in text_ids(path).encode(batch.column(1)):
+                tokens = np.diff(starts)
+                pieces = -(-tokens // capacity)
+                row = np.repeat(np.arange(len(tokens)), pieces)
+                piece = ragged(np.zeros(len(tokens), np.int64), pieces)
+                length = np.minimum(tokens[row] - piece * capacity, capacity)
+                begin = starts[row] + piece * capacity
+                crc = [zlib.crc32(ids[a:b]) for a, b in zip(begin, begin + length)]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(first + row)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
+                    pa.array(length), pa.array(crc, pa.int64()),
+                ], names=schema.names)
+
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(step, schema)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
