@@ -9,6 +9,9 @@ Leading words are the first two, unless both are very common; then further words
 no leading words stand for more suffixes than fit in a task.  Phrases of very common words alone lie in several
 groups, and their counts are added up.  Equal suffixes of a task travel as one.
 
+No phrase is frequent with a rare word in it, so suffixes end before rare words as they do at a stop.  Tasks know
+frequent words by a bitmap of fixed size; the rare ones it lets through cost room, but change no count.
+
 Words are compared by 64-bit hashes.  For a billion different words the odds are about 3 % that any two agree.
 """
 
@@ -20,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +37,11 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[list(BLANKS)] = 1
 KINDS[list(STOPS)] = 2
 
-#: Words of text taken at once, at about six bytes each; a longer text is taken whole.
-SLICE_BYTES = 8 << 20
+#: Bytes of text taken at once; a longer text is taken whole.
+SLICE_BYTES = 4 << 20
+
+#: Bits of the map of frequent words.
+MAP_BITS = 1 << 26
 
 
 def split_pieces(texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
@@ -86,7 +93,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "hash", "word").agg(F.sum("count").alias("count"))
 
 
-def suffix_bundles(docs: DataFrame, groups: int, common: np.ndarray) -> DataFrame:
+def frequent_map(frequent: DataFrame) -> np.ndarray:
+    """A bitmap in which every ``hash`` of ``frequent`` is set."""
+    bit = F.pmod("hash", F.lit(MAP_BITS)) + 1
+    parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for part, own in parts.collect():
+        bits[(part - 1) * len(own):part * len(own)] = np.frombuffer(own, np.uint8)
+    return bits
+
+
+def suffix_bundles(docs: DataFrame, groups: int, common: np.ndarray, frequent: Broadcast) -> DataFrame:
     """Suffixes of two words or more by language and group, as bundles.
 
     A bundle holds its number of suffixes and of different words, how often each suffix occurs, the words' hashes,
@@ -94,14 +111,20 @@ def suffix_bundles(docs: DataFrame, groups: int, common: np.ndarray) -> DataFram
     """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, pieces, hashes in by_language(batches):
-            hashes = np.append(hashes, np.uint64(0))  # the end of a piece
-            end = len(hashes) - 1
-            codes = np.concatenate([words.indices.to_numpy(), np.full(LONGEST, end)]).astype(np.int32)
-            pieces = np.concatenate([pieces, np.full(LONGEST, -1)])
+            end = len(hashes)
+            bit = hashes % np.uint64(MAP_BITS)
+            kept = frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+            hashes = np.append(hashes, np.uint64(0))  # the end of a suffix
+            codes = words.indices.to_numpy()
+            on = kept[codes]
+            # A rare word begins a piece of its own, which is then dropped.
+            pieces = (pieces + np.cumsum(~on))[on]
+            codes = np.append(codes[on], np.full(LONGEST, end, np.int32))
+            pieces = np.append(pieces, np.full(LONGEST, -1))
             n = len(pieces) - LONGEST
-            suffix = np.stack([np.where(pieces[i:i + n] == pieces[:n], codes[i:i + n], end) for i in range(LONGEST)])
-            suffix = suffix[:, suffix[1] != end]
-            if not suffix.shape[1]:
+            begins = np.flatnonzero(pieces[:n] == pieces[1:n + 1])
+            suffix = np.stack([np.where(pieces[begins + i] == pieces[begins], codes[begins + i], end) for i in range(LONGEST)])
+            if not len(begins):
                 continue
             often = np.isin(hashes, common)
             often[end] = True
@@ -197,6 +220,7 @@ def frequent_phrases(docs: DataFrame, least: int, group_words: int, common_words
     """Words with their counts, and phrases of two words or more found ``least`` times or more as lists of hashes."""
     words = stored(word_counts(docs), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 0
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_map(words.where(F.col("count") >= least)))
     # At most one word in ``common_words`` can be in this list.
     common = np.array([r[0] for r in words.where(F.col("count") > common_words).select("hash").collect()], np.int64).view(np.uint64)
 
@@ -210,7 +234,7 @@ def frequent_phrases(docs: DataFrame, least: int, group_words: int, common_words
                          pa.array([c for *_, c in whole + part], pa.int64()), pa.array([True] * len(whole) + [False] * len(part), pa.bool_())],
                         names=["lang", "words", "count", "whole"])
 
-    counted = stored(suffix_bundles(docs, total // group_words + 1, common).groupBy("lang", "group")
+    counted = stored(suffix_bundles(docs, total // group_words + 1, common, frequent).groupBy("lang", "group")
                      .applyInArrow(step, "lang string, words array<long>, count long, whole boolean"), "phrases")
     added = counted.where("not whole").groupBy("lang", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return words, counted.where("whole").select("lang", "words", "count").union(added)
