@@ -10,7 +10,8 @@ no leading words stand for more suffixes than fit in a task.  Phrases of very co
 groups, and their counts are added up.  Equal suffixes of a task travel as one.
 
 No phrase is frequent with a rare word in it, so suffixes end before rare words as they do at a stop.  Tasks know
-frequent words by a bitmap of fixed size; the rare ones it lets through cost room, but change no count.
+frequent words by a bitmap of fixed size; the rare ones it lets through cost room, but change no count.  The most
+frequent words, a million at most, travel as their ranks and all others as hashes.
 
 Words are compared by 64-bit hashes.  For a billion different words the odds are about 3 % that any two agree.
 """
@@ -43,6 +44,9 @@ SLICE_BYTES = 4 << 20
 #: Bits of the map of frequent words.
 MAP_BITS = 1 << 26
 
+#: A word has a rank if it makes up more than one in so many of all words, so there are no more ranks than that.
+MOST_RANKS = 1 << 20
+
 
 def split_pieces(texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
     """Lower-cased words (A to Z) of texts in order, and the number of the piece each lies in."""
@@ -103,55 +107,61 @@ def frequent_map(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
-def suffix_bundles(docs: DataFrame, groups: int, common: np.ndarray, frequent: Broadcast) -> DataFrame:
+def suffix_bundles(docs: DataFrame, groups: int, common: int, ranked: Broadcast, frequent: Broadcast) -> DataFrame:
     """Suffixes of two words or more by language and group, as bundles.
 
-    A bundle holds its number of suffixes and of different words, how often each suffix occurs, the words' hashes,
-    and the suffixes as numbers of those words, one place after another.
+    ``ranked`` holds the hashes of the words with a rank, the ``common`` first of which are very common, and ``frequent`` the
+    map of frequent words.  In a suffix 0 stands for the end, then come ranks (from 1) and then the bundle's other words.
+    A bundle holds its numbers of suffixes and of other words, how often each suffix occurs, the other words' hashes,
+    and the suffixes byte by byte, the lowest bytes first.
     """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(ranked.value)
+        ordered = np.append(ranked.value[order], np.uint64(0))
         for lang, words, pieces, hashes in by_language(batches):
-            end = len(hashes)
             bit = hashes % np.uint64(MAP_BITS)
             kept = frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-            hashes = np.append(hashes, np.uint64(0))  # the end of a suffix
+            at = np.searchsorted(ordered[:-1], hashes)
+            with_rank = ordered[at] == hashes
+            numbers = np.zeros(len(hashes) + 1, np.int32)
+            numbers[1:][with_rank] = order[at[with_rank]] + 1
+            numbers[1:][~with_rank] = len(order) + 1 + np.arange((~with_rank).sum())
+            others, hashes = hashes[~with_rank], np.append(np.uint64(0), hashes)
+
             codes = words.indices.to_numpy()
             on = kept[codes]
             # A rare word begins a piece of its own, which is then dropped.
-            pieces = (pieces + np.cumsum(~on))[on]
-            codes = np.append(codes[on], np.full(LONGEST, end, np.int32))
-            pieces = np.append(pieces, np.full(LONGEST, -1))
-            n = len(pieces) - LONGEST
-            begins = np.flatnonzero(pieces[:n] == pieces[1:n + 1])
-            suffix = np.stack([np.where(pieces[begins + i] == pieces[begins], codes[begins + i], end) for i in range(LONGEST)])
+            pieces = np.append((pieces + np.cumsum(~on))[on], np.full(LONGEST, -1))
+            codes = np.append(codes[on] + 1, np.zeros(LONGEST, np.int32))
+            begins = np.flatnonzero((pieces[:-1] == pieces[1:]) & (pieces[1:] >= 0))
             if not len(begins):
                 continue
-            often = np.isin(hashes, common)
-            often[end] = True
-            route = whole = np.zeros(suffix.shape[1], np.uint64)
-            on = np.ones(suffix.shape[1], bool)
+            suffix = np.stack([np.where(pieces[begins + i] == pieces[begins], codes[begins + i], 0) for i in range(LONGEST)])
+            often = numbers <= common
+            route = whole = np.zeros(len(begins), np.uint64)
+            on = np.ones(len(begins), bool)
             for i, word in enumerate(suffix):
                 whole = mixed(whole * np.uint64(3) + hashes[word])
                 route = np.where(on, whole, route)
                 if i:
                     on &= often[suffix[0]] & often[word]
             group = route % np.uint64(groups)
-            order = np.argsort(group << np.uint64(40) | route >> np.uint64(44) << np.uint64(20) | whole >> np.uint64(44))
-            suffix, group = suffix[:, order], group[order]
-            new = np.ones(len(order), bool)
+            place = np.argsort(group << np.uint64(40) | route >> np.uint64(44) << np.uint64(20) | whole >> np.uint64(44))
+            suffix, group = numbers[suffix[:, place]], group[place]
+            new = np.ones(len(place), bool)
             new[1:] = (suffix[:, 1:] != suffix[:, :-1]).any(0)
-            times = np.diff(np.append(np.flatnonzero(new), len(order))).astype(np.uint32)
+            times = np.diff(np.append(np.flatnonzero(new), len(place))).astype(np.uint32)
             suffix, group = suffix[:, new], group[new]
             cuts = np.append(np.flatnonzero(np.diff(group, prepend=groups)), len(group))
-            place = np.empty(len(hashes), np.int32)
             bundles = []
             for a, b in zip(cuts, cuts[1:]):
-                own = suffix[:, a:b]
-                used = np.unique(own)
-                place[used] = np.arange(len(used))
-                small = np.uint16 if len(used) < 1 << 16 else np.uint32
-                bundles.append(b"".join([np.array([b - a, len(used)], np.int64).tobytes(), times[a:b].tobytes(),
-                                         hashes[used].tobytes(), place[own].astype(small).tobytes()]))
+                own = suffix[:, a:b].copy()
+                other = own > len(order)
+                used, own[other] = np.unique(own[other], return_inverse=True)
+                own[other] += len(order) + 1
+                bundles.append(b"".join([
+                    np.array([b - a, len(used)], np.int64).tobytes(), times[a:b].tobytes(), others[used - len(order) - 1].tobytes(),
+                    own.view(np.uint8).reshape(-1, 4).T.tobytes()]))
             yield pa.RecordBatch.from_arrays([
                 pa.array([lang] * len(bundles)), pa.array(group[cuts[:-1]].astype(np.int64)), pa.array(bundles, pa.binary()),
             ], names=["lang", "group", "bundle"])
@@ -159,25 +169,28 @@ def suffix_bundles(docs: DataFrame, groups: int, common: np.ndarray, frequent: B
     return docs.mapInArrow(step, "lang string, group long, bundle binary")
 
 
-def unbundle(bundles: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words in order (0, the end of a piece, first), the suffixes as places in them, and their counts."""
+def unbundle(bundles: list[bytes], ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (first 0 for the end), the suffixes as places among them, and how often each occurs."""
     parts = []
     for data in bundles:
-        n, used = np.frombuffer(data, np.int64, 2)
-        small = np.uint16 if used < 1 << 16 else np.uint32
-        times = np.frombuffer(data, np.uint32, n, 16)
-        hashes = np.frombuffer(data, np.uint64, used, 16 + 4 * n)
-        parts.append((times, hashes, np.frombuffer(data, small, offset=16 + 4 * n + 8 * used).reshape(LONGEST, n)))
-    hashes = np.unique(np.concatenate([np.zeros(1, np.uint64), *(p[1] for p in parts)]))
-    suffixes = np.concatenate([np.searchsorted(hashes, own).astype(np.int32)[codes] for _, own, codes in parts], axis=1)
-    return hashes, suffixes, np.concatenate([p[0] for p in parts]).astype(np.int64)
-
-
-def count_phrases(suffixes: np.ndarray, times: np.ndarray, common: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+        n, others = np.frombuffer(data, np.int64, 2)
+        own = np.frombuffer(data, np.uint64, others, 16 + 4 * n)
+        suffix = np.frombuffer(data, np.uint8, offset=16 + 4 * n + 8 * others).reshape(4, -1).T.copy().view(np.int32)
+        parts.append((np.frombuffer(data, np.uint32, n, 16), own, suffix.reshape(LONGEST, n)))
+    others = np.unique(np.concatenate([own for _, own, _ in parts]))
+    for _, own, suffix in parts:
+        other = suffix > len(ranked)
+        suffix[other] = np.searchsorted(others, own)[suffix[other] - len(ranked) - 1] + len(ranked) + 1
+    return (np.concatenate([np.zeros(1, np.uint64), ranked, others]), np.concatenate([p[2] for p in parts], axis=1),
+            np.concatenate([p[0] for p in parts]).astype(np.int64))
+
+
+def count_phrases(suffixes: np.ndarray, times: np.ndarray, common: int, least: int) -> list[tuple[int, int, int]]:
     """Phrases found ``least`` times or more: a suffix that begins with each, its words and its count.
 
     Multikey quicksort: each part is split by the words at one depth into smaller, equal and larger ones, and only the
-    equal ones go on to the next depth.  Phrases of common words alone are left out, unless they have full length.
+    equal ones go on to the next depth.  Phrases of the ``common`` first words alone are left out, unless they have full
+    length.
     """
     found, last = [], len(suffixes) - 1
     todo = [(np.arange(len(times)), 0, True)]
@@ -193,7 +206,7 @@ def count_phrases(suffixes: np.ndarray, times: np.ndarray, common: np.ndarray, l
         count = int(times[same].sum())
         if not pivot or count < least:
             continue
-        within = spread and bool(common[pivot])
+        within = spread and pivot <= common
         if depth and (depth == last or not within):
             found.append((int(same[0]), depth + 1, count))
         if depth < last:
@@ -201,18 +214,18 @@ def count_phrases(suffixes: np.ndarray, times: np.ndarray, common: np.ndarray, l
     return found
 
 
-def count_common(suffixes: np.ndarray, times: np.ndarray, common: np.ndarray) -> list[tuple[int, int, int]]:
-    """Every phrase of common words alone, but for those of full length, in the form of :func:`count_phrases`."""
+def count_common(suffixes: np.ndarray, times: np.ndarray, common: int) -> list[tuple[int, int, int]]:
+    """Every phrase of the ``common`` first words alone, but for those of full length, in the form of :func:`count_phrases`."""
     found = []
-    rows = np.flatnonzero(common[suffixes[0]])
-    key = suffixes[0][rows].astype(np.int64)
-    for depth in range(1, len(suffixes) - 1):
-        on = common[suffixes[depth][rows]]
+    rows, key = np.arange(len(times)), np.zeros(len(times), np.int64)
+    for depth, words in enumerate(suffixes[:-1]):
+        on = (words[rows] > 0) & (words[rows] <= common)
         rows, key = rows[on], key[on]
-        _, first, key = np.unique(key * len(common) + suffixes[depth][rows], return_index=True, return_inverse=True)
-        counts = np.zeros(len(first), np.int64)
-        np.add.at(counts, key, times[rows])
-        found += zip(rows[first].tolist(), [depth + 1] * len(first), counts.tolist())
+        _, first, key = np.unique(key * (common + 1) + words[rows], return_index=True, return_inverse=True)
+        if depth:
+            counts = np.zeros(len(first), np.int64)
+            np.add.at(counts, key, times[rows])
+            found += zip(rows[first].tolist(), [depth + 1] * len(first), counts.tolist())
     return found
 
 
@@ -221,27 +234,27 @@ def frequent_phrases(docs: DataFrame, least: int, group_words: int, common_words
     words = stored(word_counts(docs), "word-counts")
     total = words.agg(F.sum("count")).first()[0] or 0
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_map(words.where(F.col("count") >= least)))
-    # At most one word in ``common_words`` can be in this list.
-    common = np.array([r[0] for r in words.where(F.col("count") > common_words).select("hash").collect()], np.int64).view(np.uint64)
+    ranks = words.where((F.col("count") >= least) & (F.col("count") > total / MOST_RANKS)).orderBy(F.desc("count"), "hash").select("hash", "count").toPandas()
+    common = int((ranks["count"] > common_words).sum())
+    ranked = docs.sparkSession.sparkContext.broadcast(ranks["hash"].to_numpy(np.int64).view(np.uint64))
 
     def step(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, suffixes, times = unbundle(table.column("bundle").to_pylist())
-        often = np.isin(hashes, common)
-        whole = count_phrases(suffixes, times, often, least)
-        part = count_common(suffixes, times, often)
+        hashes, suffixes, times = unbundle(table.column("bundle").to_pylist(), ranked.value)
+        whole = count_phrases(suffixes, times, common, least)
+        part = count_common(suffixes, times, common)
         phrases = [hashes[suffixes[:n, row]].view(np.int64) for row, n, _ in whole + part]
         return pa.table([pa.array([key[0].as_py()] * len(phrases), pa.string()), pa.array(phrases, pa.list_(pa.int64())),
                          pa.array([c for *_, c in whole + part], pa.int64()), pa.array([True] * len(whole) + [False] * len(part), pa.bool_())],
                         names=["lang", "words", "count", "whole"])
 
-    counted = stored(suffix_bundles(docs, total // group_words + 1, common, frequent).groupBy("lang", "group")
+    counted = stored(suffix_bundles(docs, total // group_words + 1, common, ranked, frequent).groupBy("lang", "group")
                      .applyInArrow(step, "lang string, words array<long>, count long, whole boolean"), "phrases")
     added = counted.where("not whole").groupBy("lang", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return words, counted.where("whole").select("lang", "words", "count").union(added)
 
 
-def collocations(docs: DataFrame, least: int = 100, top: int = 2000, group_words: int = 2_000_000,
-                 common_words: int = 4_000_000) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, top: int = 2000, group_words: int = 1_000_000,
+                 common_words: int = 2_000_000) -> DataFrame:
     """The ``top`` phrases of each language that occur most above chance.
 
     Texts are split at stops and line breaks, and phrases of 2 to 5 words found ``least`` times or more are scored by
