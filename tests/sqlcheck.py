@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "raw_patients", "raw_encounters", "raw_prescriptions", "raw_lab_results", "raw_vital_signs",
     "curated_patients", "curated_encounters", "curated_lab_results", "metering", "query_history",
-    "query_log", "monthly_budget", "events",
+    "query_log", "monthly_budget", "events", "clinical_notes", "policy_log", "refresh_log", "catalog_entries",
 )
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow import schemas
+from wardflow import config, schemas
 from wardflow.operators import snapshots
 from wardflow.sources import sinks
 from wardflow.sources.tables import SchemaMismatch, load, read_table
@@ -128,3 +128,55 @@ def test_failed_move_leaves_the_earlier_table(spark, scratch, monkeypatch):
     with pytest.raises(OSError):
         sinks.replace_table(spark.range(5), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_removal_of_old_versions_can_stop_and_go_on(spark, scratch, monkeypatch):
+    path = f"{scratch}/fact"
+    snapshot = f"{scratch}/fact.snapshot"
+    spark.range(9).write.parquet(snapshot)
+    spark.range(7).write.parquet(f"{path}.previous-other-process")
+    for n in (1, 2, 3):
+        sinks.replace_table(spark.range(n), path)
+    with pytest.raises(Exception):
+        sinks.replace_table(spark.range(4).select(F.raise_error(F.lit("broken off")).cast("long").alias("id")), path)
+    assert len(sinks.stored_versions(spark, path)) == 5
+    real, deleted = config.delete_folder, []
+
+    def stops_after_one(session, folder):
+        if deleted:
+            raise OSError("stopped")
+        real(session, folder)
+        deleted.append(folder)
+
+    monkeypatch.setattr(config, "delete_folder", stops_after_one)
+    with pytest.raises(OSError):
+        sinks.remove_old_versions(spark, path)
+    assert spark.read.parquet(path).count() == 3
+    monkeypatch.setattr(config, "delete_folder", real)
+    # What another process wrote is counted, but stays.
+    assert sinks.remove_old_versions(spark, path) == 2 == sinks.remove_old_versions(spark, path)
+    assert spark.read.parquet(path).count() == 3 and spark.read.parquet(snapshot).count() == 9
+
+
+def test_removal_restores_a_table_whose_replacement_stopped(spark, scratch):
+    path = f"{scratch}/fact"
+    sinks.replace_table(spark.range(1), path)
+    sinks.replace_table(spark.range(2), path)
+    assert config.rename_path(spark, path, f"{path}.previous-99999999T000000")  # as if stopped before the new rows took their place
+    assert sinks.remove_old_versions(spark, path) == 1 and spark.read.parquet(path).count() == 2
+
+
+def test_typed_read_refuses_one_file_without_a_column(spark, scratch):
+    rows = spark.createDataFrame([("W", 1)], "warehouse_name string, bytes_scanned long")
+    rows.write.parquet(f"{scratch}/t")
+    read_table(spark, f"{scratch}/t", rows.schema)
+    rows.drop("bytes_scanned").write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(SchemaMismatch, match="bytes_scanned"):
+        read_table(spark, f"{scratch}/t", rows.schema)
+
+
+def test_csv_times_have_a_fraction_only_where_there_is_one(spark, scratch):
+    rows = spark.sql("select timestamp_ntz'2024-01-02 10:00:00' as t union all select timestamp_ntz'2024-01-02 10:00:00.25'")
+    back = sinks.export_csv(rows, f"{scratch}/times")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/times").distinct().collect()) == ["2024-01-02 10:00:00", "2024-01-02 10:00:00.25", "t"]
+    assert sorted(back.collect()) == sorted(rows.collect())

@@ -98,3 +98,19 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.rename(s, d))
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of what lies directly in the folder ``path``; empty when it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f"{path}/{status.getPath().getName()}" for status in fs.listStatus(hpath)]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` with all it holds on Spark's file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True):
+        raise OSError(f"could not delete {path}")

@@ -158,6 +158,33 @@ def validate_change_logs(logs: Mapping[str, DataFrame], keys: Mapping[str, str])
     return report, quarantine
 
 
+def record_history(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Every version of each record with its period of validity.
+
+    Columns: the key, ``version`` (from 1), ``columns`` unchanged, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    An insert or update opens a version, unless the open version has the same
+    ``columns``.  The next version or a delete closes it, and a change after a
+    delete always opens a new one.  Changes are ordered by log position alone;
+    copies and unusable operations don't count.  Everything is worked out over
+    one ordering of each key's changes, so the log is shuffled once.
+    """
+    w = Window.partitionBy(key).orderBy(SEQ)
+    valid = changes.filter(F.col(OP).isin(*VALID_OPS)).select(
+        key, F.struct(*columns).alias("_now"), (F.col(OP) == "DELETE").alias("_gone"), "_cdc_timestamp", SEQ)
+    once = valid.withColumn("_copied", F.lag(SEQ).over(w)).filter(~F.col(SEQ).eqNullSafe(F.col("_copied")))
+    seen = once.withColumns({"_before": F.lag("_now").over(w), "_was_gone": F.coalesce(F.lag("_gone").over(w), F.lit(True))})
+    # Deletes of what isn't there and updates that change nothing are no events.
+    events = seen.filter(F.when(F.col("_gone") | F.col("_was_gone"), F.col("_gone") != F.col("_was_gone"))
+                         .otherwise(~F.col("_now").eqNullSafe(F.col("_before"))))
+    numbered = events.select(
+        "*", F.count_if(~F.col("_gone")).over(w).alias("version"), F.lead("_cdc_timestamp").over(w).alias("valid_to"),
+        F.lead(SEQ).over(w).isNull().alias("is_current"))
+    return numbered.filter(~F.col("_gone")).select(
+        key, "version", *[F.col("_now")[c].alias(c) for c in columns], F.col("_cdc_timestamp").alias("valid_from"),
+        "valid_to", "is_current")
+
+
 def evolve_schema(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Union of changes written before and after a source column was added.
 
@@ -167,18 +194,15 @@ def evolve_schema(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def refresh_status(refresh_log: DataFrame, as_of: str, stale_after_minutes: int = 30) -> DataFrame:
-    """Per maintained table: target lag, mode, last and next refresh, minutes since, freshness.
+    """The latest refresh of each maintained table up to ``as_of``, and whether the table is stale by then.
 
-    Takes the latest refresh record of each table; tables refreshed more
-    than ``stale_after_minutes`` ago are STALE, the others FRESH.
+    Later refreshes don't count, and a table without an earlier one has no row.  STALE means that more than
+    ``stale_after_minutes`` minute boundaries have passed since.
     """
-    latest = refresh_log.groupBy("schema_name", "name").agg(
-        F.max_by(F.struct("target_lag", "refresh_mode", "warehouse_name", "data_timestamp", "last_refresh_time",
-                          "next_refresh_time"), F.col("last_refresh_time")).alias("_r"))
-    minutes = dates.minute_diff(F.col("_r.last_refresh_time"), dates.ts(as_of))
-    return latest.select(
-        "schema_name", "name", F.col("_r.target_lag").alias("target_lag"), F.col("_r.refresh_mode").alias("refresh_mode"),
-        F.col("_r.warehouse_name").alias("warehouse_name"), F.col("_r.data_timestamp").alias("data_timestamp"),
-        F.col("_r.last_refresh_time").alias("last_refresh_time"), F.col("_r.next_refresh_time").alias("next_refresh_time"),
-        minutes.alias("minutes_since_refresh"),
-        F.when(minutes > stale_after_minutes, F.lit("STALE")).otherwise(F.lit("FRESH")).alias("freshness_status"))
+    keys = ("schema_name", "name")
+    columns = [c for c in refresh_log.columns if c not in keys]
+    latest = refresh_log.filter(F.col("last_refresh_time") <= dates.ts(as_of)).groupBy(*keys).agg(
+        F.max_by(F.struct(*columns), "last_refresh_time").alias("_latest")).select(*keys, "_latest.*")
+    minutes = dates.minute_diff(F.col("last_refresh_time"), dates.ts(as_of))
+    return latest.select(*refresh_log.columns, minutes.alias("minutes_since_refresh"),
+                         F.when(minutes > stale_after_minutes, "STALE").otherwise("FRESH").alias("status"))

@@ -54,3 +54,28 @@ def _validate(log: str) -> str:
 
 
 VALIDATE_CHANGE_LOGS_SQL = " UNION ALL ".join(_validate(log) for log in LOGS)
+
+REFRESH_STATUS_SQL = """
+SELECT *, date_diff('minute', last_refresh_time, TIMESTAMP '2024-06-30 23:30:00') AS minutes_since_refresh,
+  CASE WHEN minutes_since_refresh > 30 THEN 'STALE' ELSE 'FRESH' END AS status
+FROM (SELECT DISTINCT * FROM refresh_log WHERE last_refresh_time <= TIMESTAMP '2024-06-30 23:30:00')
+QUALIFY row_number() OVER (PARTITION BY schema_name, name ORDER BY last_refresh_time DESC) = 1
+"""
+
+PATIENT_HISTORY_SQL = """
+WITH log AS (
+  SELECT DISTINCT ON (patient_id, _cdc_sequence) patient_id, _cdc_sequence AS seq, _cdc_timestamp AS at, _cdc_operation = 'DELETE' AS gone,
+    {'first_name': first_name, 'last_name': last_name, 'date_of_birth': date_of_birth, 'gender': gender, 'ssn': ssn, 'phone': phone,
+     'email': email, 'address': address, 'city': city, 'state': state, 'zip_code': zip_code, 'insurance_id': insurance_id} AS v
+  FROM raw_patients WHERE _cdc_operation IN ('INSERT', 'UPDATE', 'DELETE')
+), opened AS (
+  SELECT *, NOT gone AND (coalesce(lag(gone) OVER w, true) OR CAST(lag(v) OVER w AS VARCHAR) <> CAST(v AS VARCHAR)) AS opens
+  FROM log WINDOW w AS (PARTITION BY patient_id ORDER BY seq)
+), ended AS (
+  SELECT o.*, (SELECT min(e.seq) FROM opened e WHERE e.patient_id = o.patient_id AND e.seq > o.seq AND (e.opens OR e.gone)) AS end_seq
+  FROM opened o WHERE opens
+)
+SELECT o.patient_id, row_number() OVER (PARTITION BY o.patient_id ORDER BY o.seq) AS version, unnest(o.v), o.at AS valid_from,
+  e.at AS valid_to, end_seq IS NULL AS is_current
+FROM ended o LEFT JOIN log e ON e.patient_id = o.patient_id AND e.seq = o.end_seq
+"""

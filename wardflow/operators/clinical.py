@@ -15,7 +15,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import dates
@@ -166,6 +166,35 @@ def census_by_hour(ed: DataFrame, hour_col: str) -> DataFrame:
     )
 
 
+def daily_bed_census(encounters: DataFrame, as_of: str) -> DataFrame:
+    """Inpatient admissions, discharges and occupied beds per facility and day, up to the day of ``as_of``.
+
+    Each stay counts as one arrival and one departure, and a running sum over
+    the days gives the occupied beds.  Stays are never joined to the days they
+    span: days without arrivals or departures repeat the sum before them.
+    Days run from a facility's first stay without gaps.  Deleted stays and
+    those that end before they begin are left out; a null facility is one of
+    its own.
+    """
+    today = dates.as_of_date(as_of)
+    stays = encounters.filter((F.col("encounter_type") == "INPATIENT") & F.col("deleted_at").isNull()
+                              & F.coalesce(F.col("discharge_date") >= F.col("encounter_date"), F.col("discharge_date").isNull()))
+
+    def moves(time: str, arrived: int) -> Column:
+        return F.struct(F.to_date(time).alias("day"), F.lit(arrived).alias("arrived"), F.lit(1 - arrived).alias("left"))
+
+    days = stays.select("facility_id", F.explode(F.array(moves("encounter_date", 1), moves("discharge_date", 0))).alias("_m")) \
+        .filter(F.col("_m.day") <= today).groupBy("facility_id", F.col("_m.day").alias("day")) \
+        .agg(F.sum("_m.arrived").alias("admissions"), F.sum("_m.left").alias("discharges"))
+    w = Window.partitionBy("facility_id").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(w), 1), today)
+    runs = days.select("*", F.sum(F.col("admissions") - F.col("discharges")).over(w).alias("occupied"), until.alias("until"))
+    moved = F.col("census_date") == F.col("day")
+    return runs.select("*", F.explode(F.sequence("day", "until")).alias("census_date")).select(
+        "facility_id", "census_date", F.when(moved, F.col("admissions")).otherwise(0).alias("admissions"),
+        F.when(moved, F.col("discharges")).otherwise(0).alias("discharges"), "occupied")
+
+
 def provider_performance(encounters: DataFrame, as_of: str, months: int = 3, k: int = 50) -> DataFrame:
     """Providers of the last ``months`` months ranked by distinct patients seen.
 

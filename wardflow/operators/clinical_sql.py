@@ -110,3 +110,17 @@ SELECT test_code, CAST(count(*) AS BIGINT) AS results,
   CAST(count(*) FILTER (WHERE abnormal_flag = 'CRITICAL') * 100.0 / count(*) AS DOUBLE) AS critical_pct
 FROM l GROUP BY test_code
 """
+
+DAILY_BED_CENSUS_SQL = f"""
+WITH stays AS (
+  SELECT facility_id AS f, CAST(encounter_date AS DATE) AS begun, CAST(discharge_date AS DATE) AS ended
+  FROM curated_encounters
+  WHERE encounter_type = 'INPATIENT' AND deleted_at IS NULL AND (discharge_date IS NULL OR discharge_date >= encounter_date)
+), days AS (
+  SELECT f, CAST(unnest(generate_series(min(begun), {TODAY}, INTERVAL 1 DAY)) AS DATE) AS day FROM stays GROUP BY f
+)
+SELECT days.f AS facility_id, day AS census_date, count(*) FILTER (begun = day) AS admissions, count(*) FILTER (ended = day) AS discharges,
+  count(*) FILTER (begun <= day AND (ended IS NULL OR ended > day)) AS occupied
+FROM days JOIN stays ON stays.f IS NOT DISTINCT FROM days.f
+GROUP BY ALL
+"""

@@ -39,3 +39,15 @@ FROM (VALUES ('chief_complaint_redacted', 'ssn', 0, 0), ('chief_complaint_redact
              ('chief_complaint_redacted', 'ip_address', 0, 0), ('chief_complaint_redacted', 'date', 0, 0),
              ('chief_complaint_redacted', 'email', 0, 0)) v(column_name, kind, rows_with_hits, hits)
 """
+
+POLICY_EVENTS_SQL = "SELECT * FROM policy_log WHERE policy_log_time >= TIMESTAMP '2024-05-31 23:30:00'"
+
+UNMASKED_ACCESS_REPORT_SQL = """
+SELECT user_name, role_name, object_name, count(DISTINCT query_id) AS queries,
+  CAST(sum(coalesce(rows_produced, 0)) AS BIGINT) AS rows_produced, min(start_time) AS first_access, max(start_time) AS last_access
+FROM (SELECT DISTINCT h.query_id, h.user_name, role_name, object_name, rows_produced, start_time
+      FROM query_history h, policy_log p
+      WHERE h.query_id = p.query_id AND policy_kind = 'MASKING_POLICY' AND execution_status = 'SUCCESS'
+        AND role_name IN ('ACCOUNTADMIN', 'CLINICAL_DATA_ENGINEER') AND start_time >= TIMESTAMP '2024-04-01 23:30:00')
+GROUP BY ALL
+"""

@@ -44,6 +44,11 @@ def ed_census(spark: SparkSession, data_dir: str, as_of: str | None = None) -> D
     return ops.ed_census(e, resolve_as_of(spark, as_of))
 
 
+def daily_bed_census(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    (e,) = _curated(spark, data_dir, "encounters")
+    return ops.daily_bed_census(e, resolve_as_of(spark, as_of))
+
+
 def provider_performance(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     (e,) = _curated(spark, data_dir, "encounters")
     return ops.provider_performance(e, resolve_as_of(spark, as_of))

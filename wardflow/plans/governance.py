@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow import schemas
 from wardflow.config import resolve_as_of
-from wardflow.operators import facts
+from wardflow.operators import catalog, changes, facts
 from wardflow.operators import governance as gov
 from wardflow.operators.deid import redact_with_names
 from wardflow.plans import research
-from wardflow.sources.tables import load
+from wardflow.sources.tables import load, table_path
 
 #: Role used by the reports that show what a non-privileged reader sees.
 ANALYST_ROLE = "ANALYST"
@@ -52,20 +56,44 @@ def data_access_audit(spark: SparkSession, data_dir: str, as_of: str | None = No
     return gov.data_access_audit(load(spark, data_dir, "query_history"), resolve_as_of(spark, as_of), db)
 
 
-#: Masking functions that this library attaches to patient columns.
-MASKING_POLICIES = ("mask_ssn", "mask_email", "mask_phone", "mask_name")
+#: Tables of the data folder that the leak scan reads.
+STORED_TABLES = tuple(name for name in schemas.TABLES if name != "events")
+
+
+def phi_leak_scan(spark: SparkSession, data_dir: str, names: Sequence[str] = STORED_TABLES) -> DataFrame:
+    """Identifiers where they don't belong, in every text column that the stored files have, declared or not."""
+    stored = spark.read.option("mergeSchema", "true")
+    return gov.phi_leak_scan({name: stored.parquet(table_path(data_dir, name)) for name in names})
+
+
+def unmasked_access_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return gov.unmasked_access_report(load(spark, data_dir, "query_history"), load(spark, data_dir, "policy_log"),
+                                      resolve_as_of(spark, as_of))
+
+
+def policy_events(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return gov.policy_events(load(spark, data_dir, "policy_log"), resolve_as_of(spark, as_of))
+
+
+def refresh_status(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return changes.refresh_status(load(spark, data_dir, "refresh_log"), resolve_as_of(spark, as_of))
+
+
+def tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.tag_report(load(spark, data_dir, "catalog_entries"))
 
 
 def compliance_report(spark: SparkSession, data_dir: str, as_of: str | None = None,
                       policies: DataFrame | None = None, outputs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Checks of the masking policies and of what analysts and researchers can read.
 
-    ``policies`` is the table of defined policies, by default the library's
-    own; ``outputs`` are the published tables, by default the masked change
+    ``policies`` is the table of defined policies, by default those of the
+    catalogue; ``outputs`` are the published tables, by default the masked change
     log and fact, the redacted notes and the research patients.
     """
     if policies is None:
-        policies = spark.createDataFrame([(name, None) for name in MASKING_POLICIES], "policy_name string, deleted timestamp_ntz")
+        policies = load(spark, data_dir, "catalog_entries").filter(F.col("entry_kind") == "MASKING_POLICY").select(
+            F.col("object_name").alias("policy_name"), "deleted")
     if outputs is None:
         outputs = {"the masked change log": apply_masks(spark, data_dir),
                    "the masked patient fact": masked_patients_fact(spark, data_dir, as_of),

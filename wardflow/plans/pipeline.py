@@ -17,6 +17,7 @@ from wardflow.config import DEFAULT_ROLE, DEFAULT_USER, path_exists, resolve_as_
 from wardflow.operators import changes, cost, facts, governance
 from wardflow.parallel import run_concurrently
 from wardflow.sources.sinks import append_rows, replace_table
+from wardflow.sources.sinks import remove_old_versions as remove_versions
 from wardflow.sources.tables import load, load_logs
 
 #: Facts stored clustered by patient and date, so one patient's rows sit in few files.
@@ -82,6 +83,13 @@ def cdc_to_fact_tables(spark: SparkSession, data_dir: str, as_of: str | None = N
     return _counts_frame(spark, list(written.items()), "table_name string, row_count bigint")
 
 
+def remove_old_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Keep only the current version of each fact table below ``root``; rows and versions left per table."""
+    left = {fact: remove_versions(spark, f"{root}/{fact}") for fact in facts.FACT_BUILDERS}
+    return _counts_frame(spark, [(fact, spark.read.parquet(f"{root}/{fact}").count(), n) for fact, n in left.items()],
+                         "table_name string, row_count bigint, versions_left bigint")
+
+
 def pending_by_log(spark: SparkSession, logs: Mapping[str, DataFrame], consumed: Mapping[str, int] | None) -> dict[str, int]:
     """Pending changes per log (six small numbers brought to the driver)."""
     return {r.stream_name: r.pending_changes for r in changes.pending_changes(logs, consumed).collect()}

@@ -19,6 +19,12 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.current_state(load(spark, data_dir, "raw_lab_results"), "lab_result_id")
 
 
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each patient's record and when it was valid."""
+    columns = [c for c in schemas.entity_columns("raw_patients") if c not in ("patient_id", "created_at", "updated_at")]
+    return changes.record_history(load(spark, data_dir, "raw_patients"), "patient_id", columns)
+
+
 def pending_changes(spark: SparkSession, data_dir: str, consumed: dict | None = None) -> DataFrame:
     return changes.pending_changes(load_logs(spark, data_dir), consumed)
 

@@ -106,6 +106,22 @@ QUERY_LOG = _parse(
 MONTHLY_BUDGET = _parse(
     "budget_month date, warehouse_name string, monthly_budget_usd decimal(10,2), alert_threshold_pct decimal(5,2)"
 )
+CLINICAL_NOTES = _parse(
+    "note_id string, encounter_id string, patient_id string, note_type string, note_time timestamp_ntz, note_text string"
+)
+
+POLICY_LOG = _parse(
+    "policy_name string, policy_kind string, object_name string, object_domain string, query_id string, "
+    "user_name string, policy_log_time timestamp_ntz"
+)
+REFRESH_LOG = _parse(
+    "schema_name string, name string, target_lag string, warehouse_name string, refresh_mode string, "
+    "data_timestamp timestamp_ntz, last_refresh_time timestamp_ntz, next_refresh_time timestamp_ntz"
+)
+CATALOG_ENTRIES = _parse(
+    "entry_kind string, object_database string, object_schema string, object_name string, column_name string, "
+    "ordinal_position int, tag_name string, tag_value string, created timestamp_ntz, deleted timestamp_ntz"
+)
 EVENTS = _parse("event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string")
 
 COST_BASELINE = _parse(
@@ -136,10 +152,14 @@ TABLES = {
     "curated_patients": CURATED_PATIENTS,
     "curated_encounters": CURATED_ENCOUNTERS,
     "curated_lab_results": CURATED_LAB_RESULTS,
+    "clinical_notes": CLINICAL_NOTES,
     "metering": METERING,
     "query_history": QUERY_HISTORY,
     "query_log": QUERY_LOG,
     "monthly_budget": MONTHLY_BUDGET,
+    "policy_log": POLICY_LOG,
+    "refresh_log": REFRESH_LOG,
+    "catalog_entries": CATALOG_ENTRIES,
     "events": EVENTS,
 }
 

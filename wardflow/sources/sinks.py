@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow import config
 from wardflow.config import path_exists, rename_path
 
 #: CSV options used for both writing and reading, so exports round-trip:
@@ -27,9 +28,11 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+#: Tables and folders beside them whose content this process wrote and is done with.  Nothing else is ever deleted.
+_WRITTEN: set[str] = set()
+
 
 def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] | None = None,
                   files: int | None = None) -> DataFrame:
@@ -45,19 +48,57 @@ def replace_table(df: DataFrame, path: str, cluster_by: Sequence[str] | None = N
     spark = df.sparkSession
     if cluster_by:
         df = clustered(df, cluster_by, files)
-    stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     incoming = f"{path}.incoming-{stamp}"
-    df.write.mode("errorifexists").parquet(incoming)
+    try:
+        df.write.mode("errorifexists").parquet(incoming)
+    finally:
+        _WRITTEN.add(incoming)
     earlier = f"{path}.previous-{stamp}" if path_exists(spark, path) else None
-    if earlier and not rename_path(spark, path, earlier):
+    if earlier and not _move(spark, path, earlier):
         raise OSError(f"could not move the earlier content of {path} aside")
-    if not rename_path(spark, incoming, path):
+    if not _move(spark, incoming, path):
         if earlier:
-            rename_path(spark, earlier, path)
+            _move(spark, earlier, path)
         raise OSError(f"could not move the new content into {path}")
     return spark.read.parquet(path)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a table's folder and keep in mind whether this process wrote it."""
+    moved = rename_path(spark, source, target)
+    if moved and source in _WRITTEN:
+        _WRITTEN.remove(source)
+        _WRITTEN.add(target)
+    return moved
+
+
+def stored_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the table at ``path``: its current version, earlier ones and remains of broken writes."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    beside = (f"{name}.previous-", f"{name}.incoming-")
+    return sorted(p for p in config.list_folder(spark, folder) if (own := p[len(folder) + 1:]) == name or own.startswith(beside))
+
+
+def remove_old_versions(spark: SparkSession, path: str) -> int:
+    """Delete all but the current version of the table at ``path``; return the versions still stored.
+
+    Should a replacement have stopped after it moved the current version
+    aside, that one is moved back first, so the table stays readable whenever
+    this stops, and running it again finishes the work.  Only folders that
+    :func:`replace_table` wrote in this process are deleted.  Those of other
+    processes stay and are counted, since their writes may still be going on.
+    """
+    earlier = [p for p in stored_versions(spark, path) if p.startswith(f"{path}.previous-")]
+    if earlier and not path_exists(spark, path) and not _move(spark, earlier[-1], path):
+        raise OSError(f"could not move {earlier[-1]} back to {path}")
+    for old in stored_versions(spark, path):
+        if old != path and old in _WRITTEN:
+            config.delete_folder(spark, old)
+            _WRITTEN.remove(old)
+    return len(stored_versions(spark, path))
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``; existing files are never touched."""
     df.write.mode("append").parquet(path)
@@ -70,9 +111,15 @@ def export_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Write headered CSV into a new folder and read it back with ``schema``."""
+    """Write headered CSV into a new folder and read it back with ``schema``.
+
+    Times are written as ``yyyy-MM-dd HH:mm:ss``, with a fraction only where there is one.
+    """
+    times = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    schema = schema or df.schema
+    df = df.withColumns(times) if times else df
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return read_csv(df.sparkSession, path, schema or df.schema)
+    return read_csv(df.sparkSession, path, schema)
 
 
 #: Marker for a quoted empty field while reading, so it stays apart from NULL.

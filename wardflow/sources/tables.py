@@ -9,6 +9,8 @@ the Parquet reader.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -55,18 +57,48 @@ def _state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` when a file lacks a declared column.
+
+    Reads the footer of each file, many at once.  The schemas of most files are the same text, which is looked
+    at once only.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def columns(file: str, known: dict[str, set[str]] = {}) -> set[str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            stored = reader.getFooter().getFileMetaData().getSchema()
+        finally:
+            reader.close()
+        text = stored.toString()
+        if text not in known:
+            known[text] = {field.getName() for field in stored.getFields()}
+        return known[text]
+
+    with ThreadPoolExecutor(16) as pool:
+        for file, found in zip(files, pool.map(columns, files)):
+            missing = [name for name in declared.fieldNames() if name not in found]
+            if missing:
+                raise SchemaMismatch(f"{file}: missing column " + ", ".join(missing))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan Parquet at ``path`` with its declared ``schema``, refusing mismatches.
 
     The stored schema is merged over all files (footers only), so a file that
-    stores a column with another type fails the check as well.  A passed
+    stores a column with another type fails the check, and so does a file
+    without a column that others have.  A passed
     check is remembered for the same state of the folder, so repeated scans of
     unchanged files skip the footer job.
     """
     key = (path, schema.json(), *_state(spark, path))
     if key not in _CHECKED:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-        check_schema(stored, schema, path)
+        stored = spark.read.option("mergeSchema", "true").parquet(path)
+        check_schema(stored.schema, schema, path)
+        check_files(spark, stored.inputFiles(), schema)
         _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
