@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow import schemas
 from wardflow.plans import cost, research
+from wardflow.sources import sinks
 from wardflow.sources.tables import load, table_path
 from wardflow.streaming import jobs
 
@@ -48,36 +49,51 @@ def test_plans_do_not_show_the_secret(spark, sf001):
     assert "sha2" in plan.getvalue() and secret not in plan.getvalue()
 
 
-def test_dashboard_cache_refreshes_on_new_encounters(spark, sf001, scratch):
-    src = f"{scratch}/enc"
-    enc = load(spark, sf001, "curated_encounters")
-    half_a, half_b = enc.randomSplit([0.5, 0.5], seed=4)
-    half_a.write.parquet(src)
-    patients = load(spark, sf001, "curated_patients")
-    known = patients.filter(F.xxhash64("patient_id") % 2 == 0)  # the others are added while the cache runs
+def test_dashboard_cache_equals_a_recount_after_every_kind_of_change(spark, sf001, scratch):
+    encounters, patients = load(spark, sf001, "curated_encounters"), load(spark, sf001, "curated_patients")
     target = f"{scratch}/cache"
+    ids = [r.encounter_id for r in encounters.orderBy("encounter_id").limit(2).collect()]
+    idle = patients.join(encounters, "patient_id", "left_anti").agg(F.min("patient_id")).first()[0]
+    moved = encounters.withColumn("patient_id", F.when(F.col("encounter_id") == ids[0], idle).otherwise(F.col("patient_id")))
+    removed = moved.filter(F.col("encounter_id") != ids[1])
+    for now in (encounters.limit(50), encounters, moved, removed):
+        got = jobs.refresh_dashboard_cache(patients, now, target)
+        counts = {r.patient_id: r["count"] for r in now.select("patient_id", "encounter_id").distinct().groupBy("patient_id").count().collect()}
+        assert {r.patient_id: r.encounter_count for r in got.collect()} == {r.patient_id: counts.get(r.patient_id, 0) for r in patients.collect()}
+    assert sinks.stored_versions(spark, target) == [target]
 
-    def encounters():
-        return spark.read.schema(schemas.CURATED_ENCOUNTERS).parquet(src)
 
-    q = jobs.start_dashboard_cache(spark, src, encounters, target, f"{scratch}/cp", trigger={"processingTime": "1 second"})
+def test_dashboard_cache_keeps_up_by_itself(spark, sf001, scratch):
+    encounters, patients = load(spark, sf001, "curated_encounters"), load(spark, sf001, "curated_patients")
+    folder, target = f"{scratch}/encounters", f"{scratch}/cache"
+    encounters.limit(10).write.parquet(folder)
+
+    def total():
+        return jobs.read_dashboard_cache(patients, target).agg(F.sum("encounter_count")).first()[0]
+
+    refreshes = []
+
+    def read():
+        refreshes.append(1)
+        return spark.read.schema(schemas.CURATED_ENCOUNTERS).parquet(folder)
+
+    q = jobs.start_dashboard_cache(spark, lambda: patients, read, target, f"{scratch}/clock", "1 second")
     try:
-        q.processAllAvailable()
-        first = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(known, target).collect()}
-        half_b.write.mode("append").parquet(src)
-        q.processAllAvailable()
-        second = {r.patient_id: r.encounter_count for r in jobs.read_dashboard_cache(patients, target).collect()}
+        deadline = time.time() + 90
+        while len(refreshes) < 2 and time.time() < deadline:
+            time.sleep(0.2)
+        encounters.limit(0).union(encounters.orderBy("encounter_id").limit(30)).write.mode("append").parquet(folder)
+        seen = len(refreshes)
+        while len(refreshes) < seen + 3 and time.time() < deadline:
+            time.sleep(0.2)
     finally:
         q.stop()
-    counts = {r.patient_id: r.n for r in enc.groupBy("patient_id").agg(F.count_distinct("encounter_id").alias("n")).collect()}
-    assert second == {r.patient_id: counts.get(r.patient_id, 0) for r in patients.collect()}
-    assert len(first) < len(second) and 0 < sum(first.values()) < sum(second.values())
-    assert spark.read.parquet(f"{target}/dashboard_cache_changes").count() > 0
+    assert 10 < total() <= 40
 
 
 def test_daily_clock_calls_refresh(spark, scratch):
     calls = []
-    q = jobs.start_daily_refresh(spark, lambda: calls.append(time.time()), f"{scratch}/clock", interval="1 second")
+    q = jobs.start_clock(spark, "clock", lambda: calls.append(time.time()), f"{scratch}/clock", interval="1 second")
     try:
         deadline = time.time() + 60
         while len(calls) < 2 and time.time() < deadline:

@@ -138,19 +138,6 @@ def test_backfill_then_follow_matches_full_rebuild(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0
 
 
-def test_compacted_state_reads_the_same(spark, sf001, scratch):
-    raw = load(spark, sf001, "raw_lab_results")
-    src = _split(raw, f"{scratch}/src", 4)
-    root = f"{scratch}/state"
-    q = jobs.start_current_state(spark, "raw_lab_results", src, root, max_files_per_trigger=1, compact_every=2)
-    sio.run_to_end(q)
-    sink = f"{root}/state_raw_lab_results"
-    assert list(sio._bases(spark, sink)) == [2]
-    got = jobs.read_current_state(spark, root, "raw_lab_results")
-    want = changes.current_state(raw, "lab_result_id")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
 def test_continuous_summary_refresh_follows_changes(spark, sf001, scratch):
     from wardflow.operators import facts
 
@@ -169,8 +156,7 @@ def test_continuous_summary_refresh_follows_changes(spark, sf001, scratch):
     finally:
         for q in queries.values():
             q.stop()
-    assert spark.read.parquet(f"{root}/patient_summary_changes").count() > 0
-    got = jobs.read_patient_summary(spark, root).drop("summary_updated_at", "age")
+    got = spark.read.parquet(f"{root}/patient_summary").drop("summary_updated_at", "age")
     want = facts.patient_summary(*[load(spark, sf001, log) for log in jobs.SUMMARY_LOGS], "2024-06-30 23:30:00") \
         .drop("summary_updated_at", "age")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -186,21 +172,17 @@ def test_staging_with_bounded_copy_delay(spark, sf001, scratch):
     assert got.count() == staging.stage_vital_signs(raw, "2024-06-30 23:30:00").count()
 
 
-def test_state_survives_a_crash_while_compacting(spark, sf001, scratch):
+def test_rows_of_an_unfinished_batch_are_not_read(spark, sf001, scratch):
     raw = load(spark, sf001, "raw_lab_results")
     src = _split(raw, f"{scratch}/src", 3)
     root = f"{scratch}/state"
     jobs.stream_current_state(spark, "raw_lab_results", src, root, max_files_per_trigger=1)
-    sink, key = f"{root}/state_raw_lab_results", schemas.LOG_KEYS["raw_lab_results"]
-    # What a crash leaves: folders with some rows, but without the mark of a finished write.
-    for folder in (f"{sink}_base/upto=2-crashed", f"{sink}/batch_id=3"):
-        raw.limit(5).withColumn("_cdc_sequence", F.lit(10**12)).write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    want = changes.current_state(raw, key)
-    for _ in range(2):
-        got = jobs.read_current_state(spark, root, "raw_lab_results")
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-        assert sio.compact_upserts(spark, sink, schemas.TABLES["raw_lab_results"], key) == 2
+    # What a crash leaves: a folder with some rows, but without the mark of a finished write.
+    raw.limit(5).withColumn("_cdc_sequence", F.lit(10**12)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/state_raw_lab_results/batch_id=3")
+    want = changes.current_state(raw, "lab_result_id")
+    got = jobs.read_current_state(spark, root, "raw_lab_results")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     _split(_late_changes(raw), src, 1, start=5)
     got = jobs.stream_current_state(spark, "raw_lab_results", src, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -214,16 +196,11 @@ def test_summary_follows_a_lab_that_moves_to_another_patient(spark, sf001, scrat
     paths = {log: _split(rows, f"{scratch}/{log}", 1) for log, rows in raw.items()}
     jobs.patient_summary_refresh(spark, paths, root, as_of)
     lab = changes.current_state(raw["raw_lab_results"], "lab_result_id").orderBy("lab_result_id").limit(1)
-    old = lab.first().patient_id
-    new = changes.current_state(raw["raw_patients"], "patient_id").where(F.col("patient_id") != old).agg(F.min("patient_id")).first()[0]
+    new = changes.current_state(raw["raw_patients"], "patient_id").where(F.col("patient_id") != lab.first().patient_id).agg(F.min("patient_id")).first()[0]
     moved = lab.withColumn("patient_id", F.lit(new)).withColumn("_cdc_sequence", F.lit(10**12).cast("long")).withColumn(
         "_cdc_operation", F.lit("UPDATE"))
     moved.write.mode("append").parquet(paths["raw_lab_results"])
-    jobs.stream_current_state(spark, "raw_lab_results", paths["raw_lab_results"], root)
-    touched = jobs.touched_patients(spark, root, "raw_lab_results", 1)
-    assert {r.patient_id for r in touched.collect()} == {old, new}
-    jobs.refresh_touched_patients(spark, root, as_of, touched)
-    got = jobs.read_patient_summary(spark, root).drop("summary_updated_at")
+    got = jobs.patient_summary_refresh(spark, paths, root, as_of).drop("summary_updated_at")
     raw["raw_lab_results"] = raw["raw_lab_results"].unionByName(moved)
     want = facts.patient_summary(*raw.values(), as_of).drop("summary_updated_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

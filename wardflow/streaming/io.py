@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,7 +51,7 @@ def batch_writer(root: str, shape: Callable[[DataFrame, int], DataFrame] | None
 
     A folder already committed by an earlier attempt of the same batch is left
     as it is, so retries and restarts never write a batch twice.  ``after``
-    runs once the batch is committed (compaction, downstream refreshes).
+    runs once the batch is committed, for example to refresh what depends on it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -120,53 +119,13 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return read_batches(spark, root, schema, after=newest - 1).drop(BATCH_COL)
 
 
-BASE_DIR = "_base"
-
-
-def _bases(spark: SparkSession, root: str) -> dict[int, str]:
-    """Finished bases of an upsert sink: the batch each one reaches up to, and its folder name."""
-    names = finished_folders(spark, f"{root}{BASE_DIR}")
-    return {int(name.partition("=")[2].partition("-")[0]): name for name in names}
-
-
-def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Stored changes of an upsert sink, unresolved: the newest base and all batches after it."""
-    bases = _bases(spark, root)
-    if not bases:
-        return read_appended(spark, root, schema)
-    upto = max(bases)
-    base = spark.read.schema(schema).parquet(f"{root}{BASE_DIR}/{bases[upto]}")
-    return base.unionByName(read_batches(spark, root, schema, after=upto).drop(BATCH_COL))
-
-
 def latest_versions(rows: DataFrame, key: str, order: str = "_cdc_sequence") -> DataFrame:
     """Per key the row with the greatest ``order``: a rank-1 window, limited inside each task."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str,
-                 prefilter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Current rows of an upsert sink: the latest change per key, without keys whose latest is a delete.
-
-    ``prefilter`` narrows the stored changes first; it must keep or drop all
-    versions of a key together.
-    """
-    rows = read_versions(spark, root, schema)
-    latest = latest_versions(prefilter(rows) if prefilter else rows, key)
+def read_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
+    """Current rows of an upsert sink: the latest change per key, without keys whose latest is a delete."""
+    latest = latest_versions(read_appended(spark, root, schema), key)
     return latest.filter(F.col("_cdc_operation") != F.lit("DELETE"))
-
-
-def compact_upserts(spark: SparkSession, root: str, schema: T.StructType, key: str) -> int | None:
-    """Write the latest change per key of an upsert sink as a new base; return the batch it reaches up to.
-
-    Later reads start from the base instead of replaying every batch.  Delete
-    markers are kept, so a change that arrives late cannot bring its key
-    back.  Each attempt writes a folder of its own: what a crash left
-    unfinished is never read and never in the way.
-    """
-    upto = max(_batch_ids(spark, root), default=None)
-    if upto is not None and upto not in _bases(spark, root):
-        base = latest_versions(read_versions(spark, root, schema), key)
-        base.write.parquet(f"{root}{BASE_DIR}/upto={upto}-{uuid.uuid4().hex[:12]}")
-    return upto

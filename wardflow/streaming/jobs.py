@@ -10,8 +10,8 @@ on the same root resumes from its checkpoints.
 
 from __future__ import annotations
 
+import itertools
 import threading
-import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +24,13 @@ from wardflow.functions.text import full_name
 from wardflow.operators import changes, facts
 from wardflow.operators.staging import STAGERS
 from wardflow.parallel import run_concurrently
+from wardflow.sources.sinks import remove_old_versions, replace_table
 from wardflow.streaming.io import (
-    compact_upserts, finished_folders, latest_versions, read_appended, read_latest, read_stream, read_upserts,
-    read_versions, run_to_end, start, use_disk_backed_state,
+    read_appended, read_latest, read_stream, read_upserts, run_to_end, start, use_disk_backed_state,
 )
 
 STAGE_LAG = {"processingTime": "5 minutes"}
 SUMMARY_LAG = {"processingTime": "15 minutes"}
-CACHE_LAG = {"processingTime": "1 minute"}
 
 
 def _paths(root: str, name: str) -> tuple[str, str]:
@@ -94,33 +93,20 @@ def cdc_stream_to_staging(spark: SparkSession, log_paths: Mapping[str, str], roo
 
 # -- current state ------------------------------------------------------------
 
-#: Batches between compactions of a current-state sink.
-COMPACT_EVERY = 50
-
-
 def start_current_state(spark: SparkSession, log: str, path: str, root: str, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY,
-                        after: Callable[[int], object] | None = None):
+                        max_files_per_trigger: int | None = None, after: Callable[[int], object] | None = None):
     """Stream a change log into an upsert sink of the latest change per key.
 
     Each batch is reduced to its latest change per key and appended, delete
     markers included; reads pick the latest over all batches.  So a delete
     consumed earlier still beats a later-arriving change with a smaller
-    sequence, across restarts, without any streaming state.  Every
-    ``compact_every`` batches the sink is compacted into a base, so reads
-    never replay the whole history.  ``after`` runs before that.
+    sequence, across restarts, without any streaming state.  ``after`` runs
+    once a batch is stored.
     """
     key = schemas.LOG_KEYS[log]
     s = read_stream(spark, path, schemas.TABLES[log], max_files_per_trigger)
     cp, sink = _paths(root, f"state_{log}")
-
-    def follow_up(batch_id: int) -> None:
-        if after is not None:
-            after(batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_upserts(spark, sink, schemas.TABLES[log], key)
-
-    return start(s, f"state_{log}", cp, sink, "append", trigger=trigger, after=follow_up,
+    return start(s, f"state_{log}", cp, sink, "append", trigger=trigger, after=after,
                  shape=lambda batch, _id: changes.latest_per_key(batch, key))
 
 
@@ -160,91 +146,17 @@ def read_fact(spark: SparkSession, root: str, fact: str, as_of: str) -> DataFram
 
 SUMMARY_LOGS = ("raw_patients", "raw_encounters", "raw_prescriptions", "raw_lab_results")
 
-REFRESH_COL = "refresh_id"
-LIVE_COL = "is_live"
-
-
-def _summary(spark: SparkSession, root: str, as_of: str, touched: DataFrame | None) -> DataFrame:
-    def current(log: str) -> DataFrame:
-        key = schemas.LOG_KEYS[log]
-        if touched is None:
-            return read_current_state(spark, root, log)
-
-        def ever_theirs(rows: DataFrame) -> DataFrame:
-            # A key may have moved between patients, so all its versions are resolved before its owner counts.
-            return rows.join(rows.join(touched, "patient_id", "left_semi").select(key).distinct(), key, "left_semi")
-
-        rows = read_upserts(spark, f"{root}/state_{log}", schemas.TABLES[log], key, prefilter=ever_theirs)
-        return rows.join(touched, "patient_id", "left_semi")
-
-    return facts.summarize_patients(*map(current, SUMMARY_LOGS), as_of, updated_at=F.localtimestamp())
-
-
-def touched_patients(spark: SparkSession, root: str, log: str, batch_id: int) -> DataFrame:
-    """Patients whose rows a batch changed, with those the changed keys belonged to before."""
-    key, sink = schemas.LOG_KEYS[log], f"{root}/state_{log}"
-    keys = spark.read.schema(schemas.TABLES[log]).parquet(f"{sink}/batch_id={batch_id}").select(key).distinct()
-    return read_versions(spark, sink, schemas.TABLES[log]).join(keys, key, "left_semi").select("patient_id").distinct()
-
-
-def write_base(df: DataFrame, root: str, name: str, refresh_id: int | None = None) -> int:
-    """Store ``df`` as a full version of table ``name`` below ``root``; return its refresh id."""
-    refresh_id = refresh_id or time.time_ns()
-    df.write.mode("errorifexists").parquet(f"{root}/{name}_base/{REFRESH_COL}={refresh_id}")
-    return refresh_id
-
-
-def write_changes(rows: DataFrame, keys: DataFrame, key: str, root: str, name: str,
-                  refresh_id: int | None = None) -> int:
-    """Store new rows for some keys of table ``name``; keys in ``keys`` without a row are removed."""
-    refresh_id = refresh_id or time.time_ns()
-    live = rows.withColumn(LIVE_COL, F.lit(True))
-    gone = keys.select(key).distinct().join(rows.select(key), key, "left_anti")
-    markers = gone.select(key, *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
-                                 if f.name != key], F.lit(False).alias(LIVE_COL))
-    live.unionByName(markers).write.mode("errorifexists").parquet(
-        f"{root}/{name}_changes/{REFRESH_COL}={refresh_id}")
-    return refresh_id
-
-
-def read_refreshed(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
-    """Table ``name``: its newest full version plus later changes, the latest row per key."""
-    def refreshes(kind: str) -> list[int]:
-        return [int(folder.partition("=")[2]) for folder in finished_folders(spark, f"{root}/{name}_{kind}")]
-
-    top = max(refreshes("base"))
-    rows = spark.read.option("basePath", f"{root}/{name}_base").parquet(
-        f"{root}/{name}_base/{REFRESH_COL}={top}").withColumn(LIVE_COL, F.lit(True))
-    later = [f"{root}/{name}_changes/{REFRESH_COL}={i}" for i in refreshes("changes") if i > top]
-    if later:
-        rows = rows.unionByName(spark.read.option("basePath", f"{root}/{name}_changes").parquet(*later))
-    return latest_versions(rows, key, REFRESH_COL).filter(F.col(LIVE_COL)).drop(REFRESH_COL, LIVE_COL)
-
+def refresh_patient_summary(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    """Recompute the patient summary from the streamed state and replace the stored one."""
+    current = [read_current_state(spark, root, log) for log in SUMMARY_LOGS]
+    return _refreshed(facts.summarize_patients(*current, as_of, updated_at=F.localtimestamp()), f"{root}/patient_summary")
 
-def refresh_patient_summary(spark: SparkSession, root: str, as_of: str, refresh_id: int | None = None) -> DataFrame:
-    """Recompute every patient's summary from the streamed state and write it as a new base.
 
-    Readers start from the newest base, so rows of patients who are no
-    longer live disappear with it.
-    """
-    write_base(_summary(spark, root, as_of, None), root, "patient_summary", refresh_id)
-    return read_patient_summary(spark, root)
-
-
-def refresh_touched_patients(spark: SparkSession, root: str, as_of: str, touched: DataFrame,
-                             refresh_id: int | None = None) -> None:
-    """Recompute the summary of the ``touched`` patients only and store it as a change.
-
-    Each change holds one row per touched patient: its new summary, or a
-    removal when the patient is no longer live.
-    """
-    ids = touched.select("patient_id").where("patient_id is not null").distinct()
-    write_changes(_summary(spark, root, as_of, ids), ids, "patient_id", root, "patient_summary", refresh_id)
-
-
-def read_patient_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The current patient summary: the newest base plus later changes, latest per patient."""
-    return read_refreshed(spark, root, "patient_summary", "patient_id")
+def _refreshed(df: DataFrame, path: str) -> DataFrame:
+    """Replace the stored result of a job that does so again and again, keeping no earlier version."""
+    stored = replace_table(df, path)
+    remove_old_versions(df.sparkSession, path)
+    return stored
 
 
 def patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, str], root: str, as_of: str,
@@ -260,39 +172,31 @@ def start_patient_summary_refresh(spark: SparkSession, log_paths: Mapping[str, s
                                   trigger: dict | None = None) -> dict:
     """Keep the patient summary current: four log streams, each refreshing it after a batch.
 
-    The first batch writes a full summary; after that each batch recomputes
-    only the patients it touched and stores them as an increment, so a
-    refresh costs in proportion to the change, not to the table.  With the
-    default 15-minute trigger a change reaches the summary within one
-    trigger interval plus one refresh.  Refreshes from the four streams are
-    serialised.  Pair with :func:`start_daily_refresh` calling
-    :func:`refresh_patient_summary`, so ages follow the date.
+    With the default 15-minute trigger a change reaches the summary within one
+    trigger interval plus one refresh.  Refreshes wait for one another, and one that finds all batches
+    covered by an earlier refresh does nothing.  Pair with :func:`start_clock` calling
+    :func:`refresh_patient_summary` once a day, so ages follow the date.
     """
-    lock = threading.Lock()
-
-    def refresh_for(log: str):
-        def after(batch_id: int) -> None:
-            with lock:
-                now = dates.py_ts_now()
-                if not finished_folders(spark, f"{root}/patient_summary_base"):
-                    refresh_patient_summary(spark, root, now)
-                else:
-                    refresh_touched_patients(spark, root, now, touched_patients(spark, root, log, batch_id))
-        return after
-
-    return {log: start_current_state(spark, log, log_paths[log], root, trigger or SUMMARY_LAG, after=refresh_for(log))
+    lock, waiting = threading.Lock(), itertools.count(1)
+    newest = covered = 0
+
+    def after(_batch_id: int) -> None:
+        nonlocal newest, covered
+        mine = newest = next(waiting)
+        with lock:
+            if mine > covered:
+                upto = newest
+                refresh_patient_summary(spark, root, dates.py_ts_now())
+                covered = upto
+
+    return {log: start_current_state(spark, log, log_paths[log], root, trigger or SUMMARY_LAG, after=after)
             for log in SUMMARY_LOGS}
 
 
-def start_daily_refresh(spark: SparkSession, refresh: Callable[[], object], checkpoint: str,
-                        interval: str = "1 day"):
-    """Call ``refresh`` once per ``interval`` from a rate-source stream.
-
-    Age and "last year" change with the date alone, so summaries are also
-    recomputed on this clock even when no change arrives.
-    """
+def start_clock(spark: SparkSession, name: str, refresh: Callable[[], object], checkpoint: str, interval: str = "1 day"):
+    """Call ``refresh`` once per ``interval`` from a rate-source stream, whether or not anything has changed."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (ticks.writeStream.queryName("daily_refresh").option("checkpointLocation", checkpoint)
+    return (ticks.writeStream.queryName(name).option("checkpointLocation", checkpoint)
             .foreachBatch(lambda _df, _id: refresh()).trigger(processingTime=interval).start())
 
 
@@ -350,13 +254,12 @@ def stream_critical_alerts(spark: SparkSession, labs_path: str, patients: DataFr
                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per critical lab result, with the patient's name and phone.
 
-    Critical results are stored once each, whatever is delivered again and
-    however often the job restarts.  Names and phones are joined when the
-    alerts are read, so a patient who is added later gets theirs too.
+    Critical results are stored as they arrive.  Reading the alerts removes
+    what was delivered again and joins names and phones, so the stream keeps
+    no state, and a patient who is added later gets theirs too.
     """
-    use_disk_backed_state(spark)
     s = read_stream(spark, labs_path, schemas.CURATED_LAB_RESULTS, max_files_per_trigger)
-    crit = s.filter(F.col("abnormal_flag") == F.lit("CRITICAL")).dropDuplicates(["lab_result_id"])
+    crit = s.filter(F.col("abnormal_flag") == F.lit("CRITICAL"))
     cp, sink = _paths(root, "critical_labs")
     q = start(crit, "critical_labs", cp, sink, "append", trigger=trigger)
     if not trigger or "availableNow" in trigger:
@@ -366,7 +269,7 @@ def stream_critical_alerts(spark: SparkSession, labs_path: str, patients: DataFr
 
 def read_critical_alerts(spark: SparkSession, patients: DataFrame, root: str) -> DataFrame:
     """Alerts for the critical results stored so far whose patient is in ``patients``."""
-    labs = read_appended(spark, f"{root}/critical_labs", schemas.CURATED_LAB_RESULTS)
+    labs = read_appended(spark, f"{root}/critical_labs", schemas.CURATED_LAB_RESULTS).dropDuplicates(["lab_result_id"])
     who = patients.select("patient_id", "first_name", "last_name", "phone")
     return labs.join(who, "patient_id").select(
         "lab_result_id", "patient_id", full_name(F.col("first_name"), F.col("last_name")).alias("patient_name"),
@@ -393,54 +296,35 @@ def stream_phi_scan(spark: SparkSession, encounters_path: str, root: str, column
 
 # -- dashboard cache -------------------------------------------------------------
 
-def encounter_counts(encounters: DataFrame) -> DataFrame:
-    """Different encounters per patient id, whether or not the patient is known."""
-    return encounters.where("patient_id is not null").groupBy("patient_id").agg(
-        F.count_distinct("encounter_id").alias("encounter_count"))
-
-
 def refresh_dashboard_cache(patients: DataFrame, encounters: DataFrame, target: str) -> DataFrame:
-    """Recount all encounters as they are now and store the counts as a new base."""
-    write_base(encounter_counts(encounters), target, "dashboard_cache")
+    """Recount the encounters of every patient id as they are now and replace the stored counts."""
+    counts = encounters.where("patient_id is not null").groupBy("patient_id").agg(
+        F.count_distinct("encounter_id").alias("encounter_count"))
+    _refreshed(counts, target)
     return read_dashboard_cache(patients, target)
 
 
-def refresh_dashboard_patients(encounters: DataFrame, touched: DataFrame, target: str) -> None:
-    """Recount only the ``touched`` patients and store their counts as a change."""
-    ids = touched.select("patient_id").where("patient_id is not null").distinct()
-    counts = encounter_counts(encounters.join(ids, "patient_id", "left_semi"))
-    write_changes(counts, ids, "patient_id", target, "dashboard_cache")
-
-
 def read_dashboard_cache(patients: DataFrame, target: str) -> DataFrame:
     """The cached encounter count of each of ``patients``, 0 when there is none."""
-    counts = read_refreshed(patients.sparkSession, target, "dashboard_cache", "patient_id")
+    counts = patients.sparkSession.read.parquet(target)
     return patients.select("patient_id").join(counts, "patient_id", "left").select(
         "patient_id", F.coalesce("encounter_count", F.lit(0)).cast("bigint").alias("encounter_count"))
 
 
-def start_dashboard_cache(spark: SparkSession, encounters_path: str, load_encounters: Callable[[], DataFrame],
-                          target: str, checkpoint: str, trigger: dict | None = None):
-    """Keep the cache fresh as new encounter files arrive, at most every minute.
+def start_dashboard_cache(spark: SparkSession, load_patients: Callable[[], DataFrame], load_encounters: Callable[[], DataFrame],
+                          target: str, checkpoint: str, interval: str = "1 minute"):
+    """Refresh the cache once per ``interval``.
 
-    The first batch counts all encounters; later batches recount only the
-    patients whose encounters arrived, reading the table as it is then.
-    Patients are joined when the cache is read, so new ones show at once.
+    It runs on a clock and counts anew each time, reading two columns.  New
+    files alone wouldn't tell of encounters that were removed or moved to
+    another patient.
     """
-    s = read_stream(spark, encounters_path, schemas.CURATED_ENCOUNTERS)
-
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        if not finished_folders(spark, f"{target}/dashboard_cache_base"):
-            write_base(encounter_counts(load_encounters()), target, "dashboard_cache")
-        else:
-            refresh_dashboard_patients(load_encounters(), batch, target)
-
-    return (s.writeStream.queryName("dashboard_cache").option("checkpointLocation", checkpoint)
-            .foreachBatch(refresh).trigger(**(trigger or CACHE_LAG)).start())
+    return start_clock(spark, "dashboard_cache", lambda: refresh_dashboard_cache(load_patients(), load_encounters(), target),
+                       checkpoint, interval)
 
 
 __all__ = [
     "backfill_then_follow", "cdc_stream_to_staging", "patient_summary_refresh", "refresh_dashboard_cache",
-    "start_dashboard_cache", "start_daily_refresh", "stream_critical_alerts", "stream_current_state",
+    "start_clock", "start_dashboard_cache", "stream_critical_alerts", "stream_current_state",
     "stream_ed_census", "stream_phi_scan",
 ]
