@@ -14,7 +14,7 @@ differ too much, and what remains linked forms a group.  This loses no link:
   be all it has in common with a partner also meets others by its first n-grams, rare ones first and then in
   hash order: linked texts share one of them.
 * Where over ``MOST_PAIRS`` texts have an equal part, each is linked with the first of them, unchecked.
-* A large group is split into blocks, and every pair of blocks is searched.
+* A group with many n-grams is split into blocks, and every pair of blocks is searched.
 """
 
 from __future__ import annotations
@@ -168,13 +168,14 @@ def t_occurrence(sets: list[np.ndarray], percent: int, split: int | None = None)
     return links
 
 
-def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 5_000, keys_per_task: int = 1_000_000,
+def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 1_500_000, keys_per_task: int = 1_000_000,
                  sample: int = 20_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached by links.  Texts are compared whole, as
     sets of ``width``-word runs.  Equal sets count as one text until the end.  Texts without words link with
-    nothing; rows without an id have no component.  Rows that share an id are one node.
+    nothing; rows without an id have no component.  Rows that share an id are one node.  A task searches up
+    to two blocks of about ``block`` n-grams.
     """
     spark, rows = docs.sparkSession, docs.select("doc_id", "text")
 
@@ -237,9 +238,9 @@ def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int
 
     # Only one text of each kind is searched; groups of one kind are done.
     members = kinds.where("id is not null").join(groups, F.col("id") == F.col("node")).select("id", *same, "component")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
     members = stored(members.join(sizes, "component"), "text-groups")
-    bundles = 1 + members.count() // block
+    bundles = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // block
     blocks = F.ceil(F.col("size") / block).cast("int")
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
