@@ -82,6 +82,12 @@ def minute_diff(start: Column, end: Column) -> Column:
     ).cast("bigint")
 
 
+def micros(c: Column) -> Column:
+    """Microseconds from 1970 to a time, whatever the session's zone."""
+    minutes = F.unix_date(F.to_date(c)).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def year_diff(start: Column, end: Column) -> Column:
     """Year boundaries: ``year(end) - year(start)``."""
     return (F.year(end) - F.year(start)).cast("int")

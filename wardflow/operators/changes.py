@@ -193,6 +193,31 @@ def evolve_schema(older: DataFrame, newer: DataFrame) -> DataFrame:
     return older.unionByName(newer, allowMissingColumns=True)
 
 
+def target_lag_report(refresh_log: DataFrame, as_of: str) -> DataFrame:
+    """How long each maintained table held data older than its target lag allows, up to ``as_of``.
+
+    From one refresh to the next a table holds data as of the refresh's
+    ``data_timestamp``.  It is late once more time than the refresh's own target
+    lag has passed since then; a lag in words that can't be read is never
+    exceeded.  Copies of a refresh count once.
+    """
+    keys = ["schema_name", "name"]
+    w = Window.partitionBy(*keys).orderBy("last_refresh_time")
+    begin = dates.micros(F.col("last_refresh_time"))
+    lag = F.regexp_extract(F.upper("target_lag"), r"^([0-9]+)\s+(SECOND|MINUTE|HOUR|DAY)S?$", 1).try_cast("bigint")
+    unit = F.regexp_extract(F.upper("target_lag"), r"(SECOND|MINUTE|HOUR|DAY)S?$", 1)
+    seconds = F.when(unit == "SECOND", 1).when(unit == "MINUTE", 60).when(unit == "HOUR", 3600).otherwise(86_400)
+    periods = refresh_log.filter(F.col("last_refresh_time") <= dates.ts(as_of)).dropDuplicates([*keys, "last_refresh_time"]).select(
+        *keys, begin.alias("begin"), F.coalesce(F.lead(begin).over(w), dates.micros(dates.ts(as_of))).alias("end"),
+        (dates.micros(F.coalesce("data_timestamp", "last_refresh_time")) + lag * seconds * 1_000_000).alias("due"))
+    late = F.greatest(F.coalesce(F.col("end") - F.greatest("begin", "due"), F.lit(0)), F.lit(0))
+    late = F.when(F.col("due").isNull(), 0).otherwise(late)
+    return periods.withColumn("late", late).groupBy(*keys).agg(
+        F.count("*").alias("refreshes"), (F.sum(F.col("end") - F.col("begin")) / 1e6).alias("observed_seconds"),
+        (F.sum("late") / 1e6).alias("late_seconds"), F.count_if(F.col("late") > 0).alias("late_refreshes"),
+        F.try_divide(F.sum("late"), F.sum(F.col("end") - F.col("begin"))).alias("late_share"))
+
+
 def refresh_status(refresh_log: DataFrame, as_of: str, stale_after_minutes: int = 30) -> DataFrame:
     """The latest refresh of each maintained table up to ``as_of``, and whether the table is stale by then.
 

@@ -79,3 +79,20 @@ SELECT o.patient_id, row_number() OVER (PARTITION BY o.patient_id ORDER BY o.seq
   e.at AS valid_to, end_seq IS NULL AS is_current
 FROM ended o LEFT JOIN log e ON e.patient_id = o.patient_id AND e.seq = o.end_seq
 """
+
+TARGET_LAG_REPORT_SQL = """
+WITH refreshes AS (
+  SELECT DISTINCT ON (schema_name, name, last_refresh_time) schema_name, name, last_refresh_time AS begun,
+    coalesce(data_timestamp, last_refresh_time) + try_cast(CASE WHEN regexp_matches(target_lag, '^[0-9]+ +(second|minute|hour|day)s?$', 'i')
+      THEN target_lag END AS INTERVAL) AS due
+  FROM refresh_log WHERE last_refresh_time <= TIMESTAMP '2024-06-30 23:30:00'
+), periods AS (
+  SELECT *, coalesce(lead(begun) OVER (PARTITION BY schema_name, name ORDER BY begun), TIMESTAMP '2024-06-30 23:30:00') AS ended FROM refreshes
+), late AS (
+  SELECT *, date_diff('microsecond', begun, ended) AS held,
+    CASE WHEN due IS NULL THEN 0 ELSE greatest(date_diff('microsecond', greatest(begun, due), ended), 0) END AS over FROM periods
+)
+SELECT schema_name, name, count(*) AS refreshes, sum(held) / 1e6 AS observed_seconds, sum(over) / 1e6 AS late_seconds,
+  count(*) FILTER (over > 0) AS late_refreshes, CASE WHEN sum(held) > 0 THEN sum(over) / sum(held) END AS late_share
+FROM late GROUP BY ALL
+"""

@@ -166,6 +166,38 @@ def cost_alerts(anomalies: DataFrame, as_of: str, threshold: float = 2.0, alert_
         F.lit(None).cast("timestamp_ntz").alias("acknowledged_at"))
 
 
+HOUR = 3_600_000_000
+
+
+def cost_attribution(metering: DataFrame, history: DataFrame, rate: float = 2.0) -> DataFrame:
+    """Metered credits per month, warehouse and user whose queries ran at the time; idle hours have a null user.
+
+    The credits of a metered hour are split in proportion to the time each
+    query ran within it.  Queries meet only the hours that they touch: both
+    sides are joined by warehouse and clock hour.
+    """
+    hours = metering.select("warehouse_name", "start_time", F.col("credits_used").cast("double").alias("credits"),
+                            dates.micros(F.col("start_time")).alias("begin"))
+    begin = dates.micros(F.col("start_time"))
+    runs = history.filter(F.col("warehouse_name").isNotNull() & (F.col("total_elapsed_time") > 0)).select(
+        "warehouse_name", "user_name", begin.alias("from"), (begin + F.col("total_elapsed_time") * 1000).alias("to"))
+
+    def clock_hours(first, last):
+        return F.explode(F.sequence(F.floor(first / HOUR), F.floor((last - 1) / HOUR))).alias("clock_hour")
+
+    met = hours.select("warehouse_name", "begin", clock_hours(F.col("begin"), F.col("begin") + HOUR)).join(
+        runs.select("*", clock_hours(F.col("from"), F.col("to"))), ["warehouse_name", "clock_hour"])
+    # A metered hour can touch two clock hours; a query in both counts in the first they share.
+    first = F.floor(F.greatest("begin", "from") / HOUR)
+    ran = F.least(F.col("to"), F.col("begin") + HOUR) - F.greatest("begin", "from")
+    used = met.filter((F.col("clock_hour") == first) & (ran > 0)).groupBy("warehouse_name", "begin", "user_name").agg(F.sum(ran).alias("ran"))
+    share = F.coalesce(F.col("ran") / F.sum("ran").over(Window.partitionBy("warehouse_name", "begin")), F.lit(1.0))
+    return hours.join(used, ["warehouse_name", "begin"], "left").select(
+        F.trunc("start_time", "month").alias("usage_month"), "warehouse_name", "user_name", (F.col("credits") * share).alias("credits")) \
+        .groupBy("usage_month", "warehouse_name", "user_name").agg(
+            F.sum("credits").alias("credits"), (F.sum("credits") * rate).alias("cost_usd"))
+
+
 def cost_spikes(metering: DataFrame, as_of: str, multiplier: float = 2.0, days: int = 30) -> DataFrame:
     """Warehouse-days whose credits exceed ``multiplier`` times the warehouse's daily mean."""
     daily = daily_credits(metering, dates.minus(as_of, days=days))

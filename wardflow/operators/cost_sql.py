@@ -172,3 +172,17 @@ SELECT load_id, CAST(sum(execution_time_ms) AS DOUBLE) AS load_ms, CAST(count(*)
   CAST(count(*) FILTER (WHERE success = false) AS BIGINT) AS failed, min(timestamp) AS started_at
 FROM query_log WHERE load_id IS NOT NULL GROUP BY load_id
 """
+
+COST_ATTRIBUTION_SQL = """
+WITH ran AS (
+  SELECT m.warehouse_name AS w, m.start_time AS t, q.user_name AS u, sum(date_diff('microsecond', greatest(m.start_time, q.start_time),
+    least(m.start_time + INTERVAL 1 HOUR, q.start_time + total_elapsed_time * INTERVAL 1 MILLISECOND))) AS ran
+  FROM metering m JOIN query_history q ON q.warehouse_name = m.warehouse_name AND total_elapsed_time > 0
+    AND q.start_time < m.start_time + INTERVAL 1 HOUR AND q.start_time + total_elapsed_time * INTERVAL 1 MILLISECOND > m.start_time
+  GROUP BY ALL
+), shares AS (SELECT *, ran / sum(ran) OVER (PARTITION BY w, t) AS share FROM ran)
+SELECT CAST(date_trunc('month', start_time) AS DATE) AS usage_month, warehouse_name, u AS user_name,
+  sum(CAST(credits_used AS DOUBLE) * coalesce(share, 1)) AS credits, 2 * credits AS cost_usd
+FROM metering LEFT JOIN shares ON w = warehouse_name AND t = start_time
+GROUP BY usage_month, warehouse_name, u
+"""

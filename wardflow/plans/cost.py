@@ -79,6 +79,10 @@ def read_alert_log(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return spark.read.schema(schemas.COST_ALERT_LOG).parquet(path) if path_exists(spark, path) else None
 
 
+def cost_attribution(spark: SparkSession, data_dir: str, rate: float = 2.0) -> DataFrame:
+    return ops.cost_attribution(load(spark, data_dir, "metering"), load(spark, data_dir, "query_history"), rate)
+
+
 def cost_spikes(spark: SparkSession, data_dir: str, as_of: str | None = None, multiplier: float = 2.0) -> DataFrame:
     return ops.cost_spikes(_metering(spark, data_dir), resolve_as_of(spark, as_of), multiplier)
 

@@ -79,6 +79,10 @@ def refresh_status(spark: SparkSession, data_dir: str, as_of: str | None = None)
     return changes.refresh_status(load(spark, data_dir, "refresh_log"), resolve_as_of(spark, as_of))
 
 
+def target_lag_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return changes.target_lag_report(load(spark, data_dir, "refresh_log"), resolve_as_of(spark, as_of))
+
+
 def tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.tag_report(load(spark, data_dir, "catalog_entries"))
 
