@@ -101,3 +101,29 @@ def test_compliance_report_finds_raw_identifiers_and_missing_policies(spark, sf0
     policies = spark.sql("select 'mask_ssn' as policy_name, cast(null as timestamp_ntz) as deleted")
     rows = governance.compliance_report(spark, sf001, policies=policies, outputs={"contacts": published}).collect()
     assert [(r.status, r.found) for r in rows] == [("NON-COMPLIANT", 1), ("NON-COMPLIANT", 1)]
+
+
+def test_prevalence_counts_each_live_patient_once(spark, sf001):
+    conditions = {"diabetes_count": "E11", "hypertension_count": "I10", "copd_count": "J44"}
+    codes = {}
+    for e in pq.read_table(f"{sf001}/curated_encounters.parquet").to_pylist():
+        codes.setdefault(e["patient_id"], set()).add(e["diagnosis_code"])
+    want = {}
+    for p in pq.read_table(f"{sf001}/curated_patients.parquet").to_pylist():
+        if p["deleted_at"] is None:
+            has = [any(c.startswith(prefix) for c in codes.get(p["patient_id"], ())) for prefix in conditions.values()]
+            counts = want.setdefault(p["gender"], [0] * 4)
+            want[p["gender"]] = [n + x for n, x in zip(counts, [1, *has])]
+    got, rows = {}, clinical_jobs.disease_prevalence(spark, sf001).collect()
+    for r in rows:
+        got[r.gender] = [n + r[c] for n, c in zip(got.get(r.gender, [0] * 4), ("total_patients", *conditions))]
+        assert math.isclose(r.diabetes_prevalence_pct, 100 * r.diabetes_count / r.total_patients)
+    assert got == want and len({(r.age_group, r.gender) for r in rows}) == len(rows)
+
+
+def test_synthetic_tables_belong_together(spark, sf001, scratch):
+    counts = {r.table_name: r.row_count for r in synthetic.synthetic_clinical_tables(spark, sf001, n=200, root=scratch).collect()}
+    tables = {name: spark.read.parquet(f"{scratch}/{name}") for name in counts}
+    assert counts == {name: df.count() for name, df in tables.items()} and counts["patients"] == 200
+    assert tables["encounters"].join(tables["patients"], "patient_id", "left_anti").count() == 0
+    assert tables["lab_results"].join(tables["encounters"], ["encounter_id", "patient_id"], "left_anti").count() == 0

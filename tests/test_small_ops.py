@@ -45,7 +45,7 @@ def test_refresh_status_labels_by_age_of_last_refresh(spark):
     log = spark.createDataFrame(rows, "schema_name string, name string, target_lag string, warehouse_name string, "
                                       "refresh_mode string, data_timestamp timestamp_ntz, last_refresh_time timestamp_ntz, "
                                       "next_refresh_time timestamp_ntz")
-    got = {r.name: (r.minutes_since_refresh, r.freshness_status) for r in changes.refresh_status(log, AS_OF).collect()}
+    got = {r.name: (r.minutes_since_refresh, r.status) for r in changes.refresh_status(log, AS_OF).collect()}
     assert got == {"stg_a": (30, "FRESH"), "stg_b": (31, "STALE")}
 
 
