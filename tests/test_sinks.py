@@ -180,3 +180,27 @@ def test_csv_times_have_a_fraction_only_where_there_is_one(spark, scratch):
     back = sinks.export_csv(rows, f"{scratch}/times")
     assert sorted(r.value for r in spark.read.text(f"{scratch}/times").distinct().collect()) == ["2024-01-02 10:00:00", "2024-01-02 10:00:00.25", "t"]
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_restore_takes_the_newest_snapshot_before_the_damage(spark, scratch):
+    root, live = f"{scratch}/snapshots", f"{scratch}/live"
+    rows = lambda *found: spark.createDataFrame(list(found), "id int, name string")
+    for day, found in (("2024-04-01", rows((1, "old"))), ("2024-05-01", rows((1, "a"), (2, None)))):
+        snapshots.snapshot_table(found, root, day, "tester")
+    snapshots.snapshot_table(rows((1, "late")), root, "2024-05-14 12:00:00", "tester")
+    rows((7, "half")).write.parquet(f"{scratch}/half")
+    broken = spark.read.parquet(f"{scratch}/half").withColumn("name", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception):
+        snapshots.snapshot_table(broken, root, "2024-05-10", "tester")
+    rows((1, "x"), (9, "invented")).write.parquet(live)
+    before = spark.read.parquet(root).collect()
+    for _ in range(2):
+        restored = snapshots.restore_from_snapshot(spark, root, live, "2024-05-14 11:59:59", "id")
+        assert restored.columns == ["id", "name"]
+        assert sorted(map(tuple, restored.collect())) == [(1, "a"), (2, None)]
+    with pytest.raises(snapshots.NoSnapshot):
+        snapshots.restore_from_snapshot(spark, root, live, "2024-03-31", "id")
+    assert spark.read.parquet(live).count() == 2
+    assert sorted(spark.read.parquet(root).collect()) == sorted(before)
+    snapshots.snapshot_table(rows((1, "a")).limit(0), root, "2024-06-01", "tester")
+    assert snapshots.restore_from_snapshot(spark, root, live, "2024-06-02", "id").count() == 0

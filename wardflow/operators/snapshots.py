@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.config import list_folder, path_exists
 from wardflow.functions import dates
+from wardflow.sources.sinks import replace_table
 
 BACKUP_COLUMNS = ("backup_id", "backup_timestamp", "backup_user", "retention_until")
 RETENTION_MONTHS = 84
@@ -23,6 +25,10 @@ class SnapshotMismatch(AssertionError):
     """A snapshot read back differs from its source."""
 
 
+class NoSnapshot(LookupError):
+    """No finished snapshot is old enough to restore."""
+
+
 def snapshot_path(root: str, as_of: str) -> str:
     return f"{root.rstrip('/')}/snapshot_date={dates.py_ts(as_of).date().isoformat()}"
 
@@ -101,3 +107,36 @@ def snapshot_and_verify(df: DataFrame, root: str, as_of: str, user: str, key: st
     if fail_on_difference and not diffs.isEmpty():
         raise SnapshotMismatch(f"snapshot {snapshot_path(root, as_of)} differs from its source")
     return diffs
+
+
+def newest_snapshot(spark: SparkSession, root: str, restore_to: str) -> DataFrame:
+    """Source rows of the newest finished snapshot under ``root`` taken at or before ``restore_to``.
+
+    Folders of broken writes are passed over.  A snapshot without rows holds no time, so it counts only from the
+    day after its date on.  Raises :class:`NoSnapshot` when none is old enough.
+    """
+    limit = dates.py_ts(restore_to)
+    taken = {path.rsplit("snapshot_date=", 1)[1]: path for path in list_folder(spark, root.rstrip("/")) if "/snapshot_date=" in path}
+    for day in sorted(taken, reverse=True):
+        if day > limit.date().isoformat() or not path_exists(spark, f"{taken[day]}/_SUCCESS"):
+            continue
+        rows = spark.read.parquet(taken[day])
+        late = F.col("backup_timestamp") > dates.ts(restore_to)
+        first = rows.select(late.alias("late")).first()
+        if (first is None and day < limit.date().isoformat()) or (first is not None and not first.late):
+            return rows.drop(*BACKUP_COLUMNS)
+    raise NoSnapshot(f"no finished snapshot under {root} was taken at or before {restore_to}")
+
+
+def restore_from_snapshot(spark: SparkSession, root: str, table: str, restore_to: str, key: str | Sequence[str]) -> DataFrame:
+    """Replace the table at ``table`` by the newest snapshot taken at or before ``restore_to``; return its new rows.
+
+    The rows are written beside the table and moved into place, so a restore that fails leaves the table as it
+    was.  The restored table is then compared with its snapshot; a difference raises :class:`SnapshotMismatch`.
+    The replaced content stays beside the table for an inquiry into the damage.
+    """
+    snapshot = newest_snapshot(spark, root, restore_to)
+    restored = replace_table(snapshot, table)
+    if not verify_snapshot(snapshot, restored, key).isEmpty():
+        raise SnapshotMismatch(f"{table} differs from the snapshot it was restored from")
+    return restored
