@@ -75,3 +75,26 @@ def test_vectors_match_brute_force(spark):
     assert {i: (r.n_links, r.component_id, r.kept) for i, r in got.items()} == {
         i: (sum(near(i, j) for j in ids), expected[i], expected[i] == i) for i in ids}
     assert vectors.near_vectors(rows.limit(0)).count() == 0
+
+
+def test_cells_are_visited_nearest_first():
+    draw = np.random.default_rng(2)
+    first, second = draw.random(6), draw.random(9)
+    sums = first[:, None] + second
+    for count in (1, 7, 54, 80):
+        cells = vectors.nearest_cells(first, second, count)
+        assert len(set(cells)) == min(count, 54)
+        assert np.allclose([sums[c] for c in cells], np.sort(sums.ravel())[:count])
+    assert [abs(vectors.cells_until(first, second, *c) - n) <= 1 for n, c in enumerate(vectors.nearest_cells(first, second, 54), 1)] == [True] * 54
+
+
+def test_many_small_cells_keep_the_promised_recall(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(600, 16))
+    found = np.repeat(centres, 3, axis=0) + draw.normal(scale=0.18, size=(1800, 16))
+    unit = found / np.linalg.norm(found, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(rows, 0.95, cell=10, block=50).collect()}
+    assert all(got[i] <= n for i, n in enumerate(true))
+    assert true.sum() > 500 and sum(got.values()) >= 0.98 * true.sum()
