@@ -98,3 +98,14 @@ def test_many_small_cells_keep_the_promised_recall(spark):
     got = {r.vec_id: r.n_links for r in vectors.near_vectors(rows, 0.95, cell=10, block=50).collect()}
     assert all(got[i] <= n for i, n in enumerate(true))
     assert true.sum() > 500 and sum(got.values()) >= 0.98 * true.sum()
+
+
+def test_near_copies_under_one_key_give_one_pair_each():
+    draw = np.random.default_rng(4)
+    base, other = (np.unique(draw.integers(1, 2 ** 63, 400).astype(np.uint64)) for _ in range(2))
+    sets = [np.sort(np.append(np.delete(base, draw.integers(0, 400, 4)), np.uint64(i + 1))) for i in range(30)] + [other]
+    keys = np.repeat(np.array([5, 9], np.uint64), 31)
+    pairs = overlap.pairs_under_keys(keys, np.tile(np.arange(31), 2), np.tile(overlap.family_signs(sets), 2))
+    assert pairs["sure"].sum() == 29
+    checked = pairs[~pairs["sure"]]
+    assert sorted(checked["b"]) == list(range(30)) and set(checked["a"]) == {30}

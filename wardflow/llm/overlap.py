@@ -13,6 +13,8 @@ differ too much, and what remains linked forms a group.  This loses no link:
   bring them together.  Parts without other n-grams say nothing.  A text with so many of those that they could
   be all it has in common with a partner also meets others by its first n-grams, rare ones first and then in
   hash order: linked texts share one of them.
+* Under one key, near copies are told by short signs and linked with the first of their family, unchecked, so
+  that they don't give all their pairs.  Pairs of different families are checked.
 * Where over ``MOST_PAIRS`` texts have an equal part, each is linked with the first of them, unchecked.
 * A group with many n-grams is split into blocks, and every pair of blocks is searched.
 """
@@ -82,23 +84,61 @@ def meeting_keys(sets: list[np.ndarray], percent: int, frequent: np.ndarray) ->
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def family_signs(sets: list[np.ndarray]) -> np.ndarray:
+    """Four 16-bit signs of each set.  Sets that share most n-grams nearly always agree in one, others seldom do.
+
+    The n-grams fall in eight classes by hash; each sign stands for the smallest ones of two classes.
+    """
+    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    least = np.zeros(8 * len(sets), np.uint64)
+    place = owner * 8 + (every & np.uint64(7)).astype(np.int64)
+    least[place[::-1]] = every[::-1]  # sets are sorted, so the smallest of each class is written last
+    least = least.reshape(-1, 4, 2)
+    own = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)[:, None]
+    signs = mixed(np.where(least.all(2), mixed(least[..., 0]) + least[..., 1], own)) & np.uint64(0xFFFF)
+    return (signs << (np.arange(4, dtype=np.uint64) * np.uint64(16))).sum(1, dtype=np.uint64)
+
+
+def families(keys: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """For each entry the number of the first with the same key that it shares a sign with, also through others."""
+    first, runs = np.arange(len(keys)), []
+    for sign in range(4 if len(keys) else 0):
+        value = mixed(keys + mixed((signs >> np.uint64(16 * sign) & np.uint64(0xFFFF)) * np.uint64(4) + np.uint64(sign)))
+        order = np.argsort(value, kind="stable")
+        starts = np.flatnonzero(np.append(True, value[order[1:]] != value[order[:-1]]))
+        runs.append((order, starts, np.diff(np.append(starts, len(order)))))
+    while True:
+        before = first.copy()
+        for order, starts, lengths in runs:
+            first[order] = np.repeat(np.minimum.reduceat(first[order], starts), lengths)
+        if (first == before).all():
+            return first
+
+
 #: Up to so many texts under one key are paired with each other.
 MOST_PAIRS = 50
 
 
-def pairs_under_keys(keys: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
-    """Pairs of ids with an equal key; ``sure`` marks those that stand for a large number of ids."""
+def pairs_under_keys(keys: np.ndarray, ids: np.ndarray, signs: np.ndarray) -> pd.DataFrame:
+    """Pairs of ids with an equal key; ``sure`` marks those that need no check.
+
+    Texts of one family are only linked with its first, so near copies give one pair each.
+    """
     order = np.argsort(keys, kind="stable")
-    keys, ids = keys[order], ids[order]
+    keys, ids, signs = keys[order], ids[order], signs[order]
     start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     size = np.diff(np.append(start, len(keys)))
     leader, many = np.repeat(start, size), np.repeat(size > MOST_PAIRS, size)
     found = [pd.DataFrame({"a": ids[many], "b": ids[leader[many]], "sure": True})]
-    keys, ids = keys[~many], ids[~many]
+    few = np.repeat((size > 1) & (size <= MOST_PAIRS), size)
+    keys, ids = keys[few], ids[few]
+    family = families(keys, signs[few])
+    found.append(pd.DataFrame({"a": ids, "b": ids[family], "sure": True}))
     for step in range(1, MOST_PAIRS):
         same = np.flatnonzero(keys[step:] == keys[:-step])
         if not len(same):
             break
+        same = same[family[same + step] != family[same]]
         found.append(pd.DataFrame({"a": ids[same + step], "b": ids[same], "sure": False}))
     found = pd.concat(found)
     return found[found["a"] != found["b"]].drop_duplicates()
@@ -213,14 +253,16 @@ def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int
                     sets.setdefault(own.tobytes(), (int(doc_id), own))
                 keys, owner = meeting_keys([own for _, own in sets.values()], percent, frequent.value)
                 ids = np.array([doc_id for doc_id, _ in sets.values()], np.int64)[owner]
+                signs = family_signs([own for _, own in sets.values()])[owner]
                 task = (keys % np.uint64(tasks)).astype(np.int64)
                 order = np.argsort(task, kind="stable")
                 cuts = np.flatnonzero(np.diff(task[order])) + 1
-                yield pd.DataFrame([(int(task[o[0]]), keys[o].tobytes(), ids[o].tobytes()) for o in np.split(order, cuts) if len(o)],
-                                   columns=["task", "keys", "ids"])
+                yield pd.DataFrame([(int(task[o[0]]), *(x[o].tobytes() for x in (keys, ids, signs))) for o in np.split(order, cuts) if len(o)],
+                                   columns=["task", "keys", "ids", "signs"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        return pairs_under_keys(np.frombuffer(b"".join(group["keys"]), np.uint64), np.frombuffer(b"".join(group["ids"]), np.int64))
+        packed = (("keys", np.uint64), ("ids", np.int64), ("signs", np.uint64))
+        return pairs_under_keys(*(np.frombuffer(b"".join(group[name]), kind) for name, kind in packed))
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -228,7 +270,7 @@ def linked_texts(docs: DataFrame, width: int = 5, percent: int = 80, block: int
             apart = np.array([0 if sure else least_difference(x, y) for sure, x, y in zip(batch["sure"], batch["p"], batch["q"])])
             yield batch.loc[apart <= most, ["a", "b"]]
 
-    met = rows.mapInPandas(meet, "task long, keys binary, ids binary").groupBy("task").applyInPandas(match, "a long, b long, sure boolean")
+    met = rows.mapInPandas(meet, "task long, keys binary, ids binary, signs binary").groupBy("task").applyInPandas(match, "a long, b long, sure boolean")
     known = stored(sketched.where("doc_id is not null and n_shingles > 0").join(kinds, same).select("doc_id", "id", "n_shingles", "bits"), "text-known")
     pairs = met.groupBy("a", "b").agg(F.max("sure").alias("sure")).join(
         known.select(F.col("doc_id").alias("a"), F.col("id").alias("c"), F.col("n_shingles").alias("n"), F.col("bits").alias("p")), "a").join(
