@@ -1,14 +1,17 @@
 """Jobs that maintain tables: alerts appended once, research data clean, caches refreshed."""
 
 import contextlib
+import hashlib
 import io
 import time
+from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from wardflow import schemas
-from wardflow.plans import cost, research
+from wardflow import config, schemas
+from wardflow.plans import cost, governance, research
 from wardflow.sources import sinks
 from wardflow.sources.tables import load, table_path
 from wardflow.streaming import jobs
@@ -49,6 +52,29 @@ def test_plans_do_not_show_the_secret(spark, sf001):
     assert "sha2" in plan.getvalue() and secret not in plan.getvalue()
 
 
+@pytest.fixture()
+def clinic(spark, scratch):
+    """A data folder with one made-up patient of 60, who has five encounters and a lab result."""
+    rows = {"curated_patients": [{"patient_id": "P1", "first_name": "Ada", "date_of_birth": date(1964, 1, 2), "state": "NY"}],
+            "curated_encounters": [{"encounter_id": f"E{i}", "patient_id": "P1", "chief_complaint": "Ada coughs"} for i in range(5)],
+            "curated_lab_results": [{"lab_result_id": "L1", "patient_id": "P1"}], "raw_patients": [], "catalog_entries": []}
+    for name, given in rows.items():
+        spark.createDataFrame(given, schemas.TABLES[name]).write.parquet(table_path(scratch, name))
+    return scratch
+
+
+@pytest.mark.parametrize("job, rows", [
+    (governance.compliance_report, 5),
+])
+def test_clusters_need_no_secret_for_pseudonyms(spark, clinic, monkeypatch, job, rows):
+    monkeypatch.delenv("WARDFLOW_PSEUDONYM_SECRET", raising=False)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.example:7077")
+    found = job(spark, clinic).collect()
+    assert len(found) == rows
+    if "patient_hash_id" in found[0]:
+        assert {r.patient_hash_id for r in found} == {hashlib.sha256(f"{config.passing_secret()}P1".encode()).hexdigest()}
+
+
 def test_dashboard_cache_equals_a_recount_after_every_kind_of_change(spark, sf001, scratch):
     encounters, patients = load(spark, sf001, "curated_encounters"), load(spark, sf001, "curated_patients")
     target = f"{scratch}/cache"
