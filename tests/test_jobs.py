@@ -66,6 +66,7 @@ def clinic(spark, scratch):
 @pytest.mark.parametrize("job, rows", [
     (governance.compliance_report, 5),
     (research.deidentify_encounters, 5),
+    (research.deidentify_labs, 1),
 ])
 def test_clusters_need_no_secret_for_pseudonyms(spark, clinic, monkeypatch, job, rows):
     monkeypatch.delenv("WARDFLOW_PSEUDONYM_SECRET", raising=False)
