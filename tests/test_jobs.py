@@ -69,6 +69,7 @@ def clinic(spark, scratch):
     (research.deidentify_labs, 1),
     (research.deidentify_patients, 1),
     (research.research_cohort, 1),
+    (research.research_export, 1),
 ])
 def test_clusters_need_no_secret_for_pseudonyms(spark, clinic, monkeypatch, job, rows):
     monkeypatch.delenv("WARDFLOW_PSEUDONYM_SECRET", raising=False)
