@@ -70,6 +70,7 @@ def clinic(spark, scratch):
     (research.deidentify_patients, 1),
     (research.research_cohort, 1),
     (research.research_export, 1),
+    (research.trial_cohort, 1),
 ])
 def test_clusters_need_no_secret_for_pseudonyms(spark, clinic, monkeypatch, job, rows):
     monkeypatch.delenv("WARDFLOW_PSEUDONYM_SECRET", raising=False)
