@@ -1,6 +1,7 @@
 """Classifiers by accuracy on held-out rows, rules, licences, shards and page text.  All texts are made up."""
 
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -98,6 +99,15 @@ def test_model_probabilities_sum_to_one():
     assert not len(perplexity.ngram_hashes(None))
 
 
+def test_model_holds_one_number_per_ngram():
+    hashes = np.arange(0, perplexity.SIZE, 40)
+    tracemalloc.start()
+    model = perplexity.kneser_ney(hashes, hashes % 7 + 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * model.nbytes
+
+
 def test_licence_notices(spark):
     rows = spark.createDataFrame([(1, "Intro.\nReleased under the MIT License."), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, ""),
                                   (5, "You need a license to drive."), (6, "the foo is licensed under the apache license, version 2.0 by us")],
