@@ -109,3 +109,12 @@ def test_near_copies_under_one_key_give_one_pair_each():
     assert pairs["sure"].sum() == 29
     checked = pairs[~pairs["sure"]]
     assert sorted(checked["b"]) == list(range(30)) and set(checked["a"]) == {30}
+
+
+def test_texts_with_one_common_passage_are_no_family():
+    """A third of each made-up set is common to all; linking them unchecked would make one large group."""
+    draw = np.random.default_rng(5)
+    passage = draw.integers(1, 2 ** 63, 100).astype(np.uint64)
+    sets = [np.unique(np.append(passage, draw.integers(1, 2 ** 63, 200).astype(np.uint64))) for _ in range(40)]
+    pairs = overlap.pairs_under_keys(np.full(40, 5, np.uint64), np.arange(40), overlap.family_signs(sets))
+    assert pairs["sure"].sum() < 10
