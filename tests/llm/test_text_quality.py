@@ -86,6 +86,14 @@ def test_many_copies_leave_other_texts_in(spark, changed):
     assert kept == set(range(600))
 
 
+def test_every_character_has_its_own_spelling():
+    points = [p for p in range(0x3000) if not 0xD800 <= p < 0xE000] + [0x4E00, 0x4E10, 0xAC00, 0x1F600, 0x1F610, 0x10FFFF]
+    spelled = [tuple((perplexity.ngram_hashes(chr(p)) % perplexity.CLASSES).tolist()) for p in points]
+    known = set(spelled)
+    assert len(known) == len(points)
+    assert not any(s[:i] in known for s in spelled for i in range(1, len(s)))  # so texts can't be confused either
+
+
 def test_base_counts():
     assert measures.base_counts(None) == (0, 0, 0, 0, 0)
     assert measures.base_counts("a b c\nx #\n\na b c\n") == (8, 8, 1, 1, 6)
