@@ -94,6 +94,16 @@ def test_every_character_has_its_own_spelling():
     assert not any(s[:i] in known for s in spelled for i in range(1, len(s)))  # so texts can't be confused either
 
 
+def test_other_letters_of_a_script_stand_out(spark):
+    """Invented words of eight Cyrillic letters; in one text each letter is replaced by the one 16 places on."""
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choice("абвгдежз") for _ in range(draw.randint(2, 8))) for _ in range(300)]
+    texts = [" ".join(draw.choice(vocabulary) for _ in range(200)) for _ in range(100)]
+    texts.append("".join(c if c == " " else chr(ord(c) + 16) for c in texts[0]))
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in perplexity.passing_rules(docs).collect()} == set(range(100))
+
+
 def test_base_counts():
     assert measures.base_counts(None) == (0, 0, 0, 0, 0)
     assert measures.base_counts("a b c\nx #\n\na b c\n") == (8, 8, 1, 1, 6)
