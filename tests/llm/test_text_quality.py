@@ -104,6 +104,18 @@ def test_other_letters_of_a_script_stand_out(spark):
     assert {r.doc_id for r in perplexity.passing_rules(docs).collect()} == set(range(100))
 
 
+def test_quality_threshold_counts_every_label(spark):
+    """Invented texts in which good and bad ones overlap; as many fall below the threshold as are bad."""
+    draw, docs, labels = random.Random(6), [], []
+    for doc_id in range(20_000):
+        good = int(draw.random() < 0.5)
+        docs.append((doc_id, " ".join("ab1#C!"[:draw.randint(1, 5 + good)] * draw.randint(1, 9) for _ in range(draw.randint(20, 40)))))
+        labels.append((doc_id, good))
+    rows = ranking.quality_scores(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(labels, "doc_id long, quality int")).where("not held_out").collect()
+    assert sum(r.predicted == 0 for r in rows) == sum(labels[r.doc_id][1] == 0 for r in rows)
+
+
 def test_base_counts():
     assert measures.base_counts(None) == (0, 0, 0, 0, 0)
     assert measures.base_counts("a b c\nx #\n\na b c\n") == (8, 8, 1, 1, 6)
