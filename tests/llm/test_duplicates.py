@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from wardflow.llm import overlap, vectors
+from wardflow.operators.components import connected_components
 
 
 def components(ids, linked):
@@ -100,13 +101,17 @@ def test_many_small_cells_keep_the_promised_recall(spark):
     assert true.sum() > 500 and sum(got.values()) >= 0.98 * true.sum()
 
 
-def test_near_copies_under_one_key_give_one_pair_each():
+def test_near_copies_under_one_key_give_one_pair_each(spark):
+    """The pair is one for the whole table; equal keys don't give it again."""
     draw = np.random.default_rng(4)
     base, other = (np.unique(draw.integers(1, 2 ** 63, 400).astype(np.uint64)) for _ in range(2))
     sets = [np.sort(np.append(np.delete(base, draw.integers(0, 400, 4)), np.uint64(i + 1))) for i in range(30)] + [other]
     keys = np.repeat(np.array([5, 9], np.uint64), 31)
     pairs = overlap.pairs_under_keys(keys, np.tile(np.arange(31), 2), np.tile(overlap.family_signs(sets), 2))
-    assert pairs["sure"].sum() == 29
+    assert pairs["sure"].sum() == 0
+    signed = spark.createDataFrame(list(enumerate(overlap.family_signs(sets).view(np.int64).tolist())), "id long, signs long")
+    linked = connected_components(overlap.family_links(signed)).where("node != component").collect()
+    assert sorted(linked) == [(i, 0) for i in range(1, 30)]
     checked = pairs[~pairs["sure"]]
     assert sorted(checked["b"]) == list(range(30)) and set(checked["a"]) == {30}
 
@@ -118,3 +123,16 @@ def test_texts_with_one_common_passage_are_no_family():
     sets = [np.unique(np.append(passage, draw.integers(1, 2 ** 63, 200).astype(np.uint64))) for _ in range(40)]
     pairs = overlap.pairs_under_keys(np.full(40, 5, np.uint64), np.arange(40), overlap.family_signs(sets))
     assert pairs["sure"].sum() < 10
+    signs = overlap.family_signs(sets, np.sort(passage))
+    assert len(set(overlap.families(signs))) == 40
+
+
+def test_near_copies_are_not_found_again_under_every_key():
+    """Tasks see different keys, so a pair that each of them reports grows with their number."""
+    draw = np.random.default_rng(6)
+    base = np.unique(draw.integers(1, 2 ** 63, 400).astype(np.uint64))
+    sets = [np.delete(base, draw.integers(0, 400, 8)) for _ in range(20)]
+    keys, owner = overlap.meeting_keys(sets, 80, np.empty(0, np.uint64))
+    signs = overlap.family_signs(sets)[owner]
+    tasks = [keys % np.uint64(30) == task for task in range(30)]
+    assert sum(len(overlap.pairs_under_keys(keys[t], owner[t], signs[t])) for t in tasks) < 20
